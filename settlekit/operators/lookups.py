@@ -33,16 +33,25 @@ def lookup(df: DataFrame, table: DataFrame, left_keys: Sequence[str],
 
     The looked-up columns come back as ``prefix + name`` plus a boolean
     ``prefix + 'found'``, so a hit is told apart from a hit whose values are
-    NULL.
+    NULL.  Rows with a NULL key cannot match; they bypass the join instead of
+    being shuffled, because every NULL key would hash to the same reducer.
     """
     right = table.select(
         *[F.col(r).alias(f"{prefix}k{i}") for i, r in enumerate(right_keys)],
         *[F.col(c).alias(prefix + c) for c in columns],
         F.lit(True).alias(prefix + "found"))
+    right_types = dict(right.dtypes)
     cond = None
+    has_null = None
     for i, lk in enumerate(left_keys):
         term = F.col(lk) == F.col(f"{prefix}k{i}")
         cond = term if cond is None else cond & term
-    joined = df.join(right, on=cond, how="left")
-    return (joined.drop(*[f"{prefix}k{i}" for i in range(len(right_keys))])
-            .withColumn(prefix + "found", F.coalesce(F.col(prefix + "found"), F.lit(False))))
+        null = F.col(lk).isNull()
+        has_null = null if has_null is None else has_null | null
+    joined = (df.where(~has_null).join(right, on=cond, how="left")
+              .drop(*[f"{prefix}k{i}" for i in range(len(right_keys))]))
+    missed = df.where(has_null).select(
+        *df.columns, *[F.lit(None).cast(right_types[prefix + c]).alias(prefix + c) for c in columns],
+        F.lit(False).alias(prefix + "found"))
+    return (joined.withColumn(prefix + "found", F.coalesce(F.col(prefix + "found"), F.lit(False)))
+            .unionByName(missed))
