@@ -27,31 +27,39 @@ def rows_without_keys(df: DataFrame, keys: DataFrame, on: Column | str | Sequenc
     return df.join(keys, on=on, how="left_anti")
 
 
+NULL_KEY_SALTS = 256  # buckets that rows with a NULL key are spread over
+
+
 def lookup(df: DataFrame, table: DataFrame, left_keys: Sequence[str],
            right_keys: Sequence[str], prefix: str, columns: Sequence[str]) -> DataFrame:
     """Left-join ``table`` (already one row per key) onto ``df``.
 
     The looked-up columns come back as ``prefix + name`` plus a boolean
     ``prefix + 'found'``, so a hit is told apart from a hit whose values are
-    NULL.  Rows with a NULL key cannot match; they bypass the join instead of
-    being shuffled, because every NULL key would hash to the same reducer.
+    NULL.
+
+    Rows with a NULL key cannot match, but a hash shuffle would send all of
+    them to one reducer.  The join therefore carries a salt: 0 for keyed
+    rows (and for every row of ``table``), a deterministic hash bucket for
+    rows with a NULL key, which spreads them over ``NULL_KEY_SALTS``
+    partitions without changing any result.
     """
+    salt = f"{prefix}salt"
     right = table.select(
         *[F.col(r).alias(f"{prefix}k{i}") for i, r in enumerate(right_keys)],
         *[F.col(c).alias(prefix + c) for c in columns],
-        F.lit(True).alias(prefix + "found"))
-    right_types = dict(right.dtypes)
-    cond = None
+        F.lit(True).alias(prefix + "found"),
+        F.lit(0).alias(f"{salt}_r"))
     has_null = None
-    for i, lk in enumerate(left_keys):
-        term = F.col(lk) == F.col(f"{prefix}k{i}")
-        cond = term if cond is None else cond & term
+    for lk in left_keys:
         null = F.col(lk).isNull()
         has_null = null if has_null is None else has_null | null
-    joined = (df.where(~has_null).join(right, on=cond, how="left")
-              .drop(*[f"{prefix}k{i}" for i in range(len(right_keys))]))
-    missed = df.where(has_null).select(
-        *df.columns, *[F.lit(None).cast(right_types[prefix + c]).alias(prefix + c) for c in columns],
-        F.lit(False).alias(prefix + "found"))
-    return (joined.withColumn(prefix + "found", F.coalesce(F.col(prefix + "found"), F.lit(False)))
-            .unionByName(missed))
+    left = df.withColumn(salt, F.when(has_null, F.pmod(F.xxhash64(*df.columns),
+                                                       F.lit(NULL_KEY_SALTS)).cast("int") + 1)
+                         .otherwise(F.lit(0)))
+    cond = F.col(salt) == F.col(f"{salt}_r")
+    for i, lk in enumerate(left_keys):
+        cond = cond & (F.col(lk) == F.col(f"{prefix}k{i}"))
+    joined = left.join(right, on=cond, how="left")
+    return (joined.drop(salt, f"{salt}_r", *[f"{prefix}k{i}" for i in range(len(right_keys))])
+            .withColumn(prefix + "found", F.coalesce(F.col(prefix + "found"), F.lit(False))))
