@@ -44,6 +44,19 @@ def scan_partition(df: DataFrame, day: str, column: str = "dayid") -> DataFrame:
     return df.where(F.col(column) == F.lit(day))
 
 
+def read_daily_table(spark: SparkSession, path: str, column: str = "dayid") -> DataFrame:
+    """Read a ``column=value`` partitioned table keeping the day key as text.
+
+    Partition discovery would type ``20240301`` as an integer; passing the
+    schema back with the key as a string keeps ``yyyyMMdd`` keys textual, so
+    filters on the key stay partition filters.
+    """
+    inferred = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == column else f.dataType,
+                                         f.nullable, f.metadata) for f in inferred.fields])
+    return spark.read.schema(schema).parquet(path)
+
+
 def overwrite_partition(df: DataFrame, target: str, day: str, column: str = "dayid") -> None:
     """Replace one day of a ``column=value`` partitioned Parquet table.
 
