@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.jobs._common import latest_value
 from settlekit.plans import orders as plan
-from settlekit.sources.tables import read_table
+from settlekit.sources.tables import read_table, spread_small_input
 
 RAW = "wms_documents"
 ITEM_SKUS = "erp_item_skus"
@@ -18,7 +18,7 @@ BUNDLE_SKUS = "erp_combo_skus"
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, RAW)
+    return spread_small_input(read_table(spark, tables, RAW))
 
 
 def _day(raw: DataFrame, day: str | None) -> str:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from settlekit.jobs._common import latest_value
 from settlekit.plans import statements as plan
 from settlekit.sources import statements as src
-from settlekit.sources.tables import read_table
+from settlekit.sources.tables import read_table, spread_small_input
 
 FILES = "statement_files"
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, FILES)
+    return spread_small_input(read_table(spark, tables, FILES))
 
 
 def _pull(files: DataFrame, pull_date) -> dt.date:
