@@ -51,6 +51,21 @@ def scan_parquet(spark: SparkSession, paths: str | Sequence[str],
     return df.select(*columns) if columns else df
 
 
+def scan_shards(spark: SparkSession, paths: Sequence[str], shard_column: str = "shard") -> DataFrame:
+    """Present suffix-sharded copies of one table as a single table.
+
+    ``paths[i]`` holds shard ``i``; each row gets its shard number, so a
+    shard-routed lookup becomes an equi-join on ``(shard, key)``.
+    """
+    if not paths:
+        raise ValueError("no shard paths given")
+    out = None
+    for i, path in enumerate(paths):
+        part = spark.read.parquet(path).withColumn(shard_column, F.lit(i))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def scan_partition(df: DataFrame, day: str, column: str = "dayid") -> DataFrame:
     """The rows of one load day.
 
