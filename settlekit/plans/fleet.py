@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.listing import endpoint_host, endpoint_port, field
+from settlekit.session import ship_package
 
 # Dependency classes checked by default: remote ports per class.
 DEPENDENCY_PORTS = {
@@ -221,6 +222,7 @@ def table_usage(files: DataFrame, names: DataFrame, excluded_project: str = "mas
     mapped = files.select(F.split(path, "/")[0].alias("project"), path.alias("p"), "content").where(
         F.col("p").rlike(r".*/mapper/.*\.xml$") & (F.col("project") != excluded_project))
     mapped = mapped.select("project", "content")
+    ship_package(files.sparkSession)
     result = None
     batch: list[str] = []
 

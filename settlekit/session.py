@@ -59,3 +59,32 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the work folder for one run's output."""
     return os.path.join(work_dir(spark), purpose, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs that run Python on executors (file decoders, Parquet checks, text
+    search) pickle references to functions of this package.  When the
+    package is not installed on the executors, a zip of it is added with
+    ``addPyFile``, which distributes it to every executor with the job.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="settlekit-code-")
+    archive = os.path.join(folder, "settlekit.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for path in package.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                z.write(path, Path("settlekit") / path.relative_to(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

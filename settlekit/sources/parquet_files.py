@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlekit.session import ship_package
+
 FILE_CHECK_SCHEMA = "file_name string, readable boolean, n_rows bigint, error string"
 COLUMN_CHECK_SCHEMA = "file_name string, column_name string, readable boolean"
 FOOTER_SCHEMA = ("file_name string, ok boolean, n_rows bigint, n_row_groups int, "
@@ -27,6 +29,7 @@ FOOTER_SCHEMA = ("file_name string, ok boolean, n_rows bigint, n_row_groups int,
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Paths of the files under ``folder`` matching ``pattern`` (recursively)."""
+    ship_package(spark)
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true").load(folder).select("path", "length"))
 

@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlekit.session import ship_package
+
 _MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -213,6 +215,7 @@ def zip_members(files: DataFrame, member: F.Column | None = None) -> DataFrame:
     member = member if member is not None else F.concat(F.col("merchant_id"), F.lit(".xlsx"))
     zips = files.where(F.col("format") == F.lit("zip")).select(
         "path", "merchant_id", member.alias("member"), "content")
+    ship_package(files.sparkSession)
     return zips.mapInPandas(extract_members, MEMBER_SCHEMA)
 
 
@@ -222,10 +225,12 @@ def xlsx_rows(workbooks: DataFrame) -> DataFrame:
     Output: ``path, row_no`` (sheet row number), ``position`` (1-based row
     element order) and ``cells``.
     """
+    ship_package(workbooks.sparkSession)
     return workbooks.select("path", "content").mapInPandas(workbook_rows, SHEET_ROW_SCHEMA)
 
 
 def statement_csv_rows(files: DataFrame, charset: str = "gbk", skip_rows: int = 1) -> DataFrame:
     """Text rows of every ``csv`` file, header line dropped."""
     csvs = files.where(F.col("format") == F.lit("csv")).select("merchant_id", "path", "content")
+    ship_package(files.sparkSession)
     return csvs.mapInPandas(csv_rows(charset, skip_rows), CSV_ROW_SCHEMA)
