@@ -69,3 +69,9 @@ def statement_file_stems(spark: SparkSession, tables: str) -> DataFrame:
 def missing_statement_files(spark: SparkSession, tables: str) -> DataFrame:
     """Merchant and day pairs with no landed file."""
     return plan.missing_files(_files(spark, tables))
+
+
+def unreadable_statement_files(spark: SparkSession, tables: str, pull_date=None) -> DataFrame:
+    """Archives of a pull that cannot be opened or lack the merchant's workbook."""
+    files = _files(spark, tables)
+    return plan.unreadable_files(files, _pull(files, pull_date))

@@ -33,6 +33,7 @@ from settlekit.functions.java_hash import java_string_hash, shard_of
 from settlekit.functions.text import has_int_element
 from settlekit.operators.dedup import keep_earliest
 from settlekit.operators.lookups import lookup
+from settlekit.operators.projection import filter_equals
 
 ISSUE_TAG = 118
 SHARDS = 64
@@ -43,13 +44,13 @@ AUDIT_COLUMNS = ["serial_id", "code", "reason", "card_shard", "issue_trade_id",
 
 def active_cards(cards: DataFrame) -> DataFrame:
     """Undeleted pre-released cards, first row (least seq) per card id."""
-    live = cards.where((F.col("is_deleted") == 0) & (F.col("is_pre_released") == 1))
+    live = filter_equals(cards, is_deleted=0, is_pre_released=1)
     return keep_earliest(live.select("id", "seq", "out_biz_id", "shop_id"), ["id"], ["seq"])
 
 
 def first_details(details: DataFrame) -> DataFrame:
     """First undeleted fund detail (least seq) of each card serial."""
-    live = details.where(F.col("is_deleted") == 0)
+    live = filter_equals(details, is_deleted=0)
     return keep_earliest(live, ["card_fund_serial_id"], ["seq"])
 
 

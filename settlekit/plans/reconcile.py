@@ -34,6 +34,7 @@ from settlekit.functions.money import cents_to_amount
 from settlekit.operators.dedup import keep_latest
 from settlekit.operators.lookups import lookup, rows_with_keys, rows_without_keys
 from settlekit.operators.paging import page, preview
+from settlekit.operators.projection import project_rename
 
 AMOUNT_TYPE = "decimal(38,18)"
 
@@ -91,6 +92,12 @@ def latest_ledger(ledger: DataFrame, spec: Ledger) -> DataFrame:
                        [spec.key], [spec.order])
 
 
+def common_ledger(ledger: DataFrame, spec: Ledger) -> DataFrame:
+    """A ledger in the shared shape ``(match_key, cents, order_no, load_order)``."""
+    return project_rename(ledger, {spec.key: "match_key", spec.cents: "cents",
+                                   spec.order_no: "order_no", spec.order: "load_order"})
+
+
 def verdict_details(staged: DataFrame, ledger: DataFrame, spec: Ledger,
                     execute_date: int | None = None, *, only_unchecked: bool = True) -> DataFrame:
     """Verdict columns plus the inputs a check record needs.

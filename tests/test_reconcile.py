@@ -110,3 +110,13 @@ def test_page_and_preview(spark):
     assert [r.id for r in rc.staged_page(staged, 1, 4).collect()] == [5, 6, 7, 8]
     assert rc.staged_page(staged, 9, 4).collect() == []
     assert [r.id for r in rc.staged_preview(staged, 3).collect()] == [1, 2, 3]
+
+
+def test_common_ledger_shape(spark):
+    _, ledger = _inputs(spark)
+    refunds = ledger.selectExpr("third_serial AS refund_sub_no", "channel_actual_amount AS refund_amount",
+                                "pay_num AS refund_channel_settle_no", "seq")
+    for frame, spec in ((ledger, rc.PAYMENTS), (refunds, rc.REFUNDS)):
+        shaped = rc.common_ledger(frame, spec)
+        assert shaped.columns == ["match_key", "cents", "order_no", "load_order"]
+        assert shaped.count() == 8
