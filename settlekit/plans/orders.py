@@ -28,6 +28,7 @@ from settlekit.functions.money import to_decimal
 from settlekit.functions.text import (
     ORDER_STATUS_LABELS, REFUND_STATUS_LABELS, SHOP_STATUS_LABELS, decode_status,
     flag_bool_or_int, flag_true_only, flag_true_or_yes, kv_pairs, split_trimmed)
+from settlekit.operators.aggregates import count_with_distinct
 from settlekit.operators.dedup import keep_latest
 from settlekit.sources.tables import scan_partition
 
@@ -173,9 +174,8 @@ def unknown_item_skus(raw: DataFrame, bundle_skus: DataFrame, item_skus: DataFra
     items = order_items(raw).where(F.col("sku_id").isNotNull()).select("dayid", "sku_id", "data_id")
     known = sku_pairs(bundle_skus, item_skus).select("dayid", "sku_id").distinct()
     missing = items.join(known, on=["dayid", "sku_id"], how="left_anti")
-    return (missing.groupBy("dayid", "sku_id")
-            .agg(F.count(F.lit(1)).alias("n_items"),
-                 F.countDistinct("data_id").alias("n_orders")))
+    return count_with_distinct(missing, ["dayid", "sku_id"], "data_id",
+                               rows_as="n_items", distinct_as="n_orders")
 
 
 # ------------------------------------------------------------- order lines
@@ -280,7 +280,7 @@ def label_counts(raw: DataFrame) -> DataFrame:
         F.explode(split_trimmed(parse_document(
             "content", document_schema(["labels"], items=False, pays=False))["labels"]))
         .alias("label"))
-    return labels.groupBy("dayid", "label").agg(F.countDistinct("data_id").alias("n_orders"))
+    return count_with_distinct(labels, ["dayid", "label"], "data_id", distinct_as="n_orders")
 
 
 def item_property_pairs(raw: DataFrame) -> DataFrame:
@@ -341,11 +341,11 @@ def warehouse_daily_orders(raw: DataFrame) -> DataFrame:
         F.when(F.col("is_obj"), F.coalesce(F.size("d.items"), F.lit(0))).otherwise(F.lit(0))
         .alias("items"),
         document_paid_sum(F.col("d.pays")).alias("paid"))
-    return (per_row.groupBy("dayid", "wms_name")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.countDistinct("data_id").alias("n_orders"),
-                 F.sum("items").cast("bigint").alias("n_items"),
-                 F.sum("paid").cast(TOTAL_TYPE).alias("paid_total")))
+    counted = count_with_distinct(per_row, ["dayid", "wms_name"], "data_id", rows_as="n_rows",
+                                  distinct_as="n_orders", sums={"n_items": "items", "paid_total": "paid"})
+    return counted.select("dayid", "wms_name", "n_rows", "n_orders",
+                          F.col("n_items").cast("bigint").alias("n_items"),
+                          F.col("paid_total").cast(TOTAL_TYPE).alias("paid_total"))
 
 
 def paid_mismatches(raw: DataFrame) -> DataFrame:
