@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.plans import gateway as plan
-from settlekit.sources.tables import read_table, spread_small_input
+from settlekit.sources.tables import read_table
 
 MESSAGES = "gateway_messages"
 
 
 def _messages(spark: SparkSession, tables: str):
-    return spread_small_input(read_table(spark, tables, MESSAGES))
+    return read_table(spark, tables, MESSAGES)
 
 
 def gateway_reply_fields(spark: SparkSession, tables: str) -> DataFrame:
