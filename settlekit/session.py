@@ -65,19 +65,21 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application.
+    """Make this package importable in Python workers of a local session.
 
     Jobs that run Python on executors (file decoders, Parquet checks, text
-    search) pickle references to functions of this package.  When the
-    package is not installed on the executors, a zip of it is added with
-    ``addPyFile``, which distributes it to every executor with the job.
+    search) pickle references to functions of this package, so workers must
+    be able to import it.  On a cluster the package is installed on the
+    executors (or passed with ``--py-files``).  A local session started from
+    another working directory has no such install, so there a zip of the
+    package is added with ``addPyFile``, once per application.
     """
     import zipfile
     from pathlib import Path
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not (sc.master or "").startswith("local"):
         return
     package = Path(__file__).resolve().parent
     folder = tempfile.mkdtemp(prefix="settlekit-code-")
