@@ -32,7 +32,7 @@ def files_for_pull(files: DataFrame, pull_date: dt.date | str | Column) -> DataF
 def workbook_member_rows(files: DataFrame) -> DataFrame:
     """Sheet rows of the merchant workbooks that open cleanly."""
     members = src.zip_members(files).where(F.col("status") == F.lit("ok"))
-    return src.xlsx_rows(members.select("path", "content"))
+    return src.xlsx_rows(members.select("merchant_id", "path", "content"))
 
 
 def statement_xlsx_rows(files: DataFrame) -> DataFrame:
@@ -55,11 +55,8 @@ def ingest_statements(files: DataFrame, pull_date: dt.date | str | Column) -> Da
     is the row's 1-based position in its sheet or file.
     """
     chosen = files_for_pull(files, pull_date)
-    merchants = chosen.where(F.col("format") == "zip").select(
-        F.col("path").alias("m_path"), F.col("merchant_id"))
     sheet = workbook_member_rows(chosen).where(F.col("position") > 1)
-    sheet = filter_statement_rows(sheet).join(
-        merchants, F.col("path") == F.col("m_path")).select(
+    sheet = filter_statement_rows(sheet).select(
         "merchant_id", "path", F.col("position").alias("row_no"), "cells")
     text = src.statement_csv_rows(chosen)
     return sheet.unionByName(text)

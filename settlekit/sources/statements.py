@@ -37,7 +37,7 @@ _OUT_ROWS = 4096  # rows per yielded output batch
 
 MEMBER_SCHEMA = ("path string, merchant_id string, member string, status string, "
                  "size bigint, content binary")
-SHEET_ROW_SCHEMA = "path string, row_no int, position int, cells array<string>"
+SHEET_ROW_SCHEMA = "merchant_id string, path string, row_no int, position int, cells array<string>"
 CSV_ROW_SCHEMA = "merchant_id string, path string, row_no int, cells array<string>"
 
 
@@ -154,25 +154,28 @@ def sheet_rows(workbook: bytes) -> Iterator[tuple[int, int, list]]:
                 el.clear()
 
 
+_SHEET_COLUMNS = ["merchant_id", "path", "row_no", "position", "cells"]
+
+
 def workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: ``(path, content)`` of workbooks → sheet rows.
+    """mapInPandas body: ``(merchant_id, path, content)`` of workbooks → sheet rows.
 
     A workbook that cannot be parsed yields no rows.
     """
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+        for merchant, path, content in zip(pdf["merchant_id"], pdf["path"], pdf["content"]):
             out = []
             try:
                 for row_no, position, cells in sheet_rows(content):
-                    out.append((path, row_no, position, cells))
+                    out.append((merchant, path, row_no, position, cells))
                     if len(out) >= _OUT_ROWS:
-                        yield pd.DataFrame(out, columns=["path", "row_no", "position", "cells"])
+                        yield pd.DataFrame(out, columns=_SHEET_COLUMNS)
                         out = []
             except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError,
                     IndexError, OSError, EOFError):
                 pass
             if out:
-                yield pd.DataFrame(out, columns=["path", "row_no", "position", "cells"])
+                yield pd.DataFrame(out, columns=_SHEET_COLUMNS)
 
 
 # --------------------------------------------------------------------- CSV
@@ -220,13 +223,14 @@ def zip_members(files: DataFrame, member: F.Column | None = None) -> DataFrame:
 
 
 def xlsx_rows(workbooks: DataFrame) -> DataFrame:
-    """Rows of the first sheet of each workbook ``(path, content)``.
+    """Rows of the first sheet of each workbook ``(merchant_id, path, content)``.
 
-    Output: ``path, row_no`` (sheet row number), ``position`` (1-based row
-    element order) and ``cells``.
+    Output: ``merchant_id, path, row_no`` (sheet row number), ``position``
+    (1-based row element order) and ``cells``.
     """
     ship_package(workbooks.sparkSession)
-    return workbooks.select("path", "content").mapInPandas(workbook_rows, SHEET_ROW_SCHEMA)
+    return workbooks.select("merchant_id", "path", "content").mapInPandas(
+        workbook_rows, SHEET_ROW_SCHEMA)
 
 
 def statement_csv_rows(files: DataFrame, charset: str = "gbk", skip_rows: int = 1) -> DataFrame:
