@@ -8,16 +8,19 @@ committed rows.  For continuous operation use
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from settlekit.plans import cards, reconcile
 from settlekit.plans.reconcile import PAYMENTS, REFUNDS
 from settlekit.session import fresh_path
 from settlekit.sources.tables import read_table, table_path
 from settlekit.streaming import jobs as stream
 
 
-def _run(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
-    target = stream.StreamTarget.under(fresh_path(spark, purpose))
+def _run(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    target = stream.StreamTarget.under(folder)
     query = stream.start(rows, target)
     query.awaitTermination()
     if query.exception() is not None:
@@ -25,30 +28,43 @@ def _run(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
     return stream.read_sink(spark, rows, target)
 
 
+def _reconcile(spark: SparkSession, tables: str, ledger_table: str, spec,
+               purpose: str) -> DataFrame:
+    folder = fresh_path(spark, purpose)
+    ledger = stream.write_lookup(
+        reconcile.latest_ledger(read_table(spark, tables, ledger_table), spec),
+        os.path.join(folder, "ledger"))
+    staged = stream.stream_table(spark, table_path(tables, "check_staged"))
+    rows = stream.reconcile_stream(staged, ledger, spec, ledger_is_latest=True)
+    return _run(spark, rows, folder)
+
+
 def reconcile_payments_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Payment verdicts produced by the streaming job."""
-    staged = stream.stream_table(spark, table_path(tables, "check_staged"))
-    rows = stream.reconcile_stream(staged, read_table(spark, tables, "pay_ledger"), PAYMENTS)
-    return _run(spark, rows, "reconcile_payments_stream")
+    return _reconcile(spark, tables, "pay_ledger", PAYMENTS, "reconcile_payments_stream")
 
 
 def reconcile_refunds_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Refund verdicts produced by the streaming job."""
-    staged = stream.stream_table(spark, table_path(tables, "check_staged"))
-    rows = stream.reconcile_stream(staged, read_table(spark, tables, "refund_ledger"), REFUNDS)
-    return _run(spark, rows, "reconcile_refunds_stream")
+    return _reconcile(spark, tables, "refund_ledger", REFUNDS, "reconcile_refunds_stream")
 
 
 def card_audit_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Card-audit verdicts produced by the streaming job."""
+    folder = fresh_path(spark, "card_audit_stream")
+    reduced = cards.reduce_lookups(read_table(spark, tables, "user_cards"),
+                                   read_table(spark, tables, "shop_trades"),
+                                   read_table(spark, tables, "fund_details"))
+    user_cards, trades, details = [
+        stream.write_lookup(df, os.path.join(folder, name))
+        for df, name in zip(reduced, ("cards", "trades", "details"))]
     serials = stream.stream_table(spark, table_path(tables, "card_serials"))
-    rows = stream.card_audit_stream(serials, read_table(spark, tables, "user_cards"),
-                                    read_table(spark, tables, "shop_trades"),
-                                    read_table(spark, tables, "fund_details"))
-    return _run(spark, rows, "card_audit_stream")
+    rows = stream.card_audit_stream(serials, user_cards, trades, details, reduced=True)
+    return _run(spark, rows, folder)
 
 
 def gateway_replies_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Parsed gateway replies produced by the streaming job."""
     messages = stream.stream_table(spark, table_path(tables, "gateway_messages"))
-    return _run(spark, stream.gateway_replies_stream(messages), "gateway_replies_stream")
+    return _run(spark, stream.gateway_replies_stream(messages),
+                fresh_path(spark, "gateway_replies_stream"))

@@ -75,17 +75,30 @@ def shop_shards(cards: DataFrame, shards: int = SHARDS) -> DataFrame:
                         shard_of("shop_id", shards).alias("shard"))
 
 
+def reduce_lookups(cards: DataFrame, trades: DataFrame,
+                   details: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three lookup tables reduced to one row per key, as the audit uses them."""
+    return active_cards(cards), first_trades(trades), first_details(details)
+
+
 def audit_card_payments(serials: DataFrame, cards: DataFrame, trades: DataFrame,
-                        details: DataFrame, tag: int = ISSUE_TAG) -> DataFrame:
-    """One verdict per card serial, with the evidence of the lookups reached."""
-    trade_rows = first_trades(trades)
+                        details: DataFrame, tag: int = ISSUE_TAG, *,
+                        reduced: bool = False) -> DataFrame:
+    """One verdict per card serial, with the evidence of the lookups reached.
+
+    With ``reduced`` the lookup tables are already the output of
+    :func:`reduce_lookups` (for example written once for a streaming run).
+    """
+    if not reduced:
+        cards, trades, details = reduce_lookups(cards, trades, details)
+    trade_rows = trades
     s = serials.select(F.col("id").alias("serial_id"), "card_id",
                        F.trim(F.col("serial_direction")).try_cast("int").alias("direction"))
-    s = lookup(s, active_cards(cards), ["card_id"], ["id"], "c_", ["out_biz_id", "shop_id"])
+    s = lookup(s, cards, ["card_id"], ["id"], "c_", ["out_biz_id", "shop_id"])
     s = s.withColumn("card_shard", F.when(F.col("c_found"), shard_of("c_shop_id", SHARDS)))
     s = lookup(s, trade_rows, ["card_shard", "c_out_biz_id"], ["shard", "trade_id"], "i_",
                ["trade_id", "parent_trade_id", "tags"])
-    s = lookup(s, first_details(details), ["serial_id"], ["card_fund_serial_id"], "d_",
+    s = lookup(s, details, ["serial_id"], ["card_fund_serial_id"], "d_",
                ["out_biz_id"])
     s = lookup(s, trade_rows, ["card_shard", "d_out_biz_id"], ["shard", "trade_id"], "u_",
                ["trade_id", "parent_trade_id"])

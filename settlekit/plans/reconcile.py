@@ -99,15 +99,19 @@ def common_ledger(ledger: DataFrame, spec: Ledger) -> DataFrame:
 
 
 def verdict_details(staged: DataFrame, ledger: DataFrame, spec: Ledger,
-                    execute_date: int | None = None, *, only_unchecked: bool = True) -> DataFrame:
+                    execute_date: int | None = None, *, only_unchecked: bool = True,
+                    ledger_is_latest: bool = False) -> DataFrame:
     """Verdict columns plus the inputs a check record needs.
 
     Extra columns: ``data``, ``is_object``, ``ledger_found``, ``ledger_key``.
+    With ``ledger_is_latest`` the ledger is already one row per key (for
+    example a table written by :func:`latest_ledger`) and is used as given.
     """
     rows = (unchecked_rows(staged, spec.source_id, execute_date) if only_unchecked
             else staged)
     rows = rows.select("id", "data_source_id", "execute_date", "match_key_value", "data")
-    looked = lookup(rows, latest_ledger(ledger, spec), ["match_key_value"], [spec.key],
+    kept = ledger if ledger_is_latest else latest_ledger(ledger, spec)
+    looked = lookup(rows, kept, ["match_key_value"], [spec.key],
                     "l_", [spec.key, spec.cents, spec.order_no])
     is_obj, text, amount = statement_amount(F.col("data"))
     with_amount = looked.select("*", is_obj.alias("is_object"), text.alias("amount_text"),
@@ -133,9 +137,10 @@ def verdict_details(staged: DataFrame, ledger: DataFrame, spec: Ledger,
 
 
 def reconcile(staged: DataFrame, ledger: DataFrame, spec: Ledger,
-              execute_date: int | None = None) -> DataFrame:
+              execute_date: int | None = None, *, ledger_is_latest: bool = False) -> DataFrame:
     """One verdict per unchecked statement row of the ledger's source."""
-    return verdict_details(staged, ledger, spec, execute_date).select(*VERDICT_COLUMNS)
+    return verdict_details(staged, ledger, spec, execute_date,
+                           ledger_is_latest=ledger_is_latest).select(*VERDICT_COLUMNS)
 
 
 def reconcile_payments(staged: DataFrame, payments: DataFrame,

@@ -52,19 +52,38 @@ def start(rows: DataFrame, target: StreamTarget, available_now: bool = True,
     return writer.start()
 
 
-def reconcile_stream(staged: DataFrame, ledger: DataFrame, spec: reconcile.Ledger) -> DataFrame:
-    """Verdicts of statement rows as they are staged (ledger as it stands)."""
-    return reconcile.reconcile(staged, ledger, spec)
+def write_lookup(df: DataFrame, path: str) -> DataFrame:
+    """Write a reduced lookup table once and return it read back.
+
+    A stream-static join re-evaluates its static side on every micro-batch;
+    joining a written table turns that into a plain scan instead of a
+    re-aggregation of the raw table, and cuts the lineage.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def reconcile_stream(staged: DataFrame, ledger: DataFrame, spec: reconcile.Ledger, *,
+                     ledger_is_latest: bool = False) -> DataFrame:
+    """Verdicts of statement rows as they are staged (ledger as it stands).
+
+    Pass a ledger already reduced to one row per key (``reconcile.latest_ledger``
+    written with :func:`write_lookup`) and ``ledger_is_latest=True`` so each
+    micro-batch only scans it.
+    """
+    return reconcile.reconcile(staged, ledger, spec, ledger_is_latest=ledger_is_latest)
 
 
 def card_audit_stream(serials: DataFrame, user_cards: DataFrame, trades: DataFrame,
-                      details: DataFrame) -> DataFrame:
+                      details: DataFrame, *, reduced: bool = False) -> DataFrame:
     """Card-audit verdicts of fund serials as they arrive.
 
     A serial delivered again (for instance re-exported after a restart) is
     dropped by its id, using the state store, so each serial yields one row.
+    With ``reduced`` the lookups are ``cards.reduce_lookups`` output.
     """
-    return cards.audit_card_payments(serials.dropDuplicates(["id"]), user_cards, trades, details)
+    return cards.audit_card_payments(serials.dropDuplicates(["id"]), user_cards, trades, details,
+                                     reduced=reduced)
 
 
 def gateway_replies_stream(messages: DataFrame) -> DataFrame:
