@@ -21,8 +21,10 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
     "ignoreSurroundingSpaces": "false",
 }
-# A well-formed reply is a document whose root element is <xml>.
+# A well-formed reply is a document whose root element is <xml> ...
 _ROOT_PATTERN = r"^\s*(<\?xml[^>]*\?>\s*)?<xml[\s/>]"
+# ... and nothing but white space follows the root element.
+_END_PATTERN = r"(</xml>|<xml[^<>]*/>)\s*$"
 
 
 def parse_reply(body: Column | str) -> Column:
@@ -39,6 +41,7 @@ def parse_reply(body: Column | str) -> Column:
     blank = b.isNull() | (F.trim(b) == "")
     error = (F.when(blank, F.lit("blank message"))
              .when(~b.rlike(_ROOT_PATTERN), F.lit("root element is not <xml>"))
+             .when(~b.rlike(_END_PATTERN), F.lit("malformed XML"))
              .when(parsed.isNull() | parsed[_CORRUPT].isNotNull(),
                    F.lit("malformed XML")))
 

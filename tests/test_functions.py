@@ -88,15 +88,16 @@ def test_gateway_reply_parsing(spark):
     rows = [("<xml><return_code><![CDATA[SUCCESS]]></return_code><result_code>SUCCESS"
              "</result_code><prepay_id> wx1 </prepay_id><mch_id>m</mch_id></xml>",),
             ("<xml><return_code>FAIL</return_code><return_msg><![CDATA[参数错误]]></return_msg></xml>",),
-            ("   ",), ("<xml><return_code>SUCC",), ("<other><a>1</a></other>",), ("<xml/>",)]
+            ("   ",), ("<xml><return_code>SUCC",), ("<other><a>1</a></other>",),
+            ("<xml><a>1</a></xml>junk",), ("<xml/>",)]
     got = one(spark, rows, "b string", xml.parse_reply("b").alias("r"))
     r = [g.r for g in got]
     assert (r[0].codes, r[0].prepay_id, r[0].code_url, r[0].error) == (
         "SUCCESS_SUCCESS", " wx1 ", "", None)
     assert (r[1].codes, r[1].return_msg, r[1].result_code) == ("FAIL_", "参数错误", "")
-    for bad in r[2:5]:
+    for bad in r[2:6]:
         assert bad.error is not None and bad.codes is None and bad.mch_id is None
-    assert (r[5].codes, r[5].error) == ("_", None)
+    assert (r[6].codes, r[6].error) == ("_", None)
 
 
 def test_fee_laws(spark):
