@@ -23,4 +23,5 @@ norm AS (
 SELECT DISTINCT data_id, wms_name, dayid, field, raw_value
 FROM norm
 WHERE NOT (regexp_full_match(t, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?')
-           AND TRY_CAST(t AS TIMESTAMP) IS NOT NULL)
+           AND TRY_CAST(t AS TIMESTAMP) IS NOT NULL
+           AND coalesce(TRY_CAST(split_part(split_part(t, ' ', 2), ':', 1) AS INTEGER), 0) < 24)

@@ -35,8 +35,8 @@ lines AS (
 SELECT l.data_id, l.wms_name,
        CASE WHEN lower(json_extract_string(j, '$.is_cod')) = 'true' THEN 1 ELSE 0 END AS is_cod,
        json_extract_string(j, '$.l_id') AS l_id,
-       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.send_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.send_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS send_date,
-       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.pay_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.pay_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS pay_date,
+       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.send_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND coalesce(TRY_CAST(split_part(split_part(trim(replace(json_extract_string(j, '$.send_date'), '/', '-'), ' '), ' ', 2), ':', 1) AS INTEGER), 0) < 24 THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.send_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS send_date,
+       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.pay_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND coalesce(TRY_CAST(split_part(split_part(trim(replace(json_extract_string(j, '$.pay_date'), '/', '-'), ' '), ' ', 2), ':', 1) AS INTEGER), 0) < 24 THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.pay_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS pay_date,
        json_extract_string(j, '$.freight') AS freight,
        json_extract_string(j, '$.receiver_city') AS receiver_city,
        json_extract_string(j, '$.receiver_state') AS receiver_state,
@@ -58,7 +58,7 @@ SELECT l.data_id, l.wms_name,
        json_extract_string(j, '$.shop_buyer_id') AS shop_buyer_id,
        json_extract_string(j, '$.open_id') AS open_id,
        CASE WHEN json_extract_string(j, '$.shop_status') IS NULL THEN NULL ELSE coalesce(CASE lower(json_extract_string(j, '$.shop_status')) WHEN 'wait_buyer_pay' THEN '等待买家付款' WHEN 'wait_seller_send_goods' THEN '等待卖家发货' WHEN 'wait_buyer_confirm_goods' THEN '等待买家确认收货' WHEN 'trade_finished' THEN '交易成功' WHEN 'trade_closed' THEN '付款后交易关闭' WHEN 'trade_closed_by_taobao' THEN '付款前交易关闭' END, json_extract_string(j, '$.shop_status')) END AS shop_status,
-       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.order_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.order_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS order_date,
+       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.order_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND coalesce(TRY_CAST(split_part(split_part(trim(replace(json_extract_string(j, '$.order_date'), '/', '-'), ' '), ' ', 2), ':', 1) AS INTEGER), 0) < 24 THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.order_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS order_date,
        json_extract_string(j, '$.question_desc') AS question_desc,
        json_extract_string(j, '$.o_id') AS o_id,
        json_extract_string(j, '$.co_id') AS co_id,
@@ -72,13 +72,13 @@ SELECT l.data_id, l.wms_name,
        json_extract_string(j, '$.invoice_type') AS invoice_type,
        json_extract_string(j, '$.buyer_tax_no') AS buyer_tax_no,
        json_extract_string(j, '$.creator_name') AS creator_name,
-       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.plan_delivery_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.plan_delivery_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') END AS plan_delivery_date,
+       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.plan_delivery_date'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND coalesce(TRY_CAST(split_part(split_part(trim(replace(json_extract_string(j, '$.plan_delivery_date'), '/', '-'), ' '), ' ', 2), ':', 1) AS INTEGER), 0) < 24 THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.plan_delivery_date'), '/', '-'), ' ') AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') END AS plan_delivery_date,
        json_extract_string(j, '$.node') AS node,
        json_extract_string(j, '$.drp_co_id_to') AS drp_co_id_to,
        json_extract_string(j, '$.f_freight') AS f_freight,
        json_extract_string(j, '$.shop_site') AS shop_site,
        json_extract_string(j, '$.un_lid') AS un_lid,
-       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.end_time'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.end_time'), '/', '-'), ' ') AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') END AS end_time,
+       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.end_time'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND coalesce(TRY_CAST(split_part(split_part(trim(replace(json_extract_string(j, '$.end_time'), '/', '-'), ' '), ' ', 2), ':', 1) AS INTEGER), 0) < 24 THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.end_time'), '/', '-'), ' ') AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') END AS end_time,
        json_extract_string(j, '$.receiver_country') AS receiver_country,
        json_extract_string(j, '$.receiver_zip') AS receiver_zip,
        json_extract_string(j, '$.seller_flag') AS seller_flag,
@@ -92,8 +92,8 @@ SELECT l.data_id, l.wms_name,
        json_extract_string(j, '$.buyer_paid_amount') AS buyer_paid_amount,
        json_extract_string(j, '$.seller_income_amount') AS seller_income_amount,
        json_extract_string(j, '$.chosen_channel') AS chosen_channel,
-       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.created'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.created'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS created,
-       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.modified'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.modified'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS modified,
+       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.created'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND coalesce(TRY_CAST(split_part(split_part(trim(replace(json_extract_string(j, '$.created'), '/', '-'), ' '), ' ', 2), ':', 1) AS INTEGER), 0) < 24 THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.created'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS created,
+       CASE WHEN regexp_full_match(trim(replace(json_extract_string(j, '$.modified'), '/', '-'), ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND coalesce(TRY_CAST(split_part(split_part(trim(replace(json_extract_string(j, '$.modified'), '/', '-'), ' '), ' ', 2), ':', 1) AS INTEGER), 0) < 24 THEN strftime(TRY_CAST(trim(replace(json_extract_string(j, '$.modified'), '/', '-'), ' ') AS TIMESTAMP), '%Y%m%d%H%M%S') END AS modified,
        CASE WHEN lower(json_extract_string(item, '$.is_gift')) IN ('true', '是') THEN 1 ELSE 0 END AS is_gift,
        json_extract_string(item, '$.sku_id') AS sku_id,
        json_extract_string(item, '$.name') AS name,

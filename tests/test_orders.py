@@ -95,3 +95,13 @@ def test_overwrite_partition_is_static_and_idempotent(spark, scratch):
     assert read() == [("a", "20240301"), ("b", "20240302")]
     overwrite_partition(df.limit(0), target, "20240301")   # an empty rerun clears the day
     assert read() == [("b", "20240302")]
+
+
+def test_date_failures_reject_impossible_times(spark):
+    rows = [("d1", "w", _doc(send_date="2024-03-05 24:00:00", pay_date="2024-3-5 3:4:5",
+                             order_date="2023-02-29", created="2024-02-29", modified="",
+                             end_time="0000-00-00 00:00:00", plan_delivery_date="2024"),
+             "c", "e", "saleOrder", DAY)]
+    got = {(r.field, r.raw_value) for r in orders.date_parse_failures(spark.createDataFrame(rows, RAW)).collect()}
+    assert got == {("send_date", "2024-03-05 24:00:00"), ("order_date", "2023-02-29"), ("modified", ""),
+                   ("end_time", "0000-00-00 00:00:00"), ("plan_delivery_date", "2024")}
