@@ -203,17 +203,17 @@ def outcome_ids(verdicts: DataFrame) -> DataFrame:
 def outcome_id_pages(verdicts: DataFrame, page_size: int = 1000) -> DataFrame:
     """Success and error ids in bounded pages: (source, date, outcome, page, ids).
 
-    Ids are numbered within their group by a range-partitioned sort, so no
-    group is gathered into one task; each output array holds at most
-    ``page_size`` ids.
+    Statement ids are unique, so cutting the id range into blocks of
+    ``page_size`` values gives pages of at most ``page_size`` ids without
+    ranking rows; no group is gathered into one task, and each page is an
+    ordinary grouped ``collect_list``.
     """
-    from pyspark.sql import Window
-
+    if page_size <= 0:
+        raise ValueError("page_size must be positive")
     outcome = F.when(F.col("result") == 1, F.lit("success")).otherwise(F.lit("error"))
-    keyed = verdicts.select("data_source_id", "execute_date", outcome.alias("outcome"), "id")
-    w = Window.partitionBy("data_source_id", "execute_date", "outcome").orderBy("id")
-    numbered = keyed.withColumn("page_no", F.floor((F.row_number().over(w) - 1) / page_size))
-    return (numbered.groupBy("data_source_id", "execute_date", "outcome", "page_no")
+    keyed = verdicts.select("data_source_id", "execute_date", outcome.alias("outcome"), "id",
+                            F.floor(F.col("id") / F.lit(page_size)).alias("page_no"))
+    return (keyed.groupBy("data_source_id", "execute_date", "outcome", "page_no")
             .agg(F.sort_array(F.collect_list("id")).alias("ids")))
 
 
