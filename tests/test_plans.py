@@ -71,3 +71,14 @@ def test_unchecked_filter_reaches_the_scan(spark):
     plan = plan_of(reconcile.reconcile_payments(spark, _tables()))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("EqualTo(data_source_id,3101)" in p and "EqualTo(checked," in p for p in pushed)
+
+
+@pytest.mark.parametrize("name,fn", list(_jobs(JVM_ONLY + [statements])))
+def test_no_window_gathers_a_group(spark, name, fn):
+    plan = plan_of(fn(spark, _tables()))
+    assert "Window " not in plan and "Window(" not in plan, name
+
+
+def test_latest_per_key_combines_map_side(spark):
+    plan = plan_of(reconcile.ledger_latest_per_key(spark, _tables()))
+    assert "partial_max(" in plan
