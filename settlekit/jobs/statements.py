@@ -23,10 +23,11 @@ def _files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, FILES)
 
 
-def _pull(files: DataFrame, pull_date) -> dt.date:
+def _pull(files: DataFrame, pull_date) -> dt.date | None:
     if pull_date is not None:
         return pull_date
-    return latest_value(files, "statement_date") + dt.timedelta(days=1)
+    latest = latest_value(files, "statement_date")
+    return None if latest is None else latest + dt.timedelta(days=1)
 
 
 def ingest_statements(spark: SparkSession, tables: str, pull_date=None) -> DataFrame:

@@ -20,8 +20,10 @@ MIN_CELLS = 16               # data rows of the workbook feed have 16 cells
 _TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _date(value: dt.date | str | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(str(value)).cast("date")
+def _date(value: dt.date | str | Column | None) -> Column:
+    if isinstance(value, Column):
+        return value
+    return F.lit(None if value is None else str(value)).cast("date")
 
 
 def files_for_pull(files: DataFrame, pull_date: dt.date | str | Column) -> DataFrame:
