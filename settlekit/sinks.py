@@ -21,7 +21,8 @@ from settlekit.plans import orders
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
+def _versions(spark: SparkSession, target: str, complete_only: bool = True) -> list[int]:
+    """Version numbers under ``target``; complete ones carry a ``_SUCCESS`` marker."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,7 +31,8 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
     found = []
     for status in fs.listStatus(path):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not complete_only
+                  or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -59,7 +61,8 @@ def merge_documents(spark: SparkSession, snapshot: DataFrame, target: str) -> in
                           & latest["wms_name"].eqNullSafe(counts["wms_name"]))
               .select(latest["data_id"], latest["wms_name"], "content", "create_time",
                       "edit_time", "dayid", F.col("total").alias("n_versions")))
-    versions = _versions(spark, target)
+    # A merge that died mid-write leaves an incomplete folder; skip past it.
+    versions = _versions(spark, target, complete_only=False)
     version = (versions[-1] + 1) if versions else 1
     merged.write.mode("errorifexists").parquet(os.path.join(target, f"version={version}"))
     return version

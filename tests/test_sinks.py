@@ -20,7 +20,8 @@ def test_merge_keeps_the_latest_version(spark, scratch):
         ("o1", "w", '{"items": [], "v": 2}', "c", "2024-03-02 00:00:00", "saleOrder", "20240302"),
         ("o2", None, '{"items": [], "v": 0}', "c", "2024-02-28 00:00:00", "saleOrder", "20240302")], RAW)
     assert sinks.merge_documents(spark, orders.latest_documents(first), target) == 1
-    assert sinks.merge_documents(spark, orders.latest_documents(second), target) == 2
+    os.makedirs(os.path.join(target, "version=2"))      # a merge that died mid-write
+    assert sinks.merge_documents(spark, orders.latest_documents(second), target) == 3
     got = {(r.data_id, r.wms_name): (r.dayid, r.n_versions)
            for r in sinks.read_snapshot(spark, target).collect()}
     assert got == {("o1", "w"): ("20240302", 2), ("o2", None): ("20240301", 2)}
