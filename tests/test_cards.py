@@ -13,6 +13,7 @@ DETAILS = "card_fund_serial_id long, is_deleted int, out_biz_id string, seq long
 
 
 def test_every_outcome(spark):
+    # Made-up cards, trades and fund movements arranged to reach every verdict.
     serials = spark.createDataFrame([
         (1, "c1", "x"), (2, "c1", "1"), (3, "gone", "0"), (4, "c_missing_issue", "0"),
         (5, "c_untagged", "0"), (6, "c1", " 0"), (7, "c1", "0"), (8, "c1", "0"),

@@ -15,6 +15,7 @@ from settlekit.sources import parquet_files as pf
 
 
 def _write_files(folder: str) -> list[str]:
+    # Small made-up table; two of its four copies are damaged on purpose below.
     table = pa.table({"A": pa.array([1, 2, None, 4], pa.int64()),
                       "B": pa.array(["foo", None, "foo", "bar"]),
                       "C": pa.array([1.1, 2.2, 3.3, None])})

@@ -13,6 +13,7 @@ LEDGER = "third_serial string, channel_actual_amount long, pay_num string, seq l
 
 
 def _inputs(spark):
+    # Made-up statement and ledger rows, including deliberately broken payloads.
     staged = spark.createDataFrame([
         (1, 3101, 20240301, "k1", '{bad', False),                      # bad_payload
         (2, 3101, 20240301, "k2", '{}', False),                        # amount_missing
