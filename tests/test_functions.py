@@ -114,3 +114,11 @@ def test_fee_laws(spark):
         (Decimal("2.29"), Decimal("2.32621"), Decimal("95.38379")),
         (Decimal("1290"), Decimal("1300.4142"), Decimal("-590.4142"))]
     assert (got[3].b, got[3].s, got[3].x) == (None, None, None)
+
+
+def test_strip_and_split_and_kv_map(spark):
+    got = one(spark, [('["a","b",{"c"}]',), (None,)], "v string",
+              text.strip_and_split("v", r'[\[\]{}"]', ",").alias("parts"),
+              text.kv_map(F.lit("k:1,j:2,k:3"), ",", ":").alias("m"))
+    assert got[0].parts == ["a", "b", "c"] and got[1].parts is None
+    assert got[0].m == {"k": "3", "j": "2"}

@@ -113,3 +113,11 @@ def test_statement_window(spark):
     got = st.statement_window(_files(spark), dt.date(2024, 3, 2)).collect()
     assert sorted(r.row_no for r in got) == [2, 4]
     assert {r.trade_time for r in got} == {dt.datetime(2024, 3, 1, 10), dt.datetime(2024, 3, 1)}
+
+
+def test_sheet_cells_without_references_and_other_types():
+    rows_xml = ('<row><c t="b"><v>1</v></c><c t="str"><v>f(x)</v></c><c/><c><v>2.5</v></c></row>'
+                '<row r="9"><c r="C9"><is><t>ignored</t></is></c></row>')
+    rows = list(src.sheet_rows(_xlsx(rows_xml)))
+    assert rows[0] == (1, 1, ["1", "f(x)", None, "2.5"])
+    assert rows[1] == (9, 2, [None, None, None])
