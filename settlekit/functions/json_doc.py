@@ -79,3 +79,21 @@ def has_key(text: Column | str, key: str) -> Column:
     """True when the text is a JSON object with this top-level key."""
     return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)),
                       F.lit(False))
+
+
+_CORRUPT = "_corrupt_record"
+
+
+def parse_text_fields(content: Column | str, names) -> tuple[Column, Column]:
+    """(struct of text fields, is-object flag) from a single parse.
+
+    With only text fields requested, no JSON value can fail conversion, so
+    ``from_json``'s corrupt-record column is set exactly when the text is not
+    one JSON object (malformed, truncated, an array or a scalar); empty text
+    gives a NULL struct.  This avoids a second pass with ``json_object_keys``.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                          + [T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(content, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    return parsed, is_object

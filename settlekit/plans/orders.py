@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.dates import DATE_TIME_PATTERN, normalize_date_text, reformat_datetime
 from settlekit.functions.json_doc import (
     DATE_FIELDS, HEADER_FIELDS, ITEM_FIELDS, document_schema, has_key, is_json_object,
-    parse_document)
+    parse_document, parse_text_fields)
 from settlekit.functions.money import to_decimal
 from settlekit.functions.text import (
     ORDER_STATUS_LABELS, REFUND_STATUS_LABELS, SHOP_STATUS_LABELS, decode_status,
@@ -274,12 +274,10 @@ def status_code_counts(raw: DataFrame) -> DataFrame:
 
 def label_counts(raw: DataFrame) -> DataFrame:
     """Distinct orders per (load day, label) from the comma-separated labels."""
-    docs = sale_orders(raw).where(is_json_object("content"))
-    labels = docs.select(
-        "dayid", "data_id",
-        F.explode(split_trimmed(parse_document(
-            "content", document_schema(["labels"], items=False, pays=False))["labels"]))
-        .alias("label"))
+    doc, is_object = parse_text_fields("content", ["labels"])
+    parsed = sale_orders(raw).select("dayid", "data_id", doc.alias("d"), is_object.alias("obj"))
+    labels = parsed.where("obj").select(
+        "dayid", "data_id", F.explode(split_trimmed(F.col("d.labels"))).alias("label"))
     return count_with_distinct(labels, ["dayid", "label"], "data_id", distinct_as="n_orders")
 
 
@@ -298,9 +296,10 @@ def item_property_pairs(raw: DataFrame) -> DataFrame:
 
 def date_parse_failures(raw: DataFrame) -> DataFrame:
     """Non-NULL date field values that do not name a real calendar time."""
-    docs = sale_orders(raw).where(is_json_object("content"))
-    parsed = docs.select("data_id", "wms_name", "dayid", parse_document(
-        "content", document_schema(DATE_FIELDS, items=False, pays=False)).alias("d"))
+    doc, is_object = parse_text_fields("content", DATE_FIELDS)
+    parsed = (sale_orders(raw).select("data_id", "wms_name", "dayid", doc.alias("d"),
+                                      is_object.alias("obj"))
+              .where("obj"))
     values = parsed.select(
         "data_id", "wms_name", "dayid",
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"d.{f}").alias("raw_value"))

@@ -122,3 +122,13 @@ def test_strip_and_split_and_kv_map(spark):
               text.kv_map(F.lit("k:1,j:2,k:3"), ",", ":").alias("m"))
     assert got[0].parts == ["a", "b", "c"] and got[1].parts is None
     assert got[0].m == {"k": "3", "j": "2"}
+
+
+def test_single_parse_object_flag_agrees_with_key_listing(spark):
+    rows = [('{"a": "1"}',), ("{}",), ("[1]",), ("",), ('{"a": "1"',), ('"x"',), ("null",),
+            ("2024",), ('{"a": {"b": 1}, "c": [1]}',), (None,)]
+    doc, obj = json_doc.parse_text_fields("s", ["a"])
+    got = one(spark, rows, "s string", obj.alias("o"), json_doc.is_json_object("s").alias("k"),
+              doc["a"].alias("a"))
+    assert [bool(r.o) for r in got] == [bool(r.k) for r in got]
+    assert got[8].a == '{"b":1}'
