@@ -19,17 +19,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.functions.dates import DATE_TIME_PATTERN, normalize_date_text, reformat_datetime
 from settlekit.functions.json_doc import (
-    DATE_FIELDS, HEADER_FIELDS, ITEM_FIELDS, document_schema, has_key, is_json_object,
-    parse_document, parse_text_fields)
+    DATE_FIELDS, HEADER_FIELDS, ITEM_FIELDS, ITEM_TYPE, document_schema, has_key,
+    is_json_object, parse_document, parse_text_fields)
 from settlekit.functions.money import to_decimal
 from settlekit.functions.text import (
     ORDER_STATUS_LABELS, REFUND_STATUS_LABELS, SHOP_STATUS_LABELS, decode_status,
     flag_bool_or_int, flag_true_only, flag_true_or_yes, kv_pairs, split_trimmed)
 from settlekit.operators.aggregates import count_with_distinct
 from settlekit.operators.dedup import keep_latest
+from settlekit.operators.projection import computed_once
 from settlekit.sources.tables import scan_partition
 
 SALE_ORDER = "saleOrder"
@@ -87,6 +89,20 @@ def _item_columns(item: Column) -> list[Column]:
     return [item[f].alias(f) for f in ITEM_FIELDS]
 
 
+def _items_to_explode(items: Column) -> Column:
+    """``items`` prepared for a plain explode: NULL → no row, [] → one NULL item.
+
+    Folding the "has items" test into the generator's input, instead of
+    filtering first, keeps Catalyst from pushing a filter on the parsed
+    field below the projection, which would parse every document twice.
+    """
+    none = F.array().cast(T.ArrayType(ITEM_TYPE))
+    one_empty = F.array(F.lit(None).cast(ITEM_TYPE))
+    return (F.when(items.isNull(), none)
+            .when(F.size(items) == 0, one_empty)
+            .otherwise(items))
+
+
 def explode_items(docs: DataFrame, keep: Sequence[str] = ("data_id", "wms_name", "dayid")) -> DataFrame:
     """One row per element of ``items``, with ``item_index`` from 0.
 
@@ -95,10 +111,10 @@ def explode_items(docs: DataFrame, keep: Sequence[str] = ("data_id", "wms_name",
     """
     parsed = docs.select(*keep, parse_document(
         "content", document_schema([], items=True, pays=False))["items"].alias("items"))
-    exploded = (parsed.where(F.col("items").isNotNull())
-                .select(*keep, F.posexplode_outer("items").alias("item_index", "item")))
-    return exploded.select(*keep, F.col("item_index").cast("int").alias("item_index"),
-                           *_item_columns(F.col("item")))
+    exploded = parsed.select(*keep, F.size("items").alias("n_items"),
+                             F.posexplode(_items_to_explode(F.col("items"))).alias("pos", "item"))
+    index = F.when(F.col("n_items") > 0, F.col("pos")).cast("int")
+    return exploded.select(*keep, index.alias("item_index"), *_item_columns(F.col("item")))
 
 
 def order_items(raw: DataFrame) -> DataFrame:
@@ -118,8 +134,12 @@ def order_payments(raw: DataFrame) -> DataFrame:
         "data_id", "wms_name", "dayid",
         parse_document("content", document_schema([], items=False, pays=True))["pays"]
         .alias("pays"))
-    exploded = parsed.select("data_id", "wms_name", "dayid",
-                             F.posexplode("pays").alias("pay_index", "pay"))
+    # The outer form plus a filter on the generated index: a plain posexplode
+    # makes Spark infer "size(pays) > 0" and push it to the scan, where it
+    # would parse every document a second time.
+    exploded = (parsed.select("data_id", "wms_name", "dayid",
+                              F.posexplode_outer("pays").alias("pay_index", "pay"))
+                .where(F.col("pay_index").isNotNull()))
     return exploded.select(
         "data_id", "wms_name", "dayid", F.col("pay_index").cast("int").alias("pay_index"),
         F.col("pay.amount").alias("amount_text"),
@@ -200,10 +220,9 @@ def order_lines(raw: DataFrame, bundle_skus: DataFrame, item_skus: DataFrame,
         "data_id", "wms_name", "create_time", "edit_time",
         parse_document("content", document_schema(HEADER_FIELDS, items=True, pays=False))
         .alias("doc"))
-    lines = (parsed.where(F.col("doc.items").isNotNull())
-             .select("data_id", "wms_name", "create_time", "edit_time",
-                     *[F.col(f"doc.{f}").alias(f) for f in HEADER_FIELDS],
-                     F.explode_outer("doc.items").alias("item")))
+    lines = parsed.select("data_id", "wms_name", "create_time", "edit_time",
+                          *[F.col(f"doc.{f}").alias(f) for f in HEADER_FIELDS],
+                          F.explode(_items_to_explode(F.col("doc.items"))).alias("item"))
     dim = sku_dimension(bundle_skus, item_skus, day).select(
         F.col("sku_id").alias("dim_sku_id"), F.col("sku_type").alias("dim_sku_type"))
     joined = (lines.join(totals, on=["data_id", "wms_name"], how="left")
@@ -276,8 +295,9 @@ def label_counts(raw: DataFrame) -> DataFrame:
     """Distinct orders per (load day, label) from the comma-separated labels."""
     doc, is_object = parse_text_fields("content", ["labels"])
     parsed = sale_orders(raw).select("dayid", "data_id", doc.alias("d"), is_object.alias("obj"))
-    labels = parsed.where("obj").select(
-        "dayid", "data_id", F.explode(split_trimmed(F.col("d.labels"))).alias("label"))
+    labels = parsed.select(
+        "dayid", "data_id",
+        F.explode(F.when(F.col("obj"), split_trimmed(F.col("d.labels")))).alias("label"))
     return count_with_distinct(labels, ["dayid", "label"], "data_id", distinct_as="n_orders")
 
 
@@ -297,13 +317,14 @@ def item_property_pairs(raw: DataFrame) -> DataFrame:
 def date_parse_failures(raw: DataFrame) -> DataFrame:
     """Non-NULL date field values that do not name a real calendar time."""
     doc, is_object = parse_text_fields("content", DATE_FIELDS)
-    parsed = (sale_orders(raw).select("data_id", "wms_name", "dayid", doc.alias("d"),
-                                      is_object.alias("obj"))
-              .where("obj"))
-    values = parsed.select(
-        "data_id", "wms_name", "dayid",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"d.{f}").alias("raw_value"))
-                            for f in DATE_FIELDS])).alias("v"))
+    parsed = sale_orders(raw).select("data_id", "wms_name", "dayid", doc.alias("d"),
+                                     is_object.alias("obj"))
+    # Non-objects explode to nothing; a filter on the parsed struct would be
+    # pushed below the projection and parse each document again.
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"d.{f}").alias("raw_value"))
+                       for f in DATE_FIELDS])
+    values = parsed.select("data_id", "wms_name", "dayid",
+                           F.explode(F.when(F.col("obj"), fields)).alias("v"))
     text = normalize_date_text(F.col("v.raw_value"))
     valid = text.rlike(DATE_TIME_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
     return (values.where(F.col("v.raw_value").isNotNull() & ~F.coalesce(valid, F.lit(False)))
@@ -352,9 +373,9 @@ def paid_mismatches(raw: DataFrame) -> DataFrame:
     latest = latest_documents(raw).where(is_json_object("content"))
     parsed = latest.select("data_id", "wms_name", parse_document(
         "content", document_schema(["paid_amount"], items=False, pays=True)).alias("d"))
-    sides = parsed.select("data_id", "wms_name",
-                          to_decimal(F.col("d.paid_amount"), 18, 4).alias("paid_amount"),
-                          document_paid_sum(F.col("d.pays")).alias("paid_sum"))
+    sides = computed_once(parsed, ["data_id", "wms_name"], [
+        to_decimal(F.col("d.paid_amount"), 18, 4).alias("paid_amount"),
+        document_paid_sum(F.col("d.pays")).alias("paid_sum")])
     differs = ~F.col("paid_amount").eqNullSafe(F.col("paid_sum"))
     return sides.where(differs).select(
         "data_id", "wms_name", "paid_amount", "paid_sum",

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.json_doc import is_json_object
+from settlekit.functions.json_doc import parse_text_fields
 from settlekit.functions.money import cents_to_amount
 from settlekit.operators.dedup import keep_latest
 from settlekit.operators.lookups import lookup, rows_with_keys, rows_without_keys
@@ -81,9 +81,10 @@ def unchecked_rows(staged: DataFrame, source_id: int, execute_date: int | None =
 
 
 def statement_amount(data: Column) -> tuple[Column, Column, Column]:
-    """(is_object, amount text, exact amount) of a statement's JSON payload."""
-    text = F.from_json(data, "amount string")["amount"]
-    return is_json_object(data), text, text.try_cast(AMOUNT_TYPE)
+    """(is_object, amount text, exact amount) of a statement's JSON payload, in one parse."""
+    parsed, is_object = parse_text_fields(data, ["amount"])
+    text = parsed["amount"]
+    return is_object, text, text.try_cast(AMOUNT_TYPE)
 
 
 def latest_ledger(ledger: DataFrame, spec: Ledger) -> DataFrame:

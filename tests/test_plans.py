@@ -82,3 +82,14 @@ def test_no_window_gathers_a_group(spark, name, fn):
 def test_latest_per_key_combines_map_side(spark):
     plan = plan_of(reconcile.ledger_latest_per_key(spark, _tables()))
     assert "partial_max(" in plan
+
+
+@pytest.mark.parametrize("name", ["order_items_exploded", "order_payments_exploded",
+                                  "order_status_labels", "warehouse_daily_orders"])
+def test_each_document_is_parsed_once(spark, name):
+    import re
+
+    plan = plan_of(getattr(orders, name)(spark, _tables()))
+    details = [n for n in re.split(r"\n(?=\(\d+\) )", plan) if n.startswith("(")]
+    parsing = [n.splitlines()[0] for n in details if "from_json(" in n]
+    assert len(parsing) <= 1, (name, parsing)
