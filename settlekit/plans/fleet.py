@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.listing import endpoint_host, endpoint_port, field
+from settlekit.functions.listing import endpoint_host, endpoint_port
+from settlekit.operators.projection import computed_once
 from settlekit.session import ship_package
 
 # Dependency classes checked by default: remote ports per class.
@@ -40,19 +41,28 @@ _IPV4 = r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
 
 
 def parse_socket_lines(lines: DataFrame) -> DataFrame:
-    """Socket listing lines → local/remote endpoints, state and process."""
-    return lines.select(
-        "pod", "line_no",
-        field("line", 4).alias("local"), field("line", 5).alias("remote"),
-        field("line", 6).alias("state"), field("line", 7).alias("process"))
+    """Socket listing lines → endpoints, their hosts and ports, state and process.
+
+    Each line is split once, and the values are kept above a one-element
+    ``inline`` so that later filters (Java processes, dependency ports) do
+    not get pushed below the parsing and split every line again.
+    """
+    parts = lines.select("pod", "line_no", F.split(F.trim(F.col("line")), r"\s+").alias("f"))
+
+    def at(i: int):
+        return F.try_element_at(F.col("f"), F.lit(i))
+
+    local, remote = at(4), at(5)
+    return computed_once(parts, ["pod", "line_no"], [
+        local.alias("local"), remote.alias("remote"), at(6).alias("state"),
+        at(7).alias("process"),
+        endpoint_host(local).alias("local_host"), endpoint_port(local).alias("local_port"),
+        endpoint_host(remote).alias("remote_host"), endpoint_port(remote).alias("remote_port")])
 
 
 def with_endpoints(conns: DataFrame) -> DataFrame:
-    return conns.select(
-        "*", endpoint_host(F.col("local")).alias("local_host"),
-        endpoint_port(F.col("local")).alias("local_port"),
-        endpoint_host(F.col("remote")).alias("remote_host"),
-        endpoint_port(F.col("remote")).alias("remote_port"))
+    """Parsed connections (kept for callers that parse in two steps)."""
+    return conns
 
 
 def is_java(process: Column) -> Column:
