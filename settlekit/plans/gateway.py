@@ -60,10 +60,15 @@ def reply_request_pairs(messages: DataFrame) -> DataFrame:
 
 
 def epoch_seconds(ts) -> F.Column:
-    """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, rounded down."""
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, rounded down.
+
+    Computed from the calendar fields (days, hour, minute, second), so the
+    result is the same whatever the session time zone, including wall-clock
+    times that fall in a daylight-saving gap somewhere.
+    """
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH[:10]).cast("date")).cast("bigint")
+    return (days * F.lit(86400) + F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60)
+            + F.second(ts)).cast("bigint")
 
 
 def prepay_replies(messages: DataFrame) -> DataFrame:

@@ -173,7 +173,8 @@ def check_records(details: DataFrame, spec: Ledger, checking_id: int, run_time:
     error = F.lit(None).cast("string")
     for reason, message in ERROR_MESSAGES.items():
         error = F.when(F.col("reason") == reason, F.lit(message)).otherwise(error)
-    ts = F.lit(run_time).cast("timestamp_ntz")
+    # From text, so the wall-clock time does not depend on any time zone.
+    ts = F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return details.select(
         F.lit(checking_id).cast("bigint").alias("checking_id"),
         F.coalesce(statement_json, F.lit("[{}]")).alias("data_source_data"),

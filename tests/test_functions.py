@@ -132,3 +132,20 @@ def test_single_parse_object_flag_agrees_with_key_listing(spark):
               doc["a"].alias("a"))
     assert [bool(r.o) for r in got] == [bool(r.k) for r in got]
     assert got[8].a == '{"b":1}'
+
+
+def test_epoch_seconds_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from settlekit.plans.gateway import epoch_seconds
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = [(dt.datetime(2024, 3, 10, 2, 30, 5),), (dt.datetime(1969, 12, 31, 23, 59, 59),),
+                (dt.datetime(1970, 1, 1, 0, 0, 0, 999999),)]
+        df = spark.createDataFrame(rows, "t timestamp_ntz")
+        got = [r[0] for r in df.select(epoch_seconds(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [1710037805, -1, 0]
