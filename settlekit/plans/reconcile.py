@@ -282,3 +282,21 @@ def staged_page(staged: DataFrame, number: int = 0, size: int = 1000,
 def staged_preview(staged: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` staged rows with the smallest ids."""
     return preview(staged, ["id"], n)
+
+
+def checking_run(staged: DataFrame, ledger: DataFrame, spec: Ledger, checking_id: int,
+                 run_time: dt.datetime, records_path: str, work_path: str,
+                 execute_date: int | None = None) -> DataFrame:
+    """One checking run: verdicts, stored check records and the id lists.
+
+    The verdicts (with the inputs a record needs) are computed once and
+    written to ``work_path``; the check records are appended to
+    ``records_path`` from that table, and the success and error id lists
+    per source and execute date are returned from it too, so the ledger join
+    is not recomputed for each output.
+    """
+    details = verdict_details(staged, ledger, spec, execute_date)
+    details.write.mode("errorifexists").parquet(work_path)
+    stored = staged.sparkSession.read.parquet(work_path)
+    check_records(stored, spec, checking_id, run_time).write.mode("append").parquet(records_path)
+    return outcome_ids(stored)

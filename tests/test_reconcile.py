@@ -121,3 +121,18 @@ def test_common_ledger_shape(spark):
         shaped = rc.common_ledger(frame, spec)
         assert shaped.columns == ["match_key", "cents", "order_no", "load_order"]
         assert shaped.count() == 8
+
+
+def test_checking_run_appends_records_and_returns_ids(spark, scratch):
+    import os
+
+    staged, ledger = _inputs(spark)
+    records = os.path.join(scratch, "records")
+    run = dt.datetime(2024, 3, 15, 2, 0, 0)
+    ids = rc.checking_run(staged, ledger, rc.PAYMENTS, 9, run, records, os.path.join(scratch, "w1"))
+    got = {r.execute_date: (r.success_ids, r.error_ids) for r in ids.collect()}
+    assert got[20240302][0] == [6, 10]
+    rc.checking_run(staged, ledger, rc.PAYMENTS, 10, run, records, os.path.join(scratch, "w2"))
+    stored = spark.read.parquet(records)
+    assert stored.count() == 26
+    assert {r.checking_id for r in stored.select("checking_id").distinct().collect()} == {9, 10}
