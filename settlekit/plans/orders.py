@@ -350,16 +350,18 @@ def quarantined_documents(raw: DataFrame) -> DataFrame:
 
 
 def warehouse_daily_orders(raw: DataFrame) -> DataFrame:
-    """Per load day and warehouse: rows, distinct orders, items, paid total."""
-    docs = sale_orders(raw)
-    obj = is_json_object("content")
-    parsed = docs.select(
-        "dayid", "wms_name", "data_id", obj.alias("is_obj"),
+    """Per load day and warehouse: rows, distinct orders, items, paid total.
+
+    Items are counted only for content that is a JSON object; ``from_json``
+    yields NULL fields for anything else (arrays included), so one parse
+    serves both the item count and the payments.
+    """
+    parsed = sale_orders(raw).select(
+        "dayid", "wms_name", "data_id",
         parse_document("content", document_schema([], items=True, pays=True)).alias("d"))
     per_row = parsed.select(
         "dayid", "wms_name", "data_id",
-        F.when(F.col("is_obj"), F.coalesce(F.size("d.items"), F.lit(0))).otherwise(F.lit(0))
-        .alias("items"),
+        F.coalesce(F.size("d.items"), F.lit(0)).alias("items"),
         document_paid_sum(F.col("d.pays")).alias("paid"))
     counted = count_with_distinct(per_row, ["dayid", "wms_name"], "data_id", rows_as="n_rows",
                                   distinct_as="n_orders", sums={"n_items": "items", "paid_total": "paid"})
