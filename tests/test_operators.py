@@ -41,3 +41,48 @@ def test_lookup_marks_hits_and_skips_null_keys(spark):
     right = spark.createDataFrame([("a", None), ("b", "vb")], "key string, val string")
     got = {r.id: (r.r_found, r.r_val) for r in lookup(left, right, ["k"], ["key"], "r_", ["val"]).collect()}
     assert got == {1: (True, None), 2: (False, None), 3: (True, "vb"), 4: (False, None)}
+
+
+def test_lookup_without_broadcast_handles_hot_and_null_keys(spark):
+    left_rows = [(i, "hot") for i in range(300)] + [(1000 + i, None) for i in range(200)]
+    left_rows += [(2000 + i, f"k{i % 7}") for i in range(50)]
+    left = spark.createDataFrame(left_rows, "id int, k string")
+    right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(5)],
+                                  "key string, val string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup(left, right, ["k"], ["key"], "r_", ["val"])
+        plan_rows = joined.collect()
+        from tests.test_plans import plan_of
+        assert "SortMergeJoin" in plan_of(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    got = {r.id: (r.r_found, r.r_val) for r in plan_rows}
+    values = dict([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(5)])
+    expected = {i: ((k in values) if k is not None else False, values.get(k) if k else None)
+                for i, k in left_rows}
+    assert got == expected
+
+
+def test_reconcile_and_card_audit_same_with_and_without_broadcast(spark):
+    import os
+
+    from settlekit.jobs import cards, reconcile
+    from tests.conftest import data_dir
+
+    tables = os.path.join(data_dir(), "odd")
+    base = {
+        "pay": sorted(tuple(r) for r in reconcile.reconcile_payments(spark, tables).collect()),
+        "cards": sorted(tuple(r) for r in cards.audit_card_payments(spark, tables).collect()),
+    }
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = {
+            "pay": sorted(tuple(r) for r in reconcile.reconcile_payments(spark, tables).collect()),
+            "cards": sorted(tuple(r) for r in cards.audit_card_payments(spark, tables).collect()),
+        }
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert shuffled == base
