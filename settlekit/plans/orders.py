@@ -270,20 +270,23 @@ def status_code_counts(raw: DataFrame) -> DataFrame:
 
     ``status`` and ``shop_status`` come from each sale-order document that is
     a JSON object, ``refund_status`` from each element of its items; NULL
-    codes count too.  The label ignores the code's case.
+    codes count too.  The label ignores the code's case.  The document is
+    parsed once with text fields only (``items`` as its JSON text), which
+    also tells objects from other content; then only the items text is
+    parsed for the refund codes.
     """
-    docs = sale_orders(raw).where(is_json_object("content"))
-    parsed = docs.select(parse_document(
-        "content", document_schema(["status", "shop_status"], items=True, pays=False)).alias("d"))
+    doc, is_object = parse_text_fields("content", ["status", "shop_status", "items"])
+    parsed = sale_orders(raw).select(doc.alias("d"), is_object.alias("obj"))
+    items = F.from_json(F.col("d.items"), T.ArrayType(ITEM_TYPE))
 
     def code(field: str, value: Column) -> Column:
         return F.struct(F.lit(field).alias("field"), value.alias("code"))
 
     codes = F.concat(
         F.array(code("status", F.col("d.status")), code("shop_status", F.col("d.shop_status"))),
-        F.coalesce(F.transform("d.items", lambda i: code("refund_status", i["refund_status"])),
+        F.coalesce(F.transform(items, lambda i: code("refund_status", i["refund_status"])),
                    F.array().cast("array<struct<field:string,code:string>>")))
-    counted = (parsed.select(F.explode(codes).alias("c"))
+    counted = (parsed.select(F.explode(F.when(F.col("obj"), codes)).alias("c"))
                .groupBy("c.field", "c.code").agg(F.count(F.lit(1)).alias("n")))
     label = (F.when(F.col("field") == "status", decode_status("code", ORDER_STATUS_LABELS))
              .when(F.col("field") == "shop_status", decode_status("code", SHOP_STATUS_LABELS))

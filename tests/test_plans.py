@@ -91,5 +91,7 @@ def test_each_document_is_parsed_once(spark, name):
 
     plan = plan_of(getattr(orders, name)(spark, _tables()))
     details = [n for n in re.split(r"\n(?=\(\d+\) )", plan) if n.startswith("(")]
-    parsing = [n.splitlines()[0] for n in details if "from_json(" in n]
-    assert len(parsing) <= 1, (name, parsing)
+    # Nodes that parse the raw document text (not a smaller piece cut from it).
+    parsing = [n.splitlines()[0] for n in details
+               if re.search(r"from_json\([^\n]*content#\d+", n)]
+    assert len(parsing) == 1, (name, parsing)
