@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from settlekit.functions.dates import DATE_TIME_PATTERN, normalize_date_text, reformat_datetime
 from settlekit.functions.json_doc import (
-    DATE_FIELDS, HEADER_FIELDS, ITEM_FIELDS, ITEM_TYPE, document_schema, has_key,
+    DATE_FIELDS, HEADER_FIELDS, ITEM_FIELDS, ITEM_TYPE, PAY_TYPE, document_schema, has_key,
     is_json_object, parse_document, parse_text_fields)
 from settlekit.functions.money import to_decimal
 from settlekit.functions.text import (
@@ -374,14 +374,22 @@ def warehouse_daily_orders(raw: DataFrame) -> DataFrame:
 
 
 def paid_mismatches(raw: DataFrame) -> DataFrame:
-    """Latest documents whose header ``paid_amount`` differs from their payments."""
-    latest = latest_documents(raw).where(is_json_object("content"))
-    parsed = latest.select("data_id", "wms_name", parse_document(
-        "content", document_schema(["paid_amount"], items=False, pays=True)).alias("d"))
-    sides = computed_once(parsed, ["data_id", "wms_name"], [
+    """Latest documents whose header ``paid_amount`` differs from their payments.
+
+    One text-only parse gives ``paid_amount``, the ``pays`` JSON text and the
+    is-object test; only the pays text is parsed again.  The compared values
+    sit above a one-element ``inline`` so the final filter does not make
+    Spark parse the documents a second time.
+    """
+    doc, is_object = parse_text_fields("content", ["paid_amount", "pays"])
+    latest = latest_documents(raw).select("data_id", "wms_name", doc.alias("d"),
+                                          is_object.alias("obj"))
+    pays = F.from_json(F.col("d.pays"), T.ArrayType(PAY_TYPE))
+    sides = computed_once(latest, ["data_id", "wms_name"], [
+        F.col("obj").alias("obj"),
         to_decimal(F.col("d.paid_amount"), 18, 4).alias("paid_amount"),
-        document_paid_sum(F.col("d.pays")).alias("paid_sum")])
-    differs = ~F.col("paid_amount").eqNullSafe(F.col("paid_sum"))
+        document_paid_sum(pays).alias("paid_sum")])
+    differs = F.col("obj") & ~F.col("paid_amount").eqNullSafe(F.col("paid_sum"))
     return sides.where(differs).select(
         "data_id", "wms_name", "paid_amount", "paid_sum",
         (F.col("paid_sum") - F.col("paid_amount")).cast("decimal(29,4)").alias("diff"))

@@ -85,7 +85,9 @@ def test_latest_per_key_combines_map_side(spark):
 
 
 @pytest.mark.parametrize("name", ["order_items_exploded", "order_payments_exploded",
-                                  "order_status_labels", "warehouse_daily_orders"])
+                                  "order_status_labels", "warehouse_daily_orders",
+                                  "order_paid_mismatch", "order_label_counts",
+                                  "date_parse_failures"])
 def test_each_document_is_parsed_once(spark, name):
     import re
 
