@@ -17,8 +17,15 @@ ITEM_SKUS = "erp_item_skus"
 BUNDLE_SKUS = "erp_combo_skus"
 
 
-def _raw(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_small_input(read_table(spark, tables, RAW))
+def _raw(spark: SparkSession, tables: str, spread: bool = True) -> DataFrame:
+    """The raw documents; spread over the cores when they are parsed before any shuffle.
+
+    Reports that group first (latest versions) parse after their shuffle,
+    which already spreads the rows, and reports that do not parse gain
+    nothing from spreading.
+    """
+    raw = read_table(spark, tables, RAW)
+    return spread_small_input(raw) if spread else raw
 
 
 def _day(raw: DataFrame, day: str | None) -> str:
@@ -34,7 +41,7 @@ def order_lines(spark: SparkSession, tables: str, day: str | None = None) -> Dat
 
 def latest_order_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Latest version of each sale-order document per warehouse."""
-    return plan.latest_documents(_raw(spark, tables))
+    return plan.latest_documents(_raw(spark, tables, spread=False))
 
 
 def order_items_exploded(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,7 +84,7 @@ def unknown_item_skus(spark: SparkSession, tables: str) -> DataFrame:
 
 def day_partition_scan(spark: SparkSession, tables: str, day: str | None = None) -> DataFrame:
     """All raw rows of one load day."""
-    raw = _raw(spark, tables)
+    raw = _raw(spark, tables, spread=False)
     return plan.documents_of_day(raw, _day(raw, day))
 
 
@@ -93,7 +100,7 @@ def order_label_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def item_property_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Key/value rows of item properties of the latest documents."""
-    return plan.item_property_pairs(_raw(spark, tables))
+    return plan.item_property_pairs(_raw(spark, tables, spread=False))
 
 
 def date_parse_failures(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,9 +120,9 @@ def warehouse_daily_orders(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_paid_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     """Orders whose header paid amount differs from their payment entries."""
-    return plan.paid_mismatches(_raw(spark, tables))
+    return plan.paid_mismatches(_raw(spark, tables, spread=False))
 
 
 def max_text_lengths(spark: SparkSession, tables: str) -> DataFrame:
     """Longest value and NULL count of each text column of the raw table."""
-    return plan.max_text_lengths(_raw(spark, tables))
+    return plan.max_text_lengths(_raw(spark, tables, spread=False))
