@@ -10,7 +10,9 @@ from settlekit.sources.tables import spread_small_input
 
 def test_work_dir_is_the_sessions_checkpoint_folder(spark):
     folder = work_dir(spark)
-    assert folder == spark.sparkContext.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    expected = configured or spark.sparkContext.getCheckpointDir()
+    assert folder == expected.rstrip("/")
     a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
     assert a != b and a.startswith(os.path.join(folder, "x"))
 
