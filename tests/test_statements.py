@@ -121,3 +121,15 @@ def test_sheet_cells_without_references_and_other_types():
     rows = list(src.sheet_rows(_xlsx(rows_xml)))
     assert rows[0] == (1, 1, ["1", "f(x)", None, "2.5"])
     assert rows[1] == (9, 2, [None, None, None])
+
+
+def test_decoders_do_not_depend_on_arrow_batch_size(spark):
+    files = _files(spark)
+    before = sorted((r.path, r.row_no) for r in st.ingest_statements(files, dt.date(2024, 3, 2)).collect())
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        after = sorted((r.path, r.row_no) for r in st.ingest_statements(files, dt.date(2024, 3, 2)).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert after == before and before
