@@ -87,3 +87,17 @@ def append(df: DataFrame, target: str) -> None:
 def replace(df: DataFrame, target: str) -> None:
     """Replace a report table with new rows."""
     df.write.mode("overwrite").parquet(target)
+
+
+def load_order_day(raw: DataFrame, bundle_skus: DataFrame, item_skus: DataFrame, day: str,
+                   lines_target: str, routed_target: str) -> None:
+    """The daily order load: route the day's documents, then replace its order lines.
+
+    Loadable and quarantined sale-order rows of the day land under
+    ``routed_target/<day>/status=...``; the day's order lines replace
+    ``lines_target/dayid=<day>``.  Re-running a day gives the same folders.
+    """
+    from settlekit.sources.tables import overwrite_partition, scan_partition
+
+    route_documents(scan_partition(raw, day), os.path.join(routed_target, day))
+    overwrite_partition(orders.order_lines(raw, bundle_skus, item_skus, day), lines_target, day)

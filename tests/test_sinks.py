@@ -39,3 +39,22 @@ def test_route_documents_in_one_pass(spark, scratch):
     got = {(r.data_id, r.status, r.reason) for r in back.collect()}
     assert got == {("o1", "loaded", None), ("o2", "quarantined", "bad_json"),
                    ("o3", "quarantined", "missing_wms")}
+
+
+def test_daily_order_load_is_rerunnable(spark, scratch):
+    from settlekit.sources.tables import read_daily_table
+
+    raw = spark.createDataFrame([
+        ("o1", "w", '{"items": [{"sku_id": "S1"}], "pays": [{"amount": "2"}]}', "c", "e", "saleOrder", "20240301"),
+        ("o2", "w", "{bad", "c", "e", "saleOrder", "20240301"),
+        ("o3", "w", '{"items": []}', "c", "e", "saleOrder", "20240302")], RAW)
+    items = spark.createDataFrame([("S1", "normal", "20240301")], "sku_id string, sku_type string, dayid string")
+    bundles = spark.createDataFrame([], "sku_id string, dayid string")
+    lines, routed = os.path.join(scratch, "lines"), os.path.join(scratch, "routed")
+    for _ in range(2):
+        sinks.load_order_day(raw, bundles, items, "20240301", lines, routed)
+    got = read_daily_table(spark, lines).collect()
+    assert [(r.data_id, r.sku_type, str(r.paid_amt), r.dayid) for r in got] == [
+        ("o1", "normal", "2.0000", "20240301")]
+    back = spark.read.parquet(os.path.join(routed, "20240301"))
+    assert {(r.data_id, r.status) for r in back.collect()} == {("o1", "loaded"), ("o2", "quarantined")}
