@@ -59,3 +59,13 @@ def test_scan_shards(spark, scratch):
         paths.append(p)
     got = sorted((r.shard, r.trade_id) for r in scan_shards(spark, paths).collect())
     assert got == [(0, "k0"), (1, "k1"), (2, "k2")]
+
+
+def test_select_pods(spark):
+    pods = spark.createDataFrame([("shop-k8s-deploy-0000000000000000000000001", "192.0.2.1", "n1"),
+                                  ("short-deploy-1", "192.0.2.2", "n1"),
+                                  ("shop-k8s-deploy-0000000000000000000000002", "192.0.2.3", "n2")],
+                                 "pod string, ip string, node string")
+    got = [r.ip for r in fleet.select_pods(pods, name_has="deploy", node="n1", min_len=38).collect()]
+    assert got == ["192.0.2.1"]
+    assert fleet.select_pods(pods).count() == 3
