@@ -54,7 +54,7 @@ def _search(k: int, trees: int, share: float):
                     start = (wanted[tree] >> width) << width
                     low[depth, tree] = np.searchsorted(line, start)
                     high[depth, tree] = np.searchsorted(line, start + (np.uint64(1) << width))
-            enough = max(4 * (k + 1), share * trees * len(rows))
+            enough = trees * max(k + 1, share * len(rows))
             depth = np.maximum(((high - low).sum(1) >= enough).sum(0) - 1, 0)  # the deepest level with enough
             for q, (own, at) in enumerate(zip(ask_ids, depth, strict=True)):
                 seen = np.zeros(len(rows), bool)

@@ -74,7 +74,7 @@ def train(rows: DataFrame, size: int = 16, epochs: int = 6, rate: float = 0.5, p
     """
     ship_package(rows.sparkSession)
     bags = rows.select("label", "text").where("label is not null").mapInArrow(
-        _bags, "label int, bucket array<int>, many array<int>").toPandas()
+        _bags, "label int, bucket array<int>, many array<int>").toArrow().to_pandas()
     share = float(bags.label.mean()) if len(bags) else 0.5
     wanted = share if positive is None else positive
     prior = np.log(min(max(wanted, 1e-3), 1 - 1e-3) / (1 - min(max(wanted, 1e-3), 1 - 1e-3)))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import os
 
-#: Words whose ids a worker remembers; the memory starts anew when it is full.
-REMEMBERED = 400_000
+#: Words, and parts of words, whose ids a worker remembers; each memory starts anew when it is full.
+REMEMBERED = 800_000
 
 
 class WordTokenizer:
@@ -49,8 +49,10 @@ class WordTokenizer:
             return b"".join(map(self._words.__getitem__, words))
         except KeyError:
             if len(self._words) > REMEMBERED:
-                self._words, self._pieces = {}, {}
-            self._learn({w for w in words if w not in self._words})
+                self._words = {}
+            if len(self._pieces) > REMEMBERED:
+                self._pieces = {}
+            self._learn(set(words).difference(self._words))
             return b"".join(map(self._words.__getitem__, words))
 
     def _piece(self, piece: str) -> bytes:
