@@ -23,6 +23,8 @@ from settlekit.llm.stages import lookup
 from settlekit.session import ship_package
 
 BUCKETS = 1 << 22
+#: Bits of a feature's hash: the lower ones are its bucket, the others tell it from what else falls there.
+_HASH = np.uint64((1 << 46) - 1)
 #: Tokens in one chain; longer texts are several chains.
 CHAIN = 64
 
@@ -31,22 +33,25 @@ _LETTER[[b for b in range(33, 127) if not chr(b).isalnum()]] = False
 
 
 def _tokens(c: W.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature buckets of each word (columns: word, beginning, end), and its bounds without outer punctuation."""
+    """Feature hashes of each word (columns: word, beginning, end), and its bounds without outer punctuation."""
     starts, ends = c.starts.copy(), c.ends.copy()
     for edge, step in ((starts, 1), (ends, -1)):
         rest = np.arange(len(starts))
         while len(rest := rest[(ends[rest] - starts[rest] > 1) & ~_LETTER[c.data[edge[rest] - (step < 0)]]]):
             edge[rest] += step
-    low = np.uint64(BUCKETS - 1)
     columns = [W.word_hashes(c, starts, ends), W.word_hashes(c, starts, np.minimum(ends, starts + 5)) + np.uint64(1),
                W.word_hashes(c, np.maximum(starts, ends - 5), ends) + np.uint64(2)]
-    return np.stack([(W.mix(h) & low).astype(np.int32) for h in columns], 1), starts, ends
+    return np.stack([(W.mix(h) & _HASH).astype(np.int64) for h in columns], 1), starts, ends
 
 
 @dataclass
 class Model:
-    """Weights of the toxic tag by feature bucket, its bias, and the chain's transition factors [from, to]."""
+    """Weights of the toxic tag by feature bucket, its bias, and the chain's transition factors [from, to].
+
+    ``known`` has the hash of each bucket's feature in training; others get no weight.
+    """
     weights: np.ndarray
+    known: np.ndarray
     bias: float
     moves: np.ndarray
 
@@ -54,7 +59,9 @@ class Model:
         """How likely each token is toxic, given its whole chain."""
         if not len(features):
             return np.zeros(0)
-        odds = np.exp(np.clip(self.weights[features].sum(1) + self.bias, -30, 30))
+        bucket = features % BUCKETS
+        weights = np.where(self.known[bucket] == features // BUCKETS, self.weights[bucket], 0)
+        odds = np.exp(np.clip(weights.sum(1) + self.bias, -30, 30))
         place, rows = _chains(offsets)
         table = np.ones((rows, CHAIN))
         table.reshape(-1)[place] = odds
@@ -112,13 +119,16 @@ def toxic_words(features: np.ndarray, toxic: np.ndarray, least: int = 8, times:
 def train(rows: DataFrame, epochs: int = 4, rate: float = 0.5) -> Model:
     """Learn from ``label`` (1: toxic) and ``text``; the rows must be bounded, their tokens are trained on here."""
     ship_package(rows.sparkSession)
-    table = rows.select("label", "text").where("label is not null").mapInArrow(_sequences, "label int, features array<int>").toArrow()
+    table = rows.select("label", "text").where("label is not null").mapInArrow(_sequences, "label int, features array<long>").toArrow()
     own = table["features"].combine_chunks()
-    own = own if isinstance(own, pa.Array) else pa.concat_arrays(own.chunks or [pa.array([], pa.list_(pa.int32()))])
+    own = own if isinstance(own, pa.Array) else pa.concat_arrays(own.chunks or [pa.array([], pa.list_(pa.int64()))])
     features = own.flatten().to_numpy(zero_copy_only=False).reshape(-1, 3)
     many = np.diff(own.offsets.to_numpy()) // 3
     toxic = np.repeat(table["label"].to_numpy() == 1, many)
-    model = Model(np.zeros(BUCKETS, np.float32), -6.0, np.array([[1.0, 1.0], [1.0, 1.0]]))
+    known = np.full(BUCKETS, -1, np.int32)
+    known[features % BUCKETS] = features // BUCKETS
+    features = (features % BUCKETS).astype(np.int32)
+    model = Model(np.zeros(BUCKETS, np.float32), known, -6.0, np.array([[1.0, 1.0], [1.0, 1.0]]))
     if not toxic.any() or toxic.all():
         return model
     tagged = np.isin(features[:, 0], toxic_words(features, toxic, max(8, int((table["label"].to_numpy() == 1).sum()) // 100))) & toxic
