@@ -61,18 +61,26 @@ def document_schema(header_fields=None, items: bool = True, pays: bool = True) -
     return T.StructType(fields)
 
 
+def single_object(text: Column | str, schema: T.StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else, or NULL.
+
+    Read alone, an object may be followed by any text.  Inside an array it may
+    not, so trailing text, a second value, stray braces, single quotes, arrays
+    and scalars all give NULL.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    rows = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when((F.size(rows) == 1) & t.rlike(r"\}\s*$"), F.get(rows, F.lit(0)))
+
+
 def parse_document(content: Column | str, schema: T.StructType | None = None) -> Column:
-    """Parse order JSON text into a struct; invalid text gives NULL fields."""
-    return F.from_json(content, schema or document_schema())
+    """Parse order JSON text into a struct; text that is not one JSON object gives NULL."""
+    return single_object(content, schema or document_schema())
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object (``{}`` included).
-
-    ``json_object_keys`` returns NULL for empty text, malformed or truncated
-    JSON and for JSON values that are not objects.
-    """
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one well-formed JSON object (``{}`` included)."""
+    return single_object(text, T.StructType([T.StructField("_", T.StringType())])).isNotNull()
 
 
 def has_key(text: Column | str, key: str) -> Column:
@@ -81,19 +89,7 @@ def has_key(text: Column | str, key: str) -> Column:
                       F.lit(False))
 
 
-_CORRUPT = "_corrupt_record"
-
-
 def parse_text_fields(content: Column | str, names) -> tuple[Column, Column]:
-    """(struct of text fields, is-object flag) from a single parse.
-
-    With only text fields requested, no JSON value can fail conversion, so
-    ``from_json``'s corrupt-record column is set exactly when the text is not
-    one JSON object (malformed, truncated, an array or a scalar); empty text
-    gives a NULL struct.  This avoids a second pass with ``json_object_keys``.
-    """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(content, schema, {"columnNameOfCorruptRecord": _CORRUPT})
-    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return parsed, is_object
+    """(struct of text fields, is-object flag) from a single parse."""
+    parsed = single_object(content, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    return parsed, parsed.isNotNull()

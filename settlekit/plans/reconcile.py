@@ -28,8 +28,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from settlekit.functions.json_doc import parse_text_fields
+from settlekit.functions.json_doc import parse_text_fields, single_object
 from settlekit.functions.money import cents_to_amount
 from settlekit.operators.dedup import keep_latest
 from settlekit.operators.lookups import lookup, rows_with_keys, rows_without_keys
@@ -81,10 +82,16 @@ def unchecked_rows(staged: DataFrame, source_id: int, execute_date: int | None =
 
 
 def statement_amount(data: Column) -> tuple[Column, Column, Column]:
-    """(is_object, amount text, exact amount) of a statement's JSON payload, in one parse."""
+    """(is_object, amount text, exact amount) of a statement's JSON payload.
+
+    As text, a JSON number has passed through a double, so its digits come from
+    a second parse as a decimal.
+    """
     parsed, is_object = parse_text_fields(data, ["amount"])
     text = parsed["amount"]
-    return is_object, text, text.try_cast(AMOUNT_TYPE)
+    digits = single_object(data, T.StructType([T.StructField("amount", T.DecimalType(38, 18))]))["amount"]
+    amount = text.try_cast(AMOUNT_TYPE)
+    return is_object, text, F.when(amount.isNotNull(), F.coalesce(digits, amount))
 
 
 def latest_ledger(ledger: DataFrame, spec: Ledger) -> DataFrame:
@@ -166,7 +173,7 @@ def check_records(details: DataFrame, spec: Ledger, checking_id: int, run_time:
         raise ValueError("checking_id and run_time are required")
     target_source_id = spec.source_id if target_source_id is None else target_source_id
     statement_json = F.when(F.col("is_object"),
-                            F.to_json(F.array(F.try_parse_json(F.col("data")))))
+                            F.concat(F.lit("["), F.trim("data"), F.lit("]")))
     ledger_json = F.when(F.col("ledger_found"), F.to_json(F.array(F.struct(
         F.col("ledger_amount").alias("amount"), F.col("ledger_key").alias(spec.key),
         F.col("order_no").alias("orderNo"))), {"ignoreNullFields": "false"}))
