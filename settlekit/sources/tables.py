@@ -26,23 +26,6 @@ def read_table(spark: SparkSession, tables: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is scanned by a single task, which
-    then does all the JSON, XML or archive decoding alone.  When the scan has
-    fewer partitions than ``min_partitions`` (default: the session's default
-    parallelism), rows are dealt round-robin to that many tasks before the
-    expensive work.  A large table already has many scan partitions and is
-    returned unchanged, so no shuffle is added at scale.  Filters on the
-    input are still pushed below the repartition to the scan.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def scan_parquet(spark: SparkSession, paths: str | Sequence[str],
                  columns: Sequence[str] | None = None) -> DataFrame:
     """Read Parquet files or folders; with ``columns`` only those are decoded."""

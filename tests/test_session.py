@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from settlekit.session import fresh_path, work_dir
-from settlekit.sources.tables import spread_small_input
 
 
 def test_work_dir_is_the_sessions_checkpoint_folder(spark):
@@ -15,14 +14,3 @@ def test_work_dir_is_the_sessions_checkpoint_folder(spark):
     assert folder == expected.rstrip("/")
     a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
     assert a != b and a.startswith(os.path.join(folder, "x"))
-
-
-def test_spread_only_when_the_input_has_few_partitions(spark, scratch):
-    path = os.path.join(scratch, "one")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    one = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    assert one.rdd.getNumPartitions() == 1
-    assert spread_small_input(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_input(many) is many
