@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -104,6 +106,12 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     return min(sheets, key=lambda n: int(re.findall(r"[0-9]+", n)[-1]))
 
 
+def _plain_text(element) -> str:
+    """The text of a string element, without the phonetic runs beside it."""
+    runs = [element, *element.findall(f"{_MAIN_NS}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{_MAIN_NS}t"))
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
@@ -111,7 +119,7 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     with book.open("xl/sharedStrings.xml") as fh:
         for _, el in ElementTree.iterparse(fh):
             if el.tag == f"{_MAIN_NS}si":
-                strings.append("".join(t.text or "" for t in el.iter(f"{_MAIN_NS}t")))
+                strings.append(_plain_text(el))
                 el.clear()
     return strings
 
@@ -140,7 +148,7 @@ def sheet_rows(workbook: bytes) -> Iterator[tuple[int, int, list]]:
                     if kind == "inlineStr":
                         is_el = c.find(f"{_MAIN_NS}is")
                         value = (None if is_el is None else
-                                 "".join(t.text or "" for t in is_el.iter(f"{_MAIN_NS}t")))
+                                 _plain_text(is_el))
                     else:
                         v = c.find(f"{_MAIN_NS}v")
                         value = None if v is None else (v.text or "")
@@ -154,26 +162,36 @@ def sheet_rows(workbook: bytes) -> Iterator[tuple[int, int, list]]:
                 el.clear()
 
 
+def readable_workbook(workbook: bytes) -> bool:
+    """Whether the first sheet can be read to its end."""
+    try:
+        for _ in sheet_rows(workbook):
+            pass
+    except (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError, ValueError, IndexError,
+            OSError, EOFError, RuntimeError, NotImplementedError, TypeError):
+        return False
+    return True
+
+
 _SHEET_COLUMNS = ["merchant_id", "path", "row_no", "position", "cells"]
 
 
 def workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """mapInPandas body: ``(merchant_id, path, content)`` of workbooks → sheet rows.
 
-    A workbook that cannot be parsed yields no rows.
+    A workbook that cannot be read to its end yields no rows: it is decoded
+    once to see that, and again to pass its rows on a few at a time.
     """
     for pdf in batches:
         for merchant, path, content in zip(pdf["merchant_id"], pdf["path"], pdf["content"]):
             out = []
-            try:
-                for row_no, position, cells in sheet_rows(content):
-                    out.append((merchant, path, row_no, position, cells))
-                    if len(out) >= _OUT_ROWS:
-                        yield pd.DataFrame(out, columns=_SHEET_COLUMNS)
-                        out = []
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError,
-                    IndexError, OSError, EOFError):
-                pass
+            if not readable_workbook(content):
+                continue
+            for row_no, position, cells in sheet_rows(content):
+                out.append((merchant, path, row_no, position, cells))
+                if len(out) >= _OUT_ROWS:
+                    yield pd.DataFrame(out, columns=_SHEET_COLUMNS)
+                    out = []
             if out:
                 yield pd.DataFrame(out, columns=_SHEET_COLUMNS)
 
@@ -182,12 +200,15 @@ def workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def csv_records(content: bytes, charset: str = "gbk", delimiter: str = ",",
                 quote: str = '"') -> Iterator[tuple[int, list]]:
-    """(1-based record number, cells) of delimited text; empty fields are None."""
+    """(1-based number of the line it starts on, cells) of each record; empty fields are None."""
+    csv.field_size_limit(1 << 31)  # a long field is no fault
     text = content.decode(charset, errors="replace")
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar=quote,
                         doublequote=True, strict=False)
-    for n, fields in enumerate(reader, start=1):
-        yield n, [f if f != "" else None for f in fields] if fields else [None]
+    line = 1
+    for fields in reader:
+        start, line = line, reader.line_num + 1
+        yield start, [f if f != "" else None for f in fields] if fields else [None]
 
 
 def csv_rows(charset: str = "gbk", skip_rows: int = 1):
@@ -199,9 +220,7 @@ def csv_rows(charset: str = "gbk", skip_rows: int = 1):
         for pdf in batches:
             for merchant, path, content in zip(pdf["merchant_id"], pdf["path"], pdf["content"]):
                 out = []
-                for n, cells in csv_records(content or b"", charset):
-                    if n <= skip_rows:
-                        continue
+                for n, cells in itertools.islice(csv_records(content or b"", charset), skip_rows, None):
                     out.append((merchant, path, n, cells))
                     if len(out) >= _OUT_ROWS:
                         yield pd.DataFrame(out, columns=["merchant_id", "path", "row_no", "cells"])
