@@ -21,10 +21,12 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
     "ignoreSurroundingSpaces": "false",
 }
+# Comments and CDATA may hold anything, also tags; the shape is judged without them.
+_OPAQUE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 # A well-formed reply is a document whose root element is <xml> ...
 _ROOT_PATTERN = r"^\s*(<\?xml[^>]*\?>\s*)?<xml[\s/>]"
-# ... and nothing but white space follows the root element.
-_END_PATTERN = r"(</xml>|<xml[^<>]*/>)\s*$"
+# ... which closes once, with nothing but white space after it.
+_END_PATTERN = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?(<xml(\s[^<>]*)?/>|<xml(\s[^<>]*)?>((?!</?xml[\s/>]).)*+</xml\s*>)\s*$"
 
 
 def parse_reply(body: Column | str) -> Column:
@@ -38,10 +40,11 @@ def parse_reply(body: Column | str) -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     parsed = F.from_xml(b, _REPLY_SCHEMA, _XML_OPTIONS)
+    shape = F.regexp_replace(b, _OPAQUE, "")
     blank = b.isNull() | (F.trim(b) == "")
     error = (F.when(blank, F.lit("blank message"))
-             .when(~b.rlike(_ROOT_PATTERN), F.lit("root element is not <xml>"))
-             .when(~b.rlike(_END_PATTERN), F.lit("malformed XML"))
+             .when(~shape.rlike(_ROOT_PATTERN), F.lit("root element is not <xml>"))
+             .when(~shape.rlike(_END_PATTERN), F.lit("malformed XML"))
              .when(parsed.isNull() | parsed[_CORRUPT].isNotNull(),
                    F.lit("malformed XML")))
 
