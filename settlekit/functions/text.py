@@ -81,9 +81,14 @@ def strip_and_split(value: Column | str, strip_pattern: str, separator: str) ->
     return F.split(F.regexp_replace(_col(value), strip_pattern, ""), separator)
 
 
+def strip(value: Column) -> Column:
+    """Remove white space of every kind at both ends."""
+    return F.regexp_replace(value, r"^\s+|\s+$", "")
+
+
 def split_trimmed(value: Column | str, separator: str = ",") -> Column:
     """Split delimited text and trim each part; empty parts are removed."""
-    parts = F.transform(F.split(_col(value), separator), lambda p: F.trim(p))
+    parts = F.transform(F.split(_col(value), separator), lambda p: strip(p))
     return F.filter(parts, lambda p: p != "")
 
 
@@ -93,7 +98,7 @@ def has_int_element(value: Column | str, number: int, separator: str = ",") -> C
     NULL or empty text gives False; non-numeric elements never match.
     """
     parts = F.split(_col(value), separator)
-    hit = F.exists(parts, lambda p: F.trim(p).try_cast("int") == F.lit(number))
+    hit = F.exists(parts, lambda p: strip(p).try_cast("int") == F.lit(number))
     return F.coalesce(hit, F.lit(False))
 
 
@@ -106,8 +111,8 @@ def kv_pairs(value: Column | str, entry_sep: str = ";", kv_sep: str = ":") -> Co
     """
     entries = F.split(F.coalesce(_col(value), F.lit("")), entry_sep)
     pairs = F.transform(entries, lambda e: F.struct(
-        F.trim(F.substring_index(e, kv_sep, 1)).alias("key"),
-        F.trim(F.substring(e, F.locate(kv_sep, e) + F.lit(len(kv_sep)),
+        strip(F.substring_index(e, kv_sep, 1)).alias("key"),
+        strip(F.substring(e, F.locate(kv_sep, e) + F.lit(len(kv_sep)),
                            F.lit(1 << 30))).alias("value"),
         F.locate(kv_sep, e).alias("at")))
     kept = F.filter(pairs, lambda p: (p["at"] > 0) & (p["key"] != ""))
@@ -137,7 +142,7 @@ def url_file_stem(url: Column | str, stop: str, strip_query: bool) -> Column:
     segment is taken (workbook feed: ``m1_20240105.zip?t=1`` → ``m1``);
     without it the query stays (CSV feed, stop ``.``: → ``m1_20240105``).
     """
-    u = F.trim(_col(url))
+    u = strip(_col(url))
     if strip_query:
         u = F.substring_index(u, "?", 1)
     u = F.regexp_replace(u, "/+$", "")

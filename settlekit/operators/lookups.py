@@ -27,9 +27,6 @@ def rows_without_keys(df: DataFrame, keys: DataFrame, on: Column | str | Sequenc
     return df.join(keys, on=on, how="left_anti")
 
 
-NULL_KEY_SALTS = 256  # buckets that rows with a NULL key are spread over
-
-
 def lookup(df: DataFrame, table: DataFrame, left_keys: Sequence[str],
            right_keys: Sequence[str], prefix: str, columns: Sequence[str]) -> DataFrame:
     """Left-join ``table`` (already one row per key) onto ``df``.
@@ -41,8 +38,8 @@ def lookup(df: DataFrame, table: DataFrame, left_keys: Sequence[str],
     Rows with a NULL key cannot match, but a hash shuffle would send all of
     them to one reducer.  The join therefore carries a salt: 0 for keyed
     rows (and for every row of ``table``), a deterministic hash bucket for
-    rows with a NULL key, which spreads them over ``NULL_KEY_SALTS``
-    partitions without changing any result.
+    rows with a NULL key, which spreads them over the session's
+    shuffle partitions without changing any result.
     """
     salt = f"{prefix}salt"
     right = table.select(
@@ -55,7 +52,7 @@ def lookup(df: DataFrame, table: DataFrame, left_keys: Sequence[str],
         null = F.col(lk).isNull()
         has_null = null if has_null is None else has_null | null
     left = df.withColumn(salt, F.when(has_null, F.pmod(F.xxhash64(*df.columns),
-                                                       F.lit(NULL_KEY_SALTS)).cast("int") + 1)
+                                                       F.lit(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))).cast("int") + 1)
                          .otherwise(F.lit(0)))
     cond = F.col(salt) == F.col(f"{salt}_r")
     for i, lk in enumerate(left_keys):

@@ -23,6 +23,12 @@ class StreamTarget:
         return cls(os.path.join(folder, "sink"), os.path.join(folder, "checkpoint"))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Ask the storage that holds the path, which need not be a local disk."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table as they land.
 
@@ -34,7 +40,7 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "", 1)):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
