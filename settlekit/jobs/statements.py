@@ -72,7 +72,6 @@ def missing_statement_files(spark: SparkSession, tables: str) -> DataFrame:
     return plan.missing_files(_files(spark, tables))
 
 
-def unreadable_statement_files(spark: SparkSession, tables: str, pull_date=None) -> DataFrame:
-    """Archives of a pull that cannot be opened or lack the merchant's workbook."""
-    files = _files(spark, tables)
-    return plan.unreadable_files(files, _pull(files, pull_date))
+def unreadable_statement_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files that cannot be read to their end, each with the reason."""
+    return plan.unreadable_files(_files(spark, tables))

@@ -64,10 +64,9 @@ def ingest_statements(files: DataFrame, pull_date: dt.date | str | Column) -> Da
     return sheet.unionByName(text)
 
 
-def unreadable_files(files: DataFrame, pull_date: dt.date | str | Column) -> DataFrame:
-    """Archives of the pull that cannot be opened or lack the merchant's workbook."""
-    members = src.zip_members(files_for_pull(files, pull_date))
-    return members.where(F.col("status") != "ok").select("path", "merchant_id", "member", "status")
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Landed files of any day that cannot be read completely, to be fetched again."""
+    return src.unreadable(files)
 
 
 def statement_window(files: DataFrame, pull_date: dt.date | str | Column) -> DataFrame:

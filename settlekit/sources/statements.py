@@ -230,8 +230,46 @@ def csv_rows(charset: str = "gbk", skip_rows: int = 1):
     return run
 
 
+# ------------------------------------------------------------------ faults
+
+_LAST_LINE = "\x00end"
+
+
+def file_fault(form: str, merchant_id: str, content: bytes | None, charset: str = "gbk") -> str | None:
+    """Why a landed file cannot be read to its end, or None."""
+    if form == "zip":
+        status, workbook = open_member(content, f"{merchant_id}.xlsx")
+        return status if status != "ok" else None if readable_workbook(workbook) else "bad_workbook"
+    if form != "csv":
+        return "unknown_format"
+    try:
+        text = (content or b"").decode(charset)
+    except UnicodeDecodeError:
+        return "bad_text"
+    # a quote that is never closed swallows the line put after the text
+    csv.field_size_limit(1 << 31)
+    last = None
+    for last in csv.reader(io.StringIO(f"{text}\n{_LAST_LINE}", newline="")):
+        pass
+    return None if last == [_LAST_LINE] else "open_quote"
+
+
+def _faults(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        reasons = [file_fault(*file) for file in zip(pdf["format"], pdf["merchant_id"], pdf["content"])]
+        out = pdf.drop(columns="content").assign(reason=reasons)
+        yield out[out["reason"].notna()]
+
+
 # ------------------------------------------------------------ DataFrame API
 
+def unreadable(files: DataFrame) -> DataFrame:
+    """Every file that cannot be read to its end, with the reason."""
+    ship_package(files.sparkSession)
+    return files.select("path", "merchant_id", "statement_date", "format", "content").mapInPandas(
+        _faults, "path string, merchant_id string, statement_date date, format string, reason string")
+
+
 def zip_members(files: DataFrame, member: F.Column | None = None) -> DataFrame:
     """Open each ``zip`` file and pull out ``<merchant_id>.xlsx`` (or ``member``)."""
     member = member if member is not None else F.concat(F.col("merchant_id"), F.lit(".xlsx"))

@@ -105,7 +105,7 @@ def test_ingest_statements_for_a_pull_date(spark):
     assert sheet == [(3, "v0"), (4, None), (7, "3.50")]
     assert all(r.path.endswith("20240301.zip?t=1") for r in got if r.merchant_id == "m1")
     assert sorted(r.row_no for r in got if r.merchant_id == "m4") == [2, 3, 4, 5]
-    bad = {r.merchant_id: r.status for r in st.unreadable_files(_files(spark), dt.date(2024, 3, 2)).collect()}
+    bad = {r.merchant_id: r.reason for r in st.unreadable_files(_files(spark)).collect()}
     assert bad == {"m2": "missing_member", "m3": "bad_archive"}
 
 

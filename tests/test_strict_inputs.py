@@ -84,3 +84,10 @@ def test_damaged_workbooks_give_no_rows():
     frame = pd.DataFrame({"merchant_id": list("abc"), "path": list("abc"), "content": [cut, damaged, whole]})
     found = pd.concat(statements.workbook_rows(iter([frame])))
     assert found[["path", "cells"]].values.tolist() == [["c", ["AB", "CD"]]]
+
+
+@pytest.mark.parametrize("form, content, reason", [
+    ("csv", b'a,b\r\n"x\r\ny",1\r\n', None), ("csv", b"", None), ("csv", b'a\r\n"x,1\r\ny,2', "open_quote"),
+    ("csv", b"a\xff\xff", "bad_text"), ("zip", b"PK", "bad_archive"), ("pdf", b"", "unknown_format")])
+def test_faults_of_landed_files(form, content, reason):
+    assert statements.file_fault(form, "m", content) == reason
