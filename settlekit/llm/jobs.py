@@ -97,7 +97,9 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     found = pii.find_personal_data(read_table(spark, tables, "documents"))
     certain = F.filter("spans", lambda s: s["certain"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(certain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    kinds = F.transform(certain, lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in pii.KINDS]
+    counts = [(F.size(kinds) - rest).cast("long").alias(f"n_{kind}") for kind, rest in zip(pii.KINDS, counts, strict=True)]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(certain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
