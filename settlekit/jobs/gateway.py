@@ -37,3 +37,8 @@ def gateway_code_counts(spark: SparkSession, tables: str) -> DataFrame:
 def gateway_unanswered_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Requests without replies and replies without requests."""
     return plan.unanswered(_messages(spark, tables))
+
+
+def gateway_daily_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests, answers, successes and waiting times per day and merchant."""
+    return plan.daily_health(_messages(spark, tables))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.jobs._common import latest_value
 from settlekit.plans import orders as plan
+from settlekit.plans import sales
 from settlekit.sources.tables import read_table
 
 RAW = "wms_documents"
@@ -116,6 +117,16 @@ def order_paid_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     return plan.paid_mismatches(_raw(spark, tables))
 
 
+def order_status_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Which status every order had, from when until when."""
+    return sales.status_history(_raw(spark, tables))
+
+
+def sku_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales and refunds per day and SKU, from the current state of all orders."""
+    return sales.sku_daily_sales(_raw(spark, tables))
+
+
 def max_text_lengths(spark: SparkSession, tables: str) -> DataFrame:
     """Longest value and NULL count of each text column of the raw table."""
     return plan.max_text_lengths(_raw(spark, tables))

@@ -7,12 +7,16 @@ present, i.e. the pull that would ingest the newest files.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.jobs._common import latest_value
+from settlekit.jobs.reconcile import DEFAULT_CHECKING_ID, DEFAULT_RUN_TIME, PAY_LEDGER
+from settlekit.plans import reconcile, settlement
 from settlekit.plans import statements as plan
+from settlekit.session import fresh_path
 from settlekit.sources import statements as src
 from settlekit.sources.tables import read_table
 
@@ -30,6 +34,10 @@ def _pull(files: DataFrame, pull_date) -> dt.date | None:
     return None if latest is None else latest + dt.timedelta(days=1)
 
 
+def _csv_pull(files: DataFrame, pull_date) -> dt.date | None:
+    return _pull(files.where(F.col("format") == "csv"), pull_date)
+
+
 def ingest_statements(spark: SparkSession, tables: str, pull_date=None) -> DataFrame:
     """Rows of all merchants' statements for the day before the pull date."""
     files = _files(spark, tables)
@@ -57,9 +65,7 @@ def statement_window(spark: SparkSession, tables: str, pull_date=None) -> DataFr
     The default pull date follows the latest CSV statement day.
     """
     files = _files(spark, tables)
-    if pull_date is None:
-        pull_date = _pull(files.where(F.col("format") == "csv"), None)
-    return plan.statement_window(files, pull_date)
+    return plan.statement_window(files, _csv_pull(files, pull_date))
 
 
 def statement_file_stems(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,3 +81,28 @@ def missing_statement_files(spark: SparkSession, tables: str) -> DataFrame:
 def unreadable_statement_files(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files that cannot be read to their end, each with the reason."""
     return plan.unreadable_files(_files(spark, tables))
+
+
+def statement_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, amounts and fees per merchant, day, transaction type and status."""
+    return settlement.statement_totals(_files(spark, tables))
+
+
+def settle_landed_payments(spark: SparkSession, tables: str, pull_date=None, target: str | None = None,
+                           checking_id: int = DEFAULT_CHECKING_ID,
+                           run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Ledger verdicts of a pull's successful CSV payments.
+
+    Writes three tables below ``target``, by default a new folder: ``verdicts``,
+    ``check_records`` (one per payment) and ``unreadable_files`` (the day's files
+    to fetch again).  The default pull date follows the latest CSV statement day.
+    """
+    files = _files(spark, tables)
+    pull_date = _csv_pull(files, pull_date)
+    target = target or fresh_path(spark, "settled")
+    verdicts, records, unreadable = (os.path.join(target, t) for t in ("verdicts", "check_records", "unreadable_files"))
+    settlement.landed_payment_details(files, read_table(spark, tables, PAY_LEDGER), pull_date).write.parquet(verdicts)
+    details = spark.read.parquet(verdicts)
+    reconcile.check_records(details, reconcile.PAYMENTS, checking_id, run_time).write.parquet(records)
+    plan.unreadable_files(plan.files_for_pull(files, pull_date)).write.parquet(unreadable)
+    return details.select(*settlement.SETTLED_COLUMNS)

@@ -9,9 +9,10 @@ have two replies; some requests have none and some replies no request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlekit.functions.json_doc import parse_text_fields
 from settlekit.functions.xml import parse_reply
 
 REPLY_COLUMNS = ["msg_id", "corr_id", "code_url", "prepay_id", "mch_id", "return_code",
@@ -103,3 +104,50 @@ def unanswered(messages: DataFrame) -> DataFrame:
     lonely_rep = (rep.join(req_keys, F.col("corr_id") == F.col("k"), "left_anti")
                   .withColumn("side", F.lit("reply")))
     return lonely_req.unionByName(lonely_rep)
+
+
+def daily_health(messages: DataFrame) -> DataFrame:
+    """Requests, answers, successes and waiting times per request day and merchant.
+
+    A request is answered by the replies of its ``corr_id`` that are logged at or
+    after it.  The first of them is looked for within the request's own day,
+    then among the first replies of later days, so requests and replies that
+    share an id are never paired with each other, and one id with very many
+    messages is spread over its days.  Waits are counted per millisecond before
+    the percentiles are read from the running counts.
+    """
+    day = F.to_date("logged_at").alias("day")
+    asked = requests(messages).select("corr_id", "logged_at", day, parse_text_fields("body", ["mchId"])[0]["mchId"].alias("mch_id"))
+    asked = asked.groupBy("corr_id", "day", "logged_at", "mch_id").agg(F.count("*").alias("n"))
+    answers = replies(messages).where(F.col("corr_id").isNotNull())
+    times = answers.select("corr_id", "logged_at", day, F.col("logged_at").alias("replied_at")).distinct()
+    # newest first, so that a running minimum holds the next reply
+    back = (Window.partitionBy("corr_id", "day").orderBy(F.desc("logged_at"))
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    same_day = (asked.unionByName(times, allowMissingColumns=True)
+                .withColumn("same_day", F.min("replied_at").over(back)).where(F.col("n").isNotNull()).drop("replied_at"))
+
+    outcome = answers.select("corr_id", day, "logged_at", (parse_reply("body")["codes"] == "SUCCESS_SUCCESS").alias("good"))
+    by_day = (outcome.select("corr_id", "day", F.col("logged_at").alias("first"), F.when(F.col("good"), F.col("logged_at")).alias("good"))
+              .unionByName(requests(messages).where(F.col("corr_id").isNotNull()).select("corr_id", day), allowMissingColumns=True)
+              .groupBy("corr_id", "day").agg(F.min("first").alias("first"), F.max("good").alias("good")))
+    days = Window.partitionBy("corr_id")
+    later = days.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    by_day = by_day.select("corr_id", "day", F.min("first").over(later).alias("later_day"), F.max("good").over(days).alias("last_good"))
+
+    wait = F.coalesce("same_day", "later_day") - F.col("logged_at")
+    waited = same_day.join(by_day, ["corr_id", "day"], "left").select(
+        "day", "mch_id", "n", F.floor(wait.cast("interval second").cast("decimal(24,6)") * 1000).cast("long").alias("ms"),
+        F.when(F.col("last_good") >= F.col("logged_at"), F.col("n")).alias("good"))
+    counted = waited.groupBy("day", "mch_id", "ms").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    group = Window.partitionBy("day", "mch_id")
+    answered = F.when(F.col("ms").isNotNull(), F.col("n"))
+    ranked = counted.withColumn("up_to", F.sum(answered).over(group.orderBy("ms"))).withColumn("all", F.sum(answered).over(group))
+
+    def percentile(p: int) -> F.Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, F.col("ms")))
+
+    return ranked.groupBy("day", "mch_id").agg(
+        F.sum("n").alias("n_requests"), F.coalesce(F.sum(answered), F.lit(0)).alias("n_answered"),
+        F.coalesce(F.sum("good"), F.lit(0)).alias("n_succeeded"),
+        percentile(50).alias("median_ms"), percentile(95).alias("p95_ms"))

@@ -69,17 +69,22 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return src.unreadable(files)
 
 
-def statement_window(files: DataFrame, pull_date: dt.date | str | Column) -> DataFrame:
-    """CSV rows whose first cell is a time within the day before the pull date."""
+def window_rows(files: DataFrame, pull_date: dt.date | str | Column) -> DataFrame:
+    """CSV rows whose first cell is a time within the day before the pull date, with their merchant."""
     rows = src.statement_csv_rows(files)
     first = F.trim(F.get(F.col("cells"), 0))
     ts = F.when(first.rlike(_TIME_PATTERN), first.try_cast("timestamp_ntz"))
     end = _date(pull_date).cast("timestamp_ntz")
     start = F.date_sub(_date(pull_date), 1).cast("timestamp_ntz")
-    return (rows.select("path", "row_no", ts.alias("trade_time"), "cells")
+    return (rows.select("merchant_id", "path", "row_no", ts.alias("trade_time"), "cells")
             .where((F.col("trade_time") >= start) & (F.col("trade_time") < end)))
 
 
+def statement_window(files: DataFrame, pull_date: dt.date | str | Column) -> DataFrame:
+    """CSV rows whose first cell is a time within the day before the pull date."""
+    return window_rows(files, pull_date).drop("merchant_id")
+
+
 def file_stems(files: DataFrame) -> DataFrame:
     """The stem naming each file, as the workbook and the CSV feed derive it."""
     return files.select("path",
