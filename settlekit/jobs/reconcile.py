@@ -109,9 +109,10 @@ def duplicate_statement_keys(spark: SparkSession, tables: str) -> DataFrame:
     return plan.duplicate_statement_keys(_staged(spark, tables))
 
 
-def staged_page(spark: SparkSession, tables: str, number: int = 0, size: int = 1000) -> DataFrame:
-    """One page of unchecked payment statement rows in id order."""
-    return plan.staged_page(_staged(spark, tables), number, size)
+def staged_page(spark: SparkSession, tables: str, number: int = 0, size: int = 1000,
+                after: int | None = None) -> DataFrame:
+    """One page of unchecked payment statement rows in id order; ``after`` continues from an id."""
+    return plan.staged_page(_staged(spark, tables), number, size, after=after)
 
 
 def table_preview(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:

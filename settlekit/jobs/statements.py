@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.jobs._common import latest_value
+from settlekit.jobs._common import next_pull
 from settlekit.jobs.reconcile import DEFAULT_CHECKING_ID, DEFAULT_RUN_TIME, PAY_LEDGER
 from settlekit.plans import reconcile, settlement
 from settlekit.plans import statements as plan
@@ -27,21 +27,14 @@ def _files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, FILES)
 
 
-def _pull(files: DataFrame, pull_date) -> dt.date | None:
-    if pull_date is not None:
-        return pull_date
-    latest = latest_value(files, "statement_date")
-    return None if latest is None else latest + dt.timedelta(days=1)
-
-
 def _csv_pull(files: DataFrame, pull_date) -> dt.date | None:
-    return _pull(files.where(F.col("format") == "csv"), pull_date)
+    return next_pull(files.where(F.col("format") == "csv"), pull_date)
 
 
 def ingest_statements(spark: SparkSession, tables: str, pull_date=None) -> DataFrame:
     """Rows of all merchants' statements for the day before the pull date."""
     files = _files(spark, tables)
-    return plan.ingest_statements(files, _pull(files, pull_date))
+    return plan.ingest_statements(files, next_pull(files, pull_date))
 
 
 def statement_csv_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,7 +29,7 @@ def rows_without_keys(df: DataFrame, keys: DataFrame, on: Column | str | Sequenc
 
 def lookup(df: DataFrame, table: DataFrame, left_keys: Sequence[str],
            right_keys: Sequence[str], prefix: str, columns: Sequence[str]) -> DataFrame:
-    """Left-join ``table`` (already one row per key) onto ``df``.
+    """Left-join ``table`` onto ``df``; a key that it holds several times repeats the row.
 
     The looked-up columns come back as ``prefix + name`` plus a boolean
     ``prefix + 'found'``, so a hit is told apart from a hit whose values are
@@ -47,12 +47,12 @@ def lookup(df: DataFrame, table: DataFrame, left_keys: Sequence[str],
         *[F.col(c).alias(prefix + c) for c in columns],
         F.lit(True).alias(prefix + "found"),
         F.lit(0).alias(f"{salt}_r"))
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     has_null = None
     for lk in left_keys:
         null = F.col(lk).isNull()
         has_null = null if has_null is None else has_null | null
-    left = df.withColumn(salt, F.when(has_null, F.pmod(F.xxhash64(*df.columns),
-                                                       F.lit(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))).cast("int") + 1)
+    left = df.withColumn(salt, F.when(has_null, F.pmod(F.xxhash64(*df.columns), F.lit(spread)).cast("int") + 1)
                          .otherwise(F.lit(0)))
     cond = F.col(salt) == F.col(f"{salt}_r")
     for i, lk in enumerate(left_keys):

@@ -16,16 +16,15 @@ serves any site.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field as dc_field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.listing import endpoint_host, endpoint_port
+from settlekit.functions.text import strip
 from settlekit.operators.projection import computed_once
-from settlekit.session import ship_package
 
 # Dependency classes checked by default: remote ports per class.
 DEPENDENCY_PORTS = {
@@ -47,7 +46,7 @@ def parse_socket_lines(lines: DataFrame) -> DataFrame:
     ``inline`` so that later filters (Java processes, dependency ports) do
     not get pushed below the parsing and split every line again.
     """
-    parts = lines.select("pod", "line_no", F.split(F.trim(F.col("line")), r"\s+").alias("f"))
+    parts = lines.select("pod", "line_no", F.split(strip(F.col("line")), r"\s+").alias("f"))
 
     def at(i: int):
         return F.try_element_at(F.col("f"), F.lit(i))
@@ -60,11 +59,6 @@ def parse_socket_lines(lines: DataFrame) -> DataFrame:
         endpoint_host(remote).alias("remote_host"), endpoint_port(remote).alias("remote_port")])
 
 
-def with_endpoints(conns: DataFrame) -> DataFrame:
-    """Parsed connections (kept for callers that parse in two steps)."""
-    return conns
-
-
 def is_java(process: Column) -> Column:
     return F.coalesce(process.rlike(r"java$"), F.lit(False))
 
@@ -101,7 +95,7 @@ def thread_counts(threads: DataFrame) -> DataFrame:
 
 def listening_ports(conns: DataFrame) -> DataFrame:
     """Each pod's Java ports listening on all interfaces, sorted, tab-joined."""
-    c = with_endpoints(parse_socket_lines(conns))
+    c = parse_socket_lines(conns)
     listening = c.where(is_java(F.col("process")) & (F.col("state") == "LISTEN")
                         & (F.col("local_host") == "0.0.0.0") & F.col("local_port").isNotNull())
     return (listening.groupBy("pod")
@@ -117,7 +111,7 @@ def dependency_health(conns: DataFrame, classes: dict[str, Sequence[int]] | None
     ``unreachable``, any other state is reported as it is.
     """
     classes = classes or DEPENDENCY_PORTS
-    c = with_endpoints(parse_socket_lines(conns)).where(is_java(F.col("process")))
+    c = parse_socket_lines(conns).where(is_java(F.col("process")))
     kind = F.lit(None).cast("string")
     for name, ports in reversed(list(classes.items())):
         kind = F.when(F.col("remote_port").isin(list(ports)), F.lit(name)).otherwise(kind)
@@ -155,6 +149,11 @@ class Rule:
         return F.coalesce(cond, F.lit(False))
 
 
+#: Rules for sites that bring none: local traffic is ignored, dependencies are named.
+DEFAULT_RULES = [Rule("ignore", prefixes=["127."]),
+                 *(Rule("label", name, ports=ports) for name, ports in DEPENDENCY_PORTS.items())]
+
+
 def classify_connections(conns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The first matching rule ignores or labels each connection.
 
@@ -162,7 +161,7 @@ def classify_connections(conns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     non-Java process are ignored first (``action = 'skip'``); a connection
     no rule matches is ``unclassified``.
     """
-    c = with_endpoints(parse_socket_lines(conns))
+    c = parse_socket_lines(conns)
     pre = (~F.coalesce(F.col("local_host").rlike(_IPV4), F.lit(False))
            | F.coalesce(F.col("remote").startswith("0.0.0.0:"), F.lit(False))
            | ~is_java(F.col("process")))
@@ -194,58 +193,22 @@ def service_registration(pods: DataFrame, services: DataFrame, providers: DataFr
                          F.coalesce(F.col("registered"), F.lit(False)).alias("registered"))
 
 
-def _hits(names: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-
-        if not names:
-            for _ in batches:
-                pass
-            yield pd.DataFrame({"name": pd.Series([], dtype=object),
-                                "project": pd.Series([], dtype=object)})
-            return
-        automaton = ahocorasick.Automaton()
-        for n in names:
-            automaton.add_word(n, n)
-        automaton.make_automaton()
-        for pdf in batches:
-            out = []
-            for project, content in zip(pdf["project"], pdf["content"]):
-                found = {n for _, n in automaton.iter(content or "")}
-                out.extend((n, project) for n in found)
-            yield pd.DataFrame(out, columns=["name", "project"])
-    return run
-
-
-def table_usage(files: DataFrame, names: DataFrame, excluded_project: str = "master",
-                names_per_pass: int = 20000) -> DataFrame:
-    """Projects whose mapper XML files mention each table name (substring match).
+def table_usage(files: DataFrame, names: DataFrame, excluded_project: str = "master") -> DataFrame:
+    """Projects whose mapper XML files mention each table name, also inside a longer word.
 
     Only files matching ``*/mapper/*.xml`` count, projects named
     ``excluded_project`` are skipped, and the project is the path's first
-    segment.  Names are matched with an Aho-Corasick automaton inside each
-    task, so the cost is linear in the text and only hits are emitted; the
-    name list streams to the driver in passes of ``names_per_pass`` names,
-    each pass scanning the files once, so any number of names is handled.
+    segment.  Names consist of letters, digits, ``_``, ``$``, ``.`` and ``-``.
+    Each project's distinct words are cut into all pieces as long as some
+    name, and these are joined with the names.
     """
     path = F.regexp_replace(F.col("path"), r"^\./", "")
     mapped = files.select(F.split(path, "/")[0].alias("project"), path.alias("p"), "content").where(
         F.col("p").rlike(r".*/mapper/.*\.xml$") & (F.col("project") != excluded_project))
-    mapped = mapped.select("project", "content")
-    ship_package(files.sparkSession)
-    result = None
-    batch: list[str] = []
-
-    def run_pass(chunk: list[str]) -> DataFrame:
-        return mapped.mapInPandas(_hits(chunk), "name string, project string")
-
-    for row in names.select("name").where(F.col("name").isNotNull()).distinct().toLocalIterator():
-        batch.append(row["name"])
-        if len(batch) >= names_per_pass:
-            part = run_pass(batch)
-            result = part if result is None else result.unionByName(part)
-            batch = []
-    if batch or result is None:
-        part = run_pass(batch)
-        result = part if result is None else result.unionByName(part)
-    return result.distinct()
+    words = mapped.select("project", F.explode(F.split("content", r"[^\p{L}\p{N}_$.-]+")).alias("word")).distinct()
+    wanted = names.select("name").where(F.length("name") > 0).distinct()
+    lengths = wanted.select(F.collect_set(F.length("name"))).scalar()
+    cut = words.select("project", "word", F.explode(lengths).alias("n")).where(F.length("word") >= F.col("n"))
+    pieces = cut.select("project", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("n") + 1)).alias("at"), "word", "n")
+    found = pieces.select(F.substring("word", F.col("at"), F.col("n")).alias("name"), "project")
+    return found.join(wanted, "name", "left_semi").distinct()

@@ -9,7 +9,7 @@ have two replies; some requests have none and some replies no request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.json_doc import parse_text_fields
@@ -46,21 +46,21 @@ def request_fields(messages: DataFrame) -> DataFrame:
                          *[F.col(f"b.{src}").alias(name) for name, src in REQUEST_FIELDS.items()])
 
 
-def reply_request_pairs(messages: DataFrame) -> DataFrame:
-    """Each reply joined with every request of the same ``corr_id``.
+def reply_request_pairs(messages: DataFrame, *reply_values: Column) -> DataFrame:
+    """Each reply joined with every request of the same ``corr_id``, and values of the reply.
 
     Requests without replies and replies without requests drop out; a
     retried reply pairs again.
     """
     reps = replies(messages).select(F.col("msg_id").alias("reply_msg_id"), "corr_id",
-                                    F.col("logged_at").alias("reply_logged_at"))
+                                    F.col("logged_at").alias("reply_logged_at"), *reply_values)
     paired = reps.join(request_fields(messages),
                        on=F.col("corr_id") == F.col("request_corr_id"), how="inner")
     return paired.select("reply_msg_id", "request_msg_id", "corr_id",
-                         *REQUEST_FIELDS.keys(), "reply_logged_at")
+                         *REQUEST_FIELDS.keys(), *reps.columns[2:])
 
 
-def epoch_seconds(ts) -> F.Column:
+def epoch_seconds(ts) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, rounded down.
 
     Computed from the calendar fields (days, hour, minute, second), so the
@@ -74,18 +74,15 @@ def epoch_seconds(ts) -> F.Column:
 
 def prepay_replies(messages: DataFrame) -> DataFrame:
     """Payment parameters per reply/request pair (nonce and signature excluded)."""
-    parsed = reply_fields(messages).select(
-        F.col("msg_id").alias("p_msg_id"), "prepay_id", "codes", "return_msg", "error")
-    pairs = reply_request_pairs(messages)
-    joined = pairs.join(parsed, on=F.col("reply_msg_id") == F.col("p_msg_id"), how="inner")
-    return joined.select(
+    pairs = reply_request_pairs(messages, parse_reply("body").alias("reply"))
+    return pairs.select(
         "reply_msg_id", "request_msg_id", "corr_id",
         F.col("order_no").alias("out_order_no"), "app_id",
         F.col("mch_id").alias("partner_id"),
-        F.when(F.col("error").isNull(), F.concat(F.lit("prepay_id="), F.col("prepay_id")))
+        F.when(F.col("reply.error").isNull(), F.concat(F.lit("prepay_id="), F.col("reply.prepay_id")))
         .alias("package"),
         epoch_seconds(F.col("reply_logged_at")).cast("string").alias("time_stamp"),
-        F.lit(SIGN_TYPE).alias("sign_type"), "codes", "return_msg")
+        F.lit(SIGN_TYPE).alias("sign_type"), "reply.codes", "reply.return_msg")
 
 
 def code_counts(messages: DataFrame) -> DataFrame:
@@ -144,7 +141,7 @@ def daily_health(messages: DataFrame) -> DataFrame:
     answered = F.when(F.col("ms").isNotNull(), F.col("n"))
     ranked = counted.withColumn("up_to", F.sum(answered).over(group.orderBy("ms"))).withColumn("all", F.sum(answered).over(group))
 
-    def percentile(p: int) -> F.Column:
+    def percentile(p: int) -> Column:
         return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, F.col("ms")))
 
     return ranked.groupBy("day", "mch_id").agg(

@@ -31,6 +31,7 @@ from settlekit.functions.text import (
     flag_bool_or_int, flag_true_only, flag_true_or_yes, kv_pairs, split_trimmed)
 from settlekit.operators.aggregates import count_with_distinct
 from settlekit.operators.dedup import keep_latest
+from settlekit.operators.lookups import lookup
 from settlekit.operators.projection import computed_once
 from settlekit.sources.tables import scan_partition
 
@@ -213,20 +214,19 @@ def order_lines(raw: DataFrame, bundle_skus: DataFrame, item_skus: DataFrame,
     the day's documents with that key, repeated on every line.  A SKU with
     two types on the day duplicates its lines, as the dimension holds pairs.
     """
-    docs = sale_orders(documents_of_day(raw, day))
-    totals = paid_totals(docs).select(
-        "data_id", "wms_name", "paid_amt")
-    parsed = docs.select(
-        "data_id", "wms_name", "create_time", "edit_time",
+    docs = sale_orders(documents_of_day(raw, day)).select("data_id", "wms_name", "create_time", "edit_time", "content")
+    # The totals join whole documents: their wide headers are copied to the items only afterwards.
+    order = ["data_id", "wms_name"]
+    paid = lookup(docs, paid_totals(docs), order, order, "order_", ["paid_amt"])
+    parsed = paid.select(
+        "data_id", "wms_name", "create_time", "edit_time", F.col("order_paid_amt").alias("paid_amt"),
         parse_document("content", document_schema(HEADER_FIELDS, items=True, pays=False))
         .alias("doc"))
-    lines = parsed.select("data_id", "wms_name", "create_time", "edit_time",
+    lines = parsed.select("data_id", "wms_name", "create_time", "edit_time", "paid_amt",
                           *[F.col(f"doc.{f}").alias(f) for f in HEADER_FIELDS],
                           F.explode(_items_to_explode(F.col("doc.items"))).alias("item"))
-    dim = sku_dimension(bundle_skus, item_skus, day).select(
-        F.col("sku_id").alias("dim_sku_id"), F.col("sku_type").alias("dim_sku_type"))
-    joined = (lines.join(totals, on=["data_id", "wms_name"], how="left")
-              .join(dim, on=F.col("item.sku_id") == F.col("dim_sku_id"), how="left"))
+    joined = lookup(lines.withColumn("item_sku_id", F.col("item.sku_id")), sku_dimension(bundle_skus, item_skus, day),
+                    ["item_sku_id"], ["sku_id"], "dim_", ["sku_type"])
 
     def header(f: str) -> Column:
         c = F.col(f)

@@ -34,7 +34,7 @@ from settlekit.functions.json_doc import parse_text_fields, single_object
 from settlekit.functions.money import cents_to_amount
 from settlekit.operators.dedup import keep_latest
 from settlekit.operators.lookups import lookup, rows_with_keys, rows_without_keys
-from settlekit.operators.paging import page, preview
+from settlekit.operators.paging import page, page_after, preview
 from settlekit.operators.projection import project_rename
 
 AMOUNT_TYPE = "decimal(38,18)"
@@ -281,9 +281,10 @@ def duplicate_statement_keys(staged: DataFrame) -> DataFrame:
 
 
 def staged_page(staged: DataFrame, number: int = 0, size: int = 1000,
-                source_id: int = PAYMENTS.source_id) -> DataFrame:
-    """One page of a source's unchecked rows in id order."""
-    return page(unchecked_rows(staged, source_id), ["id"], number, size)
+                source_id: int = PAYMENTS.source_id, after: int | None = None) -> DataFrame:
+    """One page of a source's unchecked rows in id order, by number or after the last id seen."""
+    rows = unchecked_rows(staged, source_id)
+    return page(rows, ["id"], number, size) if after is None else page_after(rows, "id", after, size)
 
 
 def staged_preview(staged: DataFrame, n: int = 10) -> DataFrame:

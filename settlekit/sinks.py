@@ -45,22 +45,28 @@ def read_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(os.path.join(target, f"version={versions[-1]}"))
 
 
-def merge_documents(spark: SparkSession, snapshot: DataFrame, target: str) -> int:
-    """Merge a latest-document snapshot into the keyed table; returns the new version.
+def merge_documents(spark: SparkSession, raw: DataFrame, target: str) -> int:
+    """Merge raw order documents into the keyed table; returns the new version.
 
     For each (data_id, wms_name) the row with the greatest edit_time, dayid
-    and content wins, whether it was stored before or arrives now;
-    ``n_versions`` adds up the versions seen by both.
+    and content wins, whether it was stored before or arrives now.  ``loads``
+    keeps the number of rows per load day, so a day that is merged again
+    replaces its count; ``n_versions`` is their sum.
     """
+    key, order = ["data_id", "wms_name"], ["edit_time", "dayid", "content", "create_time"]
+    docs = orders.sale_orders(raw).select(*key, *order)
+    arriving = keep_latest(docs, [*key, "dayid"], ["edit_time", "content"], count_as="n").select(
+        *key, *order, F.array(F.struct("dayid", "n")).alias("loads"), F.lit(True).alias("is_new"))
     current = read_snapshot(spark, target)
-    rows = snapshot if current is None else current.unionByName(snapshot)
-    counts = rows.groupBy("data_id", "wms_name").agg(F.sum("n_versions").alias("total"))
-    latest = keep_latest(rows.drop("n_versions"), ["data_id", "wms_name"],
-                         ["edit_time", "dayid", "content"])
-    merged = (latest.join(counts, latest["data_id"].eqNullSafe(counts["data_id"])
-                          & latest["wms_name"].eqNullSafe(counts["wms_name"]))
-              .select(latest["data_id"], latest["wms_name"], "content", "create_time",
-                      "edit_time", "dayid", F.col("total").alias("n_versions")))
+    if current is not None:
+        arriving = arriving.unionByName(current.drop("n_versions").withColumn("is_new", F.lit(False)))
+    grouped = arriving.groupBy(*key).agg(
+        F.max(F.struct(*order)).alias("latest"),
+        F.flatten(F.collect_list(F.when(F.col("is_new"), F.col("loads")))).alias("new"),
+        F.flatten(F.collect_list(F.when(~F.col("is_new"), F.col("loads")))).alias("old"))
+    kept = F.filter("old", lambda o: ~F.exists("new", lambda n: n["dayid"].eqNullSafe(o["dayid"])))
+    merged = (grouped.select(*key, "latest.*", F.concat("new", kept).alias("loads"))
+              .withColumn("n_versions", F.aggregate("loads", F.lit(0).cast("long"), lambda total, load: total + load["n"])))
     # A merge that died mid-write leaves an incomplete folder; skip past it.
     versions = _versions(spark, target, complete_only=False)
     version = (versions[-1] + 1) if versions else 1

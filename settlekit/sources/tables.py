@@ -26,14 +26,6 @@ def read_table(spark: SparkSession, tables: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def scan_parquet(spark: SparkSession, paths: str | Sequence[str],
-                 columns: Sequence[str] | None = None) -> DataFrame:
-    """Read Parquet files or folders; with ``columns`` only those are decoded."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.parquet(*paths)
-    return df.select(*columns) if columns else df
-
-
 def scan_shards(spark: SparkSession, paths: Sequence[str], shard_column: str = "shard") -> DataFrame:
     """Present suffix-sharded copies of one table as a single table.
 
@@ -83,20 +75,6 @@ def overwrite_partition(df: DataFrame, target: str, day: str, column: str = "day
     df.write.mode("overwrite").parquet(os.path.join(target, f"{column}={day}"))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
-                  partition_by: Sequence[str] | None = None) -> None:
-    """Write with the frame's own schema."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def append_parquet(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table (created on first use)."""
-    df.write.mode("append").parquet(path)
-
-
 def same_path(a: str, b: str) -> bool:
     """True when two paths name the same location (``file:`` scheme ignored)."""
     def norm(p: str) -> str:

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlekit.plans import cards, gateway, reconcile
@@ -80,16 +81,32 @@ def reconcile_stream(staged: DataFrame, ledger: DataFrame, spec: reconcile.Ledge
     return reconcile.reconcile(staged, ledger, spec, ledger_is_latest=ledger_is_latest)
 
 
-def card_audit_stream(serials: DataFrame, user_cards: DataFrame, trades: DataFrame,
-                      details: DataFrame, *, reduced: bool = False) -> DataFrame:
-    """Card-audit verdicts of fund serials as they arrive.
+def start_card_audit(serials: DataFrame, user_cards: DataFrame, trades: DataFrame, details: DataFrame,
+                     target: StreamTarget, *, reduced: bool = False) -> StreamingQuery:
+    """Audit fund serials as they arrive, one verdict per serial id.
 
-    A serial delivered again (for instance re-exported after a restart) is
-    dropped by its id, using the state store, so each serial yields one row.
-    With ``reduced`` the lookups are ``cards.reduce_lookups`` output.
+    Each micro-batch is an ordinary batch job, so its joins can split hot keys.
+    Serials delivered again are told by the verdicts already in the sink; no
+    state is kept beside them.  A batch has a folder of its own there, which a
+    repeated attempt writes anew.  With ``reduced`` the lookups are
+    ``cards.reduce_lookups`` output.
     """
-    return cards.audit_card_payments(serials.dropDuplicates(["id"]), user_cards, trades, details,
-                                     reduced=reduced)
+    def audit(batch: DataFrame, number: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        new = batch.dropDuplicates(["id"])
+        if number:
+            done = batch.sparkSession.read.parquet(target.sink).where(F.col("batch") < number).select("serial_id")
+            new = new.join(done, new["id"].eqNullSafe(done["serial_id"]), "left_anti")
+        verdicts = cards.audit_card_payments(new, user_cards, trades, details, reduced=reduced)
+        verdicts.write.mode("overwrite").parquet(os.path.join(target.sink, f"batch={number}"))
+
+    return (serials.writeStream.foreachBatch(audit).option("checkpointLocation", target.checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def read_card_audit(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """All verdicts of a card audit."""
+    return spark.read.parquet(target.sink).drop("batch")
 
 
 def gateway_replies_stream(messages: DataFrame) -> DataFrame:

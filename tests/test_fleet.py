@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from settlekit.functions.listing import app_code, endpoint_port
+from settlekit.jobs import fleet as jobs
 from settlekit.plans import fleet
-from settlekit.sources.tables import scan_shards
+from settlekit.sources.tables import read_table, scan_shards
 
 LINES = "pod string, line_no long, line string"
 
@@ -69,3 +72,66 @@ def test_select_pods(spark):
     got = [r.ip for r in fleet.select_pods(pods, name_has="deploy", node="n1", min_len=38).collect()]
     assert got == ["192.0.2.1"]
     assert fleet.select_pods(pods).count() == 3
+
+
+def _fields(line):
+    return [*(line or "").split(), *[""] * 7]
+
+
+def _split(ep):
+    m = re.match(r"^(.*):([^:]*)$", ep or "")
+    if not m:
+        return "", None
+    port = m.group(2)
+    return m.group(1), int(port) if port.isdigit() else None
+
+
+def test_connection_classes_first_rule_wins(spark, sf001):
+    lines = read_table(spark, sf001, "socket_lines").collect()
+    got = {(r.pod, r.line_no): (r.action, r.label) for r in jobs.connection_classes(spark, sf001).collect()}
+    expected = {}
+    for r in lines:
+        f = _fields(r.line)
+        local, remote, state, proc = f[3], f[4], f[5], f[6]
+        lh, _ = _split(local)
+        rh, rp = _split(remote)
+        if (not re.search(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lh) or remote.startswith("0.0.0.0:")
+                or not proc.endswith("java")):
+            expected[(r.pod, r.line_no)] = ("skip", None)
+            continue
+        verdict = ("unclassified", None)
+        for rule in fleet.DEFAULT_RULES:
+            ok = ((not rule.hosts or rh in rule.hosts)
+                  and (not rule.prefixes or any(rh.startswith(p) for p in rule.prefixes))
+                  and (not rule.ports or rp in rule.ports))
+            if ok:
+                verdict = (rule.action, rule.label)
+                break
+        expected[(r.pod, r.line_no)] = verdict
+    assert got == expected
+    assert {a for a, _ in got.values()} == {"skip", "ignore", "label", "unclassified"}
+
+
+def test_listening_ports_and_dependency_health(spark, sf001):
+    lines = read_table(spark, sf001, "socket_lines").collect()
+    ports = defaultdict(set)
+    last = {}
+    for r in sorted(lines, key=lambda r: r.line_no):
+        f = _fields(r.line)
+        local, remote, state, proc = f[3], f[4], f[5], f[6]
+        if not proc.endswith("java"):
+            continue
+        lh, lp = _split(local)
+        if state == "LISTEN" and lh == "0.0.0.0" and lp is not None:
+            ports[r.pod].add(lp)
+        _, rp = _split(remote)
+        for dep, dep_ports in fleet.DEPENDENCY_PORTS.items():
+            if rp in dep_ports:
+                last[(r.pod, dep, remote)] = state
+    got = {r.pod: r.ports for r in jobs.listening_ports(spark, sf001).collect()}
+    assert got == {p: "\t".join(str(x) for x in sorted(v)) for p, v in ports.items()}
+    health = {(r.pod, r.dependency, r.remote): (r.state, r.status)
+              for r in jobs.dependency_health(spark, sf001).collect()}
+    label = {"ESTABLISHED": "healthy", "SYN_SENT": "unreachable"}
+    assert health == {k: (s, label.get(s, s)) for k, s in last.items()}
+    assert {"healthy", "unreachable"} <= {s for _, s in health.values()}

@@ -6,6 +6,8 @@ import contextlib
 import io
 import os
 
+import re
+
 import pytest
 
 from settlekit.jobs import cards, gateway, orders, reconcile, statements
@@ -73,9 +75,18 @@ def test_unchecked_filter_reaches_the_scan(spark):
     assert any("EqualTo(data_source_id,3101)" in p and "EqualTo(checked," in p for p in pushed)
 
 
+# Reports about what follows what, with the first two columns of each of their windows: one order's
+# distinct versions; one message id on one day, its days, and the counts per waiting time of a merchant's day.
+IN_SEQUENCE = {"order_status_history": {("data_id", "wms_name")},
+               "gateway_daily_health": {("corr_id", "day"), ("day", "mch_id")}}
+
+
 @pytest.mark.parametrize("name,fn", list(_jobs(JVM_ONLY + [statements])))
 def test_no_window_gathers_a_group(spark, name, fn):
     plan = plan_of(fn(spark, _tables()))
+    if keys := IN_SEQUENCE.get(name.rsplit(".", 1)[-1]):
+        assert set(re.findall(r"windowspecdefinition\((\w+)#\d+L?, (\w+)#", plan)) <= keys, name
+        return
     assert "Window " not in plan and "Window(" not in plan, name
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from settlekit import sinks
-from settlekit.plans import orders
 
 RAW = ("data_id string, wms_name string, content string, create_time string, edit_time string, "
        "data_type string, dayid string")
@@ -19,12 +18,15 @@ def test_merge_keeps_the_latest_version(spark, scratch):
     second = spark.createDataFrame([
         ("o1", "w", '{"items": [], "v": 2}', "c", "2024-03-02 00:00:00", "saleOrder", "20240302"),
         ("o2", None, '{"items": [], "v": 0}', "c", "2024-02-28 00:00:00", "saleOrder", "20240302")], RAW)
-    assert sinks.merge_documents(spark, orders.latest_documents(first), target) == 1
+    assert sinks.merge_documents(spark, first, target) == 1
     os.makedirs(os.path.join(target, "version=2"))      # a merge that died mid-write
-    assert sinks.merge_documents(spark, orders.latest_documents(second), target) == 3
+    assert sinks.merge_documents(spark, second, target) == 3
     got = {(r.data_id, r.wms_name): (r.dayid, r.n_versions)
            for r in sinks.read_snapshot(spark, target).collect()}
     assert got == {("o1", "w"): ("20240302", 2), ("o2", None): ("20240301", 2)}
+    before = sorted(map(str, sinks.read_snapshot(spark, target).collect()))
+    assert sinks.merge_documents(spark, second, target) == 4     # the same load again
+    assert sorted(map(str, sinks.read_snapshot(spark, target).collect())) == before
 
 
 def test_route_documents_in_one_pass(spark, scratch):

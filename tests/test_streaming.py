@@ -49,15 +49,26 @@ def test_card_stream_drops_a_serial_delivered_again(spark, scratch):
     details = empty("card_fund_serial_id long, is_deleted int, out_biz_id string, seq long")
     target = stream.StreamTarget.under(os.path.join(scratch, "out"))
 
-    def rows():
-        return stream.card_audit_stream(stream.stream_table(spark, landing), user_cards, trades, details)
+    def run():
+        serials = stream.stream_table(spark, landing)
+        stream.start_card_audit(serials, user_cards, trades, details, target).awaitTermination()
 
     spark.createDataFrame([(1, "c", "1"), (2, "c", "0")], schema).coalesce(1).write.parquet(landing)
-    _run(rows(), target)
+    run()
     spark.createDataFrame([(2, "c", "0"), (3, "c", "x")], schema).coalesce(1).write.mode("append").parquet(landing)
-    _run(rows(), target)
-    got = sorted((r.serial_id, r.reason) for r in stream.read_sink(spark, rows(), target).collect())
+    run()
+    run()      # nothing new
+    got = sorted((r.serial_id, r.reason) for r in stream.read_card_audit(spark, target).collect())
     assert got == [(1, "not_card_payment"), (2, "not_pre_released"), (3, "bad_input")]
     batch = cards.audit_card_payments(spark.read.parquet(landing).dropDuplicates(["id"]),
                                       user_cards, trades, details)
     assert sorted((r.serial_id, r.reason) for r in batch.collect()) == got
+
+
+def test_registered_streams_resume_in_a_stable_target(spark, sf001, scratch):
+    from settlekit.jobs import streams
+
+    for job in (streams.card_audit_stream, streams.gateway_replies_stream):
+        target = os.path.join(scratch, job.__name__)
+        first = sorted(map(str, job(spark, sf001, target=target).collect()))
+        assert sorted(map(str, job(spark, sf001, target=target).collect())) == first and first
