@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 
 #: Words, and parts of words, whose ids a worker remembers; each memory starts anew when it is full.
 REMEMBERED = 800_000
@@ -52,7 +53,7 @@ class WordTokenizer:
                 self._words = {}
             if len(self._pieces) > REMEMBERED:
                 self._pieces = {}
-            self._learn(set(words).difference(self._words))
+            self._learn(set(words).difference(self._words), [s for s in self._special if s in text])
             return b"".join(map(self._words.__getitem__, words))
 
     def _piece(self, piece: str) -> bytes:
@@ -60,11 +61,12 @@ class WordTokenizer:
             known = self._pieces[piece] = _packed([t.id for t in self._whole.model.tokenize(piece)])
         return known
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: set[bytes], special: list[bytes]) -> None:
+        """Remember the ids of new words; ``special`` are the added tokens that some of them may hold."""
         rest = []
         for word in words:
             text = word.decode("utf-8")
-            if any(s in word for s in self._special):
+            if special and any(s in word for s in special):
                 self._words[word] = _packed(self._whole.encode(text, add_special_tokens=False).ids)
             elif text.isascii() and text.isprintable():
                 text = text.lower() if self._lower else text
@@ -91,7 +93,7 @@ class WordTokenizer:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _LOADED: dict[str, WordTokenizer] = {}
