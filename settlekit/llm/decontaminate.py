@@ -1,10 +1,12 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Both sides are brought to templates: numbers, names and units become typed
-placeholders, everything else a lower-case word without outer punctuation.
-Windows of template words are joined by hash.  Matches are lined up along the
-question, and what stands in its slots must be consistent: one value of the
-question always answers to one value of the document.
+placeholders, everything else a lower-case word without outer punctuation.  A
+name of several words is one placeholder.  Windows of template words are joined
+by hash.  Matches are lined up along the question; extra, missing or moved words
+only shift the line, and shifted pieces of one region count together.  What
+stands in the slots must be consistent: one value of the question always answers
+to one value of the document.
 
 A benchmark's window hashes also set bits in marks of a fixed size, which go to
 every task; a document's window without its bit matches nothing and never
@@ -13,7 +15,9 @@ leaves the task that reads it.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +61,10 @@ def _units() -> np.ndarray:
 
 
 def _template(chunk: W.Chunk, names: bool, units: np.ndarray):
-    """Template words of a chunk: hashes, kinds (0: a plain word), bounds, and offsets by text."""
+    """Template words of a chunk: hashes, kinds (0: a plain word), and offsets by text.
+
+    Then the first word of each (and the end), and the bounds of all words.
+    """
     data, starts, ends = chunk.data, chunk.starts.copy(), chunk.ends.copy()
     closes = np.isin(data[ends - 1], np.frombuffer(b".!?:;\"", np.uint8)) if len(ends) else np.zeros(0, bool)
     for edge, step in ((starts, 1), (ends, -1)):
@@ -79,7 +86,12 @@ def _template(chunk: W.Chunk, names: bool, units: np.ndarray):
     if names:
         upper, after = data[starts], data[starts + 1]
         kind[(upper >= 65) & (upper <= 90) & (ends - starts > 1) & ~((after >= 65) & (after <= 90)) & ~opens & (kind == 0)] = _NAME
-    return np.where(kind > 0, kind, hashes), kind, starts, ends, offsets
+    joined = np.zeros(len(starts) + 1, bool)
+    joined[1:-1] = (kind[1:] == _NAME) & (kind[:-1] == _NAME)
+    joined[offsets] = False
+    first = np.flatnonzero(~joined)
+    own = first[:-1]
+    return np.where(kind > 0, kind, hashes)[own], kind[own], np.searchsorted(first, offsets), first, starts, ends
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int, forms: tuple[bool, ...], marks) -> Iterator[pa.RecordBatch]:
@@ -88,7 +100,7 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, forms: tuple[bool, .
     for batch in batches:
         for c in W.chunks(batch.column(1)):
             for names in forms:
-                hashes, kind, starts, ends, offsets = _template(c, names, units)
+                hashes, kind, offsets, first, starts, ends = _template(c, names, units)
                 keys, at = W.shingles(hashes, offsets, width)
                 n = np.diff(offsets)
                 place = np.arange(len(keys)) - np.repeat(at[:-1] - offsets[:-1], np.diff(at))
@@ -101,15 +113,67 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, forms: tuple[bool, .
                 good = np.flatnonzero(good)
                 text = W.owner(at)[good]
                 raw = c.data.tobytes() if filled[good].any() else b""
-                values = [[raw[starts[k]:ends[k]].decode("utf-8", "replace").lower() for k in range(p, p + s) if kind[k]]
+                values = [[b" ".join(raw[starts[i]:ends[i]] for i in range(first[k], first[k + 1])).decode("utf-8", "replace").lower()
+                           for k in range(p, p + s) if kind[k]]
                           if f else [] for p, s, f in zip(place[good], size[good], filled[good], strict=True)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(c.first, c.n).take(pa.array(text)), pa.array(place[good] - offsets[text]),
-                    pa.array(keys[good].view(np.int64)), pa.array(values, pa.list_(pa.string())), pa.array(np.diff(at)[text])],
-                    names=["id", "place", "key", "slots", "windows"])
+                    pa.array(first[place[good]] - first[offsets[text]]), pa.array(keys[good].view(np.int64)), pa.array(values, pa.list_(pa.string())), pa.array(np.diff(at)[text]),
+                    pa.array(np.diff(first[offsets])[text])],
+                    names=["id", "place", "word", "key", "slots", "windows", "words"])
+
+
+_FOUND = "id long, place long, word long, key long, slots array<string>, windows long, words long"
+
 
+def _one_to_one(pairs: set[tuple[str, str]]) -> bool:
+    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
-_FOUND = "id long, place long, key long, slots array<string>, windows long"
+
+def _share(lines: dict[int, tuple[list[dict], set]], reach: int, width: int) -> float:
+    """The greatest share of an item's windows that lines at most ``reach`` words from one of them have together.
+
+    Windows between two found ones count too if a single word keeps them apart.
+    """
+    best = 0.0
+    for middle in sorted(lines, key=lambda s: (-len(lines[s][0]), s)):
+        windows: dict[int, tuple[int, int]] = {}
+        places: set[int] = set()
+        pairs: set[tuple[str, str]] = set()
+        for shift in sorted((s for s in lines if abs(s - middle) <= reach), key=lambda s: (abs(s - middle), s)):
+            fresh = [m for m in lines[shift][0] if m["word"] not in windows and m["place"] not in places]
+            both = pairs.union(*(m["pairs"] for m in fresh))
+            if fresh and _one_to_one(both):
+                pairs = both
+                places.update(m["place"] for m in fresh)
+                for m in fresh:
+                    own = m["windows"], m["item_place"]
+                    windows[m["word"]] = min(own, windows.get(m["word"], own))
+        held = Counter(of for of, _ in windows.values())
+        for (of, a), (of_next, b) in pairwise(sorted(windows.values())):
+            if of == of_next and 1 < b - a <= width + 1:
+                held[of] += b - a - 1
+        best = max(best, min(1.0, sum(n / of for of, n in held.items())))
+        if best == 1:
+            break
+    return best
+
+
+def _line_up(batches: Iterator[pa.RecordBatch], min_share: float, width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shares, changed = [], []
+        for reach, matches in zip(batch["reach"].to_pylist(), batch["matches"].to_pylist(), strict=True):
+            by_shift = defaultdict(list)
+            for m in matches:
+                m["pairs"] = set(zip(m["item_slots"], m["slots"], strict=True))
+                by_shift[m["place"] - m["item_place"]].append(m)
+            lines = {s: (own, set().union(*(m["pairs"] for m in own))) for s, own in by_shift.items()}
+            lines = {s: line for s, line in lines.items() if _one_to_one(line[1])}
+            same = _share({s: line for s, line in lines.items() if all(a == b for a, b in line[1])}, reach, width)
+            shares.append(same if same == 1 else max(same, _share(lines, reach, width)))
+            changed.append(same < min_share)
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["item_id"], pa.array(shares, pa.float64()), pa.array(changed, pa.bool_())],
+                                         names=["id", "item_id", "share", "changed"])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_share: float = 0.5,
@@ -118,8 +182,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_s
     """Documents that hold a benchmark item, one row per document and item.
 
     Returns ``id``, ``item_id``, ``share`` (of the item's windows of ``width``
-    template words that one place of the document has, at least ``min_share``)
-    and ``changed`` (true if every such place has other numbers, names or units
+template words that one region of the document has, at least ``min_share``)
+    and ``changed`` (true if every such region has other numbers, names or units
     than the item).  Case, outer punctuation and white space don't matter.  Null
     and empty texts hold nothing.  An item with fewer words than a window is
     found only in a document that has no others.  Rows without an id are
@@ -129,8 +193,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_s
     ship_package(spark)
     items = (benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text")).where("id is not null")
              .mapInArrow(lambda b: _windows(b, width, (True, False), None), _FOUND)
-             .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "key", F.col("slots").alias("item_slots"),
-                     "windows").distinct())
+             .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), F.col("word").alias("item_word"), "key",
+                     F.col("slots").alias("item_slots"), "windows", "words").distinct())
     marks = np.zeros(MARK_BITS // 64, np.int64)
     spot = F.pmod("key", F.lit(MARK_BITS))
     for row in (items.groupBy(F.floor(spot / 64).alias("word"))
@@ -138,16 +202,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_s
         marks[row.word] = row.bits  # at most MARK_BITS / 64 rows
     marks = spark.sparkContext.broadcast(marks)
     found = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-             .mapInArrow(lambda b: _windows(b, width, (True,), marks), _FOUND).drop("windows"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    lined_up = (found.join(items, "key").where(F.size("slots") == F.size("item_slots"))
-                .groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-                .agg((F.count_distinct("item_place") / F.max("windows")).alias("share"), pairs.alias("pairs")))
-    one_to_one = ((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-                  & (F.size("pairs") == F.size(F.array_distinct("pairs.slots"))))
-    same = F.forall("pairs", lambda p: p["item_slots"] == p["slots"])
-    return (lined_up.where((F.col("share") >= min_share) & one_to_one).groupBy("id", "item_id")
-            .agg(F.max("share").alias("share"), F.min(~same).alias("changed")))
+             .mapInArrow(lambda b: _windows(b, width, (True,), marks), _FOUND).select("id", "place", "key", "slots"))
+    # pieces up to an item's length apart count together; regions overlap, so one of them has all that is near a line
+    shift, reach = F.col("place") - F.col("item_place"), F.col("words")
+    regions = F.array(2 * F.floor(shift / (4 * reach)), 2 * F.floor((shift + 2 * reach) / (4 * reach)) + 1)
+    near = (found.join(items, "key").where(F.size("slots") == F.size("item_slots"))
+            .select("id", "item_id", F.explode(regions).alias("region"), "words",
+                    F.struct("place", "item_place", F.col("item_word").alias("word"), "windows", "item_slots", "slots").alias("match"))
+            .groupBy("id", "item_id", "region").agg(F.max("words").alias("reach"), F.collect_set("match").alias("matches"))
+            .where((width + 1) * F.size(F.array_distinct("matches.word")) - width >= min_share * F.array_min("matches.windows")))
+    lined_up = near.mapInArrow(lambda b: _line_up(b, min_share, width), "id long, item_id long, share double, changed boolean")
+    return (lined_up.where(F.col("share") >= min_share).groupBy("id", "item_id")
+            .agg(F.max("share").alias("share"), F.min("changed").alias("changed")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
