@@ -2,8 +2,8 @@
 
 Only documents carry labels, so tokens get theirs first: a word is toxic if it
 stands in many different contexts in toxic documents and in hardly any in clean
-ones.  Contexts are counted, not documents, so the words of a much-copied text
-don't qualify.  The chain is trained on these tokens with features of the word,
+ones.  Contexts are counted, not documents, and equal texts count once, so a
+much-copied text neither makes its words toxic nor hides the toxic ones.  The chain is trained on these tokens with features of the word,
 its beginning and its end.  Forward-backward gives every token's marginal; runs
 of likely tokens are the spans, and the likeliest token scores the document.
 """
@@ -105,7 +105,8 @@ def toxic_words(features: np.ndarray, toxic: np.ndarray, least: int = 8, times:
     """Buckets of words that toxic texts have in at least ``least`` contexts, at ``times`` the clean rate.
 
     A context is the words on both sides.  At least ``fresh`` of a word's places
-    must have a context of their own, which the words of copied texts don't.
+    must have a context of their own, which the words of nearly equal texts
+    don't, unless it has four times as many contexts as it needs.
     """
     word = features[:, 0].astype(np.uint64)
     around = W.mix(np.roll(word, 1) * np.uint64(BUCKETS) + np.roll(word, -1))
@@ -113,7 +114,17 @@ def toxic_words(features: np.ndarray, toxic: np.ndarray, least: int = 8, times:
     seen = [np.bincount((np.unique(context[toxic == t]) >> np.uint64(40)).astype(np.int64), minlength=BUCKETS) for t in (False, True)]
     places = np.bincount(features[toxic, 0], minlength=BUCKETS)
     rate = (seen[1] + 0.5) / (toxic.sum() + 1) / ((seen[0] + 0.5) / ((~toxic).sum() + 1))
-    return np.flatnonzero((seen[1] >= least) & (seen[1] >= fresh * places) & (rate >= times))
+    return np.flatnonzero((seen[1] >= least) & ((seen[1] >= fresh * places) | (seen[1] >= 4 * least)) & (rate >= times))
+
+
+def _first_copies(words: np.ndarray, toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which tokens are in the first of the texts with the same words and label."""
+    n = np.diff(offsets)
+    within = (np.arange(len(words)) - np.repeat(offsets[:-1], n)).astype(np.uint64)
+    prints = W.slice_sums(W.mix(words.astype(np.uint64) ^ W.mix(2 * within + toxic)), offsets)
+    first = np.zeros(len(n), bool)
+    first[np.unique(prints, return_index=True)[1]] = True
+    return np.repeat(first, n)
 
 
 def train(rows: DataFrame, epochs: int = 4, rate: float = 0.5) -> Model:
@@ -131,8 +142,11 @@ def train(rows: DataFrame, epochs: int = 4, rate: float = 0.5) -> Model:
     model = Model(np.zeros(BUCKETS, np.float32), known, -6.0, np.array([[1.0, 1.0], [1.0, 1.0]]))
     if not toxic.any() or toxic.all():
         return model
-    tagged = np.isin(features[:, 0], toxic_words(features, toxic, max(8, int((table["label"].to_numpy() == 1).sum()) // 100))) & toxic
-    place, n = _chains(np.concatenate(([0], np.cumsum(many))))
+    offsets = np.concatenate(([0], np.cumsum(many)))
+    once = _first_copies(features[:, 0], toxic, offsets)
+    words = toxic_words(features[once], toxic[once], max(8, int((table["label"].to_numpy() == 1).sum()) // 100))
+    tagged = np.isin(features[:, 0], words) & toxic
+    place, n = _chains(offsets)
     cells = np.full(n * CHAIN, -1)
     cells[place] = np.arange(len(features))
     cells = cells.reshape(n, CHAIN)

@@ -46,6 +46,15 @@ def test_scores_of_odd_rows(spark, odd_docs, no_docs):
         learnt.limit(0))).count() == 0
 
 
+def test_copies_of_a_toxic_text_hide_no_insult(spark):
+    # made-up sentences with an insult, and many equal or nearly equal ones
+    rows = [(i % 2, f"w{i} k{i} {'idiot' if i % 2 else 'day'} v{i} u{i}") for i in range(200)]
+    text = spark.createDataFrame([(1, "what an idiot he is")], "id long, text string")
+    for copies in ([(1, "you are an idiot my friend")] * 400, [(1, f"you are an idiot my friend {i}") for i in range(400)]):
+        model = toxicity.train(spark.createDataFrame(rows + copies, "label int, text string"))
+        assert toxicity.tag(text, model).first().score > 0.5
+
+
 def test_marginals_match_all_paths():
     draw = np.random.default_rng(1)
     odds, moves = np.exp(draw.normal(size=(3, 5))), np.exp(draw.normal(size=(2, 2)))
