@@ -198,15 +198,19 @@ def table_usage(files: DataFrame, names: DataFrame, excluded_project: str = "mas
 
     Only files matching ``*/mapper/*.xml`` count, projects named
     ``excluded_project`` are skipped, and the project is the path's first
-    segment.  Names consist of letters, digits, ``_``, ``$``, ``.`` and ``-``.
+    segment.  Contents are split into words at characters that no name has.
     Each project's distinct words are cut into all pieces as long as some
     name, and these are joined with the names.
     """
     path = F.regexp_replace(F.col("path"), r"^\./", "")
     mapped = files.select(F.split(path, "/")[0].alias("project"), path.alias("p"), "content").where(
         F.col("p").rlike(r".*/mapper/.*\.xml$") & (F.col("project") != excluded_project))
-    words = mapped.select("project", F.explode(F.split("content", r"[^\p{L}\p{N}_$.-]+")).alias("word")).distinct()
     wanted = names.select("name").where(F.length("name") > 0).distinct()
+    usual = r"\p{L}\p{N}_$.-"
+    others = F.array_distinct(F.flatten(F.collect_set(F.regexp_extract_all("name", F.lit(f"([^{usual}])"), F.lit(1)))))
+    others = wanted.select(F.array_join(F.transform(others, lambda c: F.concat(F.lit("\\"), c)), "")).scalar()
+    between = F.concat(F.lit(f"[^{usual}"), others, F.lit("]+"))
+    words = mapped.select("project", F.explode(F.split("content", between)).alias("word")).distinct()
     lengths = wanted.select(F.collect_set(F.length("name"))).scalar()
     cut = words.select("project", "word", F.explode(lengths).alias("n")).where(F.length("word") >= F.col("n"))
     pieces = cut.select("project", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("n") + 1)).alias("at"), "word", "n")

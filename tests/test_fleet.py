@@ -135,3 +135,11 @@ def test_listening_ports_and_dependency_health(spark, sf001):
     label = {"ESTABLISHED": "healthy", "SYN_SENT": "unreachable"}
     assert health == {k: (s, label.get(s, s)) for k, s in last.items()}
     assert {"healthy", "unreachable"} <= {s for _, s in health.values()}
+
+
+def test_table_usage_finds_names_with_any_character(spark):
+    names = ["order items", "t#1", "a/b", "cafe\u0301", "x]&&[y", "t_tab_1", "absent one"]
+    files = [(f"p{i}/mapper/a.xml", f"<select>select * from `{n}` where 1</select>") for i, n in enumerate(names[:-1])]
+    found = fleet.table_usage(spark.createDataFrame(files, "path string, content string"),
+                              spark.createDataFrame([(n,) for n in names], "name string"))
+    assert {(r.name, r.project) for r in found.collect()} == {(n, f"p{i}") for i, n in enumerate(names[:-1])}
