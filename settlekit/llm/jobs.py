@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm import (decontaminate, lines, neardup, neighbours, packing, pii, quality, repeats, toxicity, warc)
+from settlekit.llm import (bpe, decontaminate, filter_audit, lines, neardup, neighbours, packing, pii, quality, repeats, toxicity, warc)
 from settlekit.session import fresh_path
 from settlekit.sources.tables import read_table
 
@@ -115,3 +115,15 @@ def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without lines that at least three documents share."""
     left = lines.drop_shared_lines(read_table(spark, tables, "documents"), min_documents=3, min_chars=20)
     return left.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of every whole document, and the text that they decode to."""
+    decoded = bpe.decode(bpe.encode(read_table(spark, tables, "documents", ["doc_id", "text"])))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five document filters remove in every order that they can be applied in."""
+    return filter_audit.audit(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))

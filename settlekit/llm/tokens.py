@@ -24,6 +24,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._whole = Tokenizer.from_str(definition)
+        self._pieces: dict[str, bytes] = {}
         parts = json.loads(definition)
         steps = (parts.get("normalizer") or {}).get("normalizers", [])
         splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
@@ -40,47 +41,56 @@ class WordTokenizer:
             self._pattern = regex.compile(pattern)
             self._special = [t["content"].encode() for t in parts.get("added_tokens", [])]
             self._words: dict[bytes, bytes] = {}
-            self._pieces: dict[str, bytes] = {}
 
     def ids(self, text: bytes) -> bytes:
         if not self.by_word:
-            return _packed(self._whole.encode(text.decode("utf-8"), add_special_tokens=False).ids)
+            return self.special(text.decode("utf-8"))
         words = text.split()
         try:
             return b"".join(map(self._words.__getitem__, words))
         except KeyError:
             if len(self._words) > REMEMBERED:
                 self._words = {}
-            if len(self._pieces) > REMEMBERED:
-                self._pieces = {}
             self._learn(set(words).difference(self._words), [s for s in self._special if s in text])
             return b"".join(map(self._words.__getitem__, words))
 
+    def merged(self, piece: str) -> list[int]:
+        """The ids of one piece of a word, in the characters that the vocabulary uses."""
+        return [t.id for t in self._whole.model.tokenize(piece)]
+
     def _piece(self, piece: str) -> bytes:
         if (known := self._pieces.get(piece)) is None:
-            known = self._pieces[piece] = _packed([t.id for t in self._whole.model.tokenize(piece)])
+            if len(self._pieces) > REMEMBERED:
+                self._pieces = {}
+            known = self._pieces[piece] = packed(self.merged(piece))
         return known
 
+    def special(self, text: str) -> bytes:
+        """The ids of a text that may hold added tokens."""
+        return packed(self._whole.encode(text, add_special_tokens=False).ids)
+
+    def _apart(self, text: str) -> bytes:
+        """The ids of a text that holds no added token."""
+        text = self._whole.normalizer.normalize_str(text) if self._whole.normalizer else text
+        return b"".join(self._piece(p) for p, _ in self._whole.pre_tokenizer.pre_tokenize_str(text))
+
     def _learn(self, words: set[bytes], special: list[bytes]) -> None:
         """Remember the ids of new words; ``special`` are the added tokens that some of them may hold."""
         rest = []
         for word in words:
             text = word.decode("utf-8")
             if special and any(s in word for s in special):
-                self._words[word] = _packed(self._whole.encode(text, add_special_tokens=False).ids)
+                self._words[word] = self.special(text)
             elif text.isascii() and text.isprintable():
                 text = text.lower() if self._lower else text
                 self._words[word] = b"".join(map(self._piece, self._pattern.findall(text)))
+            elif text.split() != [text]:  # white space beyond ASCII would be taken for the end of a word below
+                self._words[word] = self._apart(text)
             else:
                 rest.append((word, text))
         if not rest:
             return
         normal = self._whole.normalizer.normalize_str("\n".join(t for _, t in rest)).split(" ")
-        if len(normal) != len(rest):  # some hold white space beyond ASCII
-            normal = [self._whole.normalizer.normalize_str(t) for _, t in rest]
-            for (word, _), text in zip(rest, normal, strict=True):
-                self._words[word] = b"".join(self._piece(p) for p, _ in self._whole.pre_tokenizer.pre_tokenize_str(text))
-            return
         pieces = iter([*self._whole.pre_tokenizer.pre_tokenize_str(" ".join(normal)), ("", (1 << 62, 0))])
         piece, end = next(pieces), 0
         for (word, _), text in zip(rest, normal, strict=True):
@@ -92,7 +102,7 @@ class WordTokenizer:
             self._words[word] = b"".join(own)
 
 
-def _packed(ids: list[int]) -> bytes:
+def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 

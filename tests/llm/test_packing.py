@@ -51,6 +51,17 @@ def test_ids_equal_those_of_the_whole_text():
         assert np.frombuffer(own.ids(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+SHARED = WordTokenizer(open(_file(), encoding="utf-8").read()), Tokenizer.from_file(_file())
+PARTS = st.sampled_from(["4", "€", "é", "caf", " ", "\xa0", "\u2003", "\u3000", "\u202f", "\x85", "\x1c", "\n", "\u0301", "Ω", "the"])
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(PARTS, max_size=16).map("".join))
+def test_ids_beside_wide_spaces_by_one_worker(text):
+    own, whole = SHARED
+    assert np.frombuffer(own.ids(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_rebuild_every_document(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     whole, rows = Tokenizer.from_file(_file()), pack(docs, with_ids=True).collect()
