@@ -57,21 +57,22 @@ def _without(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.R
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int = 20,
-                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                      id_column: str = "doc_id", text_column: str = "text", with_counts: bool = True) -> DataFrame:
     """Remove lines that at least ``min_documents`` documents hold, but from the largest id.
 
     A line's key is the line without outer ASCII white space and with A-Z in
     lower case; keys under ``min_chars`` characters never count.  Every line
     with a shared key goes, repeats within a document included; other lines
     keep their order and text.  Returns the input's columns with the new text,
-    plus ``n_lines`` (before) and ``n_dropped``.  Null and empty texts have one
+    plus ``n_lines`` (before) and ``n_dropped`` in place of columns so named;
+    without ``with_counts`` the input's columns alone.  Null and empty texts have one
     empty line and stay as they are; a text that loses every line becomes empty.
     Rows that repeat an id count as one document and lose the same lines; rows
     without an id lose nothing.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    keys = texts.where("id is not null").mapInArrow(lambda b: _line_keys(b, min_chars), "id long, key binary")
+    keys = stored(texts.where("id is not null").mapInArrow(lambda b: _line_keys(b, min_chars), "id long, key binary"), "lines")
     # at least two holders first: most lines are unique, and end here in one partial sum
     shared = (keys.groupBy("key").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
               .where(F.col("n") >= min_documents))
@@ -81,5 +82,6 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
                          F.struct(*(F.col(c) for c in rest)).alias("rest"))
     schema = packed.select("id", "rest").schema.add("text", "string").add("n_lines", "long").add("n_dropped", "long")
     done = lookup(packed, stored(gone, "lines"), "id").mapInArrow(lambda b: _without(b, min_chars), schema)
-    return done.select(*(F.col("text").alias(c) if c == text_column else F.col(f"rest.`{c}`") for c in docs.columns),
-                       "n_lines", "n_dropped")
+    counts = ["n_lines", "n_dropped"] if with_counts else []
+    return done.select(*(F.col("text").alias(c) if c == text_column else F.col(f"rest.`{c}`") for c in docs.columns if c not in counts),
+                       *counts)

@@ -5,7 +5,7 @@ values for each of its tables.  Here two small collections of ``m`` hashes are
 made, each hash joining ``width`` MinHash values, and every pair of one hash
 from either collection is the key of a table: ``m * m`` tables for
 ``2 * m * width`` MinHash values.  With the defaults a pair of similarity 0.8
-shares a table with probability 0.9994.
+shares a table with probability 0.9999: of 14,000 such pairs one is missed.
 
 Sharing a table only nominates a pair.  Links are confirmed on the full sets:
 the documents that meet the same hub (the smallest id of a table entry) are
@@ -97,7 +97,7 @@ def _confirm(k: int, percent: int):
 _LINKS = "a long, b long, hub long, block int, blocks int, loose boolean"
 
 
-def near_copies(docs: DataFrame, k: int = 5, percent: int = 80, m: int = 8, width: int = 2,
+def near_copies(docs: DataFrame, k: int = 5, percent: int = 80, m: int = 10, width: int = 2,
                 id_column: str = "doc_id", text_column: str = "text",
                 block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.

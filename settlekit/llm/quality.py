@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.llm import words as W
-from settlekit.llm.stages import lookup
+from settlekit.llm.stages import lookup, stored
 from settlekit.session import ship_package
 
 BUCKETS = 1 << 16
@@ -55,14 +55,24 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   pa.array([many.astype(np.int32)], pa.list_(pa.int32()))], names=["label", "bucket", "many"])
 
 
-def sample(labelled: DataFrame, docs: DataFrame, limit: int) -> DataFrame:
+#: Bytes of text that a model learns from, at most: what its training needs in memory follows from this.
+TRAINED_BYTES = 12_000_000
+
+
+def sample(labelled: DataFrame, docs: DataFrame, limit: int, most_bytes: int = TRAINED_BYTES) -> DataFrame:
     """Texts of up to ``limit`` labelled documents, half of each label where there are enough.
 
     ``labelled`` has ``id`` and ``label`` (0 or 1), ``docs`` has ``id`` and ``text``.
-    Which ones are taken depends on a hash of their ids alone.
+    Which ones are taken depends on a hash of their ids alone, until they hold
+    ``most_bytes`` together; texts over a hundredth of that are passed over.
     """
     parts = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(limit // 2) for label in (0, 1)]
-    return lookup(docs, parts[0].unionByName(parts[1]).dropDuplicates(["id"]), "id", "inner").select("id", "label", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    found = stored(lookup(docs.select("id", "text").where(size <= most_bytes // 100), parts[0].unionByName(parts[1]).dropDuplicates(["id"]),
+                          "id", "inner"), "sample")
+    order = Window.orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0)  # over ``limit`` sizes at most
+    taken = found.select("id", size.alias("size")).select("id", F.sum("size").over(order).alias("total")).where(F.col("total") <= most_bytes)
+    return found.join(taken.select("id").distinct(), "id", "left_semi").select("id", "label", "text")
 
 
 def train(rows: DataFrame, size: int = 16, epochs: int = 6, rate: float = 0.5, positive: float | None = None) -> np.ndarray:

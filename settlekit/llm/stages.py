@@ -32,15 +32,17 @@ def lookup(docs: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     shuffled and joined exactly.  Where keys outnumber the bits, more documents
     are shuffled than need be, with the same result.
     """
+    own = "_" * (1 + max(map(len, [*docs.columns, *table.columns])))  # longer than any name in use
+    word, bits, inside = own + "word", own + "bits", own + "in"
     spot = F.pmod(F.col(key), F.lit(MARK_BITS))
     bit = F.expr(f"shiftleft(1L, cast(pmod({key}, {MARK_BITS}) % 64 as int))")
-    marks = (table.where(F.col(key).isNotNull()).groupBy(F.floor(spot / 64).alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    marked = docs.withColumn("_word", F.floor(spot / 64)).join(F.broadcast(marks), "_word", "left").withColumn(
-        "_in", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)))
-    moved = marked.where("_in").drop("_word", "_bits", "_in").join(table, key, how)
+    marks = (table.where(F.col(key).isNotNull()).groupBy(F.floor(spot / 64).alias(word)).agg(F.bit_or(bit).alias(bits)))
+    marked = docs.withColumn(word, F.floor(spot / 64)).join(F.broadcast(marks), word, "left").withColumn(
+        inside, F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False)))
+    moved = marked.where(F.col(inside)).drop(word, bits, inside).join(table, key, how)
     if how == "inner":
         return moved
-    return moved.unionByName(marked.where("not _in").drop("_word", "_bits", "_in"), allowMissingColumns=True)
+    return moved.unionByName(marked.where(~F.col(inside)).drop(word, bits, inside), allowMissingColumns=True)
 
 
 def components(edges: DataFrame, purpose: str = "components") -> DataFrame:

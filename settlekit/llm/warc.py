@@ -116,17 +116,19 @@ def read_archives(spark: SparkSession, source: str) -> DataFrame:
     """
     ship_package(spark)
     pieces = (spark.read.option("lineSep", _OPENING).text(source)
-              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      F.monotonically_increasing_id().alias("piece")))
-    parsed = _parsed(pieces)
+              .withColumns({"key": F.xxhash64("value"), "check": F.xxhash64(F.lit(1), "value")}))
+    parsed = _parsed(pieces.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                                   F.monotonically_increasing_id().alias("piece")))
     schema = parsed.select("*").schema.add("real", "boolean").add("record", "long")
     records = stored(parsed.groupBy("file").applyInArrow(_follow, schema), "warc")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     whole = records.where("real and record < 0").select(columns)
-    broken = records.where("record >= 0").select(F.xxhash64("file", "block", "piece").alias("key"), "record")
+    # Files may be cut into other tasks when they are read again, so pieces are known by their content alone
+    broken = records.where("record >= 0").select("file", "record", "block", "piece", "key", "check")
     if broken.isEmpty():
         return whole
-    texts = lookup(pieces.withColumn("key", F.xxhash64("file", "block", "piece")), broken, "key", "inner")
-    joined = (texts.groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("block", "piece", "value"))).alias("parts"))
+    texts = lookup(pieces, broken.select("key").distinct(), "key", "inner").groupBy("key", "check").agg(F.first("value").alias("value"))
+    joined = (broken.join(texts, ["key", "check"]).groupBy("file", "record")
+              .agg(F.sort_array(F.collect_list(F.struct("block", "piece", "value"))).alias("parts"))
               .select("file", F.array_join("parts.value", _OPENING).alias("value")))
     return whole.unionByName(_parsed(joined).select(columns))

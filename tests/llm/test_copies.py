@@ -12,7 +12,7 @@ from settlekit.llm import neardup
 from settlekit.llm.lines import drop_shared_lines
 from settlekit.llm.neardup import drop_near_copies, near_copies
 from settlekit.llm.repeats import drop_repeats
-from settlekit.llm.stages import components
+from settlekit.llm.stages import components, lookup
 from tests.llm.conftest import prose
 
 
@@ -127,3 +127,14 @@ def test_shared_lines_of_odd_rows(odd_docs, odd_rows, no_docs):
     order = lambda r: str(r)[:60]
     assert sorted((tuple(r)[:5] for r in left.collect()), key=order) == sorted(odd_rows, key=order)
     assert drop_shared_lines(no_docs).count() == 0
+
+
+def test_columns_of_the_input_may_have_any_name(spark):
+    line = "a line that three of the documents share"
+    docs = spark.createDataFrame([(i, f"{line}\nown {i}", "mine", i) for i in range(4)], "doc_id long, text string, n_lines string, _word long")
+    once = drop_shared_lines(docs, with_counts=False)
+    assert once.columns == docs.columns and {r.n_lines for r in once.collect()} == {"mine"}
+    twice = drop_shared_lines(drop_shared_lines(docs))
+    assert {(r.doc_id, r.n_lines, r.n_dropped, r["_word"]) for r in twice.collect()} == {(0, 1, 0, 0), (1, 1, 0, 1), (2, 1, 0, 2), (3, 2, 0, 3)}
+    named = docs.withColumns({"_bits": docs.doc_id, "_in": docs.doc_id})
+    assert lookup(named, docs.where("doc_id = 2").select("doc_id"), "doc_id", "left_anti").columns == named.columns
