@@ -2,8 +2,8 @@
 
 An order document is a JSON object of text header fields with two arrays:
 ``items`` (one object per order line) and ``pays`` (one object per payment
-entry).  Everything is read as text; numbers in the JSON come back as their
-shortest decimal text, so money is converted to decimals afterwards.
+entry).  Everything is read as text, and numbers keep the digits that they are
+written with: ``1.50`` stays ``1.50``.
 """
 
 from __future__ import annotations
@@ -61,6 +61,21 @@ def document_schema(header_fields=None, items: bool = True, pays: bool = True) -
     return T.StructType(fields)
 
 
+# From the end of the last number on: whatever is neither a number nor a part of one, strings as a whole, then a
+# number that is a value.  All repetitions are possessive, so long documents take linear time and no stack.
+_NUMBER = (r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'''
+           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9A-Za-z.+-]|\s*+:)")
+
+
+def quote_numbers(text: Column | str) -> Column:
+    """JSON text with every number value written as a string of the same digits.
+
+    Read as text, a bare number would pass through a double, which drops trailing
+    zeros and digits beyond the sixteenth.  Malformed JSON stays malformed.
+    """
+    return F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"'))
+
+
 def single_object(text: Column | str, schema: T.StructType) -> Column:
     """The fields of a text that is one JSON object and nothing else, or NULL.
 
@@ -69,7 +84,7 @@ def single_object(text: Column | str, schema: T.StructType) -> Column:
     and scalars all give NULL.
     """
     t = F.col(text) if isinstance(text, str) else text
-    rows = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    rows = F.from_json(F.concat(F.lit("["), quote_numbers(t), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
     return F.when((F.size(rows) == 1) & t.rlike(r"\}\s*$"), F.get(rows, F.lit(0)))
 
 

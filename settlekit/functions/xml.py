@@ -13,20 +13,20 @@ REPLY_ELEMENTS = [
 ]
 
 _CORRUPT = "_corrupt_record"
-_REPLY_SCHEMA = T.StructType(
-    [T.StructField(e, T.StringType()) for e in REPLY_ELEMENTS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+_REPLY = T.StructType([T.StructField(e, T.StringType()) for e in REPLY_ELEMENTS])
+_SCHEMA = T.StructType([T.StructField("xml", T.ArrayType(_REPLY)), T.StructField(_CORRUPT, T.StringType())])
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "ignoreSurroundingSpaces": "false",
 }
-# Comments and CDATA may hold anything, also tags; the shape is judged without them.
-_OPAQUE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
-# A well-formed reply is a document whose root element is <xml> ...
-_ROOT_PATTERN = r"^\s*(<\?xml[^>]*\?>\s*)?<xml[\s/>]"
-# ... which closes once, with nothing but white space after it.
-_END_PATTERN = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?(<xml(\s[^<>]*)?/>|<xml(\s[^<>]*)?>((?!</?xml[\s/>]).)*+</xml\s*>)\s*$"
+# What may stand before the root element: a byte-order mark, declarations, instructions and comments.
+_PROLOG = r"(?s)^\x{FEFF}?\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)\s*+)*+"
+# Comments, instructions and CDATA may hold anything, also tags; the shape is judged without them.
+_OPAQUE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+# Of a document with one outermost <xml>, that element is all there is when it starts and ends the text.
+_STARTS = r"^<xml[\s/>]"
+_ENDS = r"^<xml(\s[^<>]*)?/>\s*$|</xml\s*>\s*$"
 
 
 def parse_reply(body: Column | str) -> Column:
@@ -39,13 +39,14 @@ def parse_reply(body: Column | str) -> Column:
     ``error`` to a message; the job never fails on a bad body.
     """
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_xml(b, _REPLY_SCHEMA, _XML_OPTIONS)
-    shape = F.regexp_replace(b, _OPAQUE, "")
-    blank = b.isNull() | (F.trim(b) == "")
-    error = (F.when(blank, F.lit("blank message"))
-             .when(~shape.rlike(_ROOT_PATTERN), F.lit("root element is not <xml>"))
-             .when(~shape.rlike(_END_PATTERN), F.lit("malformed XML"))
-             .when(parsed.isNull() | parsed[_CORRUPT].isNotNull(),
+    root = F.regexp_replace(b, _PROLOG, "")
+    # inside an outer element, a second root, text beside it or a stray end tag shows
+    outer = F.from_xml(F.concat(F.lit("<reply>"), root, F.lit("</reply>")), _SCHEMA, _XML_OPTIONS)
+    parsed = F.get(outer["xml"], F.lit(0))
+    shape = F.regexp_replace(root, _OPAQUE, "")
+    error = (F.when(b.isNull() | (F.trim(b) == ""), F.lit("blank message"))
+             .when(~shape.rlike(_STARTS), F.lit("root element is not <xml>"))
+             .when(~shape.rlike(_ENDS) | outer[_CORRUPT].isNotNull() | ~F.coalesce(F.size(outer["xml"]) == 1, F.lit(False)),
                    F.lit("malformed XML")))
 
     def field(name: str) -> Column:

@@ -193,14 +193,30 @@ def service_registration(pods: DataFrame, services: DataFrame, providers: DataFr
                          F.coalesce(F.col("registered"), F.lit(False)).alias("registered"))
 
 
+# Characters of a name that its anchor has, at most, and characters of a long word that are searched at a time.
+_ANCHOR = 12
+_STRETCH = 1024
+
+
+def _anchors(names: DataFrame, size: Column) -> DataFrame:
+    """For each name, the one of its runs of ``size`` characters that the fewest names share, and where it stands."""
+    starts = F.sequence(F.lit(1), F.length("name") - size + 1)
+    runs = names.select("name", F.explode(starts).alias("at")).withColumn("anchor", F.substring("name", F.col("at"), size))
+    shared = runs.groupBy("anchor").agg(F.count("*").alias("n"))
+    return (runs.join(shared, "anchor").groupBy("name").agg(F.min(F.struct("n", "at", "anchor")).alias("best"))
+            .select("name", "best.at", "best.anchor"))
+
+
 def table_usage(files: DataFrame, names: DataFrame, excluded_project: str = "master") -> DataFrame:
     """Projects whose mapper XML files mention each table name, also inside a longer word.
 
     Only files matching ``*/mapper/*.xml`` count, projects named
     ``excluded_project`` are skipped, and the project is the path's first
     segment.  Contents are split into words at characters that no name has.
-    Each project's distinct words are cut into all pieces as long as some
-    name, and these are joined with the names.
+    Every name has an anchor, a short run of characters that few other names
+    have.  Each project's distinct words are looked up by their runs of that
+    length, and only where an anchor stands is the whole name compared.  Long
+    words are searched in stretches, so time follows their length.
     """
     path = F.regexp_replace(F.col("path"), r"^\./", "")
     mapped = files.select(F.split(path, "/")[0].alias("project"), path.alias("p"), "content").where(
@@ -210,9 +226,18 @@ def table_usage(files: DataFrame, names: DataFrame, excluded_project: str = "mas
     others = F.array_distinct(F.flatten(F.collect_set(F.regexp_extract_all("name", F.lit(f"([^{usual}])"), F.lit(1)))))
     others = wanted.select(F.array_join(F.transform(others, lambda c: F.concat(F.lit("\\"), c)), "")).scalar()
     between = F.concat(F.lit(f"[^{usual}"), others, F.lit("]+"))
-    words = mapped.select("project", F.explode(F.split("content", between)).alias("word")).distinct()
-    lengths = wanted.select(F.collect_set(F.length("name"))).scalar()
-    cut = words.select("project", "word", F.explode(lengths).alias("n")).where(F.length("word") >= F.col("n"))
-    pieces = cut.select("project", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("n") + 1)).alias("at"), "word", "n")
-    found = pieces.select(F.substring("word", F.col("at"), F.col("n")).alias("name"), "project")
-    return found.join(wanted, "name", "left_semi").distinct()
+    size = wanted.select(F.least(F.min(F.length("name")), F.lit(_ANCHOR))).scalar()
+    longest = wanted.select(F.max(F.length("name"))).scalar()
+    words = (mapped.select("project", F.explode(F.split("content", between)).alias("word")).where(F.length("word") >= size).distinct())
+    # a stretch holds _STRETCH starts of runs, and on either side as much as a name around them can need
+    stretches = (words.select("project", "word", F.explode(F.sequence(F.lit(0), F.length("word") - size, F.lit(_STRETCH))).alias("from"))
+                 .withColumn("lead", F.least("from", longest))
+                 .select("project", "lead", F.substring("word", F.col("from") - F.col("lead") + 1, F.col("lead") + _STRETCH + longest).alias("text")))
+    last = F.least(F.col("lead") + _STRETCH, F.length("text") - size + 1)
+    runs = stretches.select("project", "text", F.explode(F.sequence(F.col("lead") + 1, last)).alias("run"))
+    begin = F.greatest(F.col("run") - longest, F.lit(1))
+    near = runs.select("project", F.substring("text", F.col("run"), size).alias("anchor"), (F.col("run") - begin + 1).alias("run"),
+                       F.substring("text", begin, 2 * longest).alias("near")).distinct()
+    start = F.col("run") - F.col("at") + 1
+    found = near.join(_anchors(wanted, size), "anchor").where((start > 0) & (F.substring("near", start, F.length("name")) == F.col("name")))
+    return found.select("name", "project").distinct()

@@ -28,9 +28,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from settlekit.functions.json_doc import parse_text_fields, single_object
+from settlekit.functions.json_doc import parse_text_fields
 from settlekit.functions.money import cents_to_amount
 from settlekit.operators.dedup import keep_latest
 from settlekit.operators.lookups import lookup, rows_with_keys, rows_without_keys
@@ -38,6 +37,8 @@ from settlekit.operators.paging import page, page_after, preview
 from settlekit.operators.projection import project_rename
 
 AMOUNT_TYPE = "decimal(38,18)"
+# Digits that AMOUNT_TYPE would round away; no ledger amount has them.
+_BEYOND = r"\.[0-9]{18}[0-9]*[1-9]"
 
 VERDICT_COLUMNS = ["id", "data_source_id", "execute_date", "match_key_value", "amount",
                    "ledger_amount", "order_no", "result", "reason"]
@@ -82,16 +83,9 @@ def unchecked_rows(staged: DataFrame, source_id: int, execute_date: int | None =
 
 
 def statement_amount(data: Column) -> tuple[Column, Column, Column]:
-    """(is_object, amount text, exact amount) of a statement's JSON payload.
-
-    As text, a JSON number has passed through a double, so its digits come from
-    a second parse as a decimal.
-    """
+    """(is_object, amount text, amount) of a statement's JSON payload; the amount has 18 decimals."""
     parsed, is_object = parse_text_fields(data, ["amount"])
-    text = parsed["amount"]
-    digits = single_object(data, T.StructType([T.StructField("amount", T.DecimalType(38, 18))]))["amount"]
-    amount = text.try_cast(AMOUNT_TYPE)
-    return is_object, text, F.when(amount.isNotNull(), F.coalesce(digits, amount))
+    return is_object, parsed["amount"], parsed["amount"].try_cast(AMOUNT_TYPE)
 
 
 def latest_ledger(ledger: DataFrame, spec: Ledger) -> DataFrame:
@@ -131,7 +125,7 @@ def verdict_details(staged: DataFrame, ledger: DataFrame, spec: Ledger,
               .when(F.col("amount_exact").isNull(), F.lit("bad_payload"))
               .when(~F.col("l_found"), F.lit("ledger_missing"))
               .when(F.col(f"l_{spec.cents}").isNull(), F.lit("ledger_amount_missing"))
-              .when(F.col("amount_exact") == ledger_amount, F.lit("matched"))
+              .when((F.col("amount_exact") == ledger_amount) & ~F.col("amount_text").rlike(_BEYOND), F.lit("matched"))
               .otherwise(F.lit("amount_mismatch")))
     return with_amount.select(
         "id", "data_source_id", "execute_date", "match_key_value",

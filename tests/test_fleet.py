@@ -143,3 +143,11 @@ def test_table_usage_finds_names_with_any_character(spark):
     found = fleet.table_usage(spark.createDataFrame(files, "path string, content string"),
                               spark.createDataFrame([(n,) for n in names], "name string"))
     assert {(r.name, r.project) for r in found.collect()} == {(n, f"p{i}") for i, n in enumerate(names[:-1])}
+
+
+def test_table_usage_in_a_very_long_word(spark):
+    names = ["t_ab", "tab_orders_2024_archive", "b_or", "zz_absent"]
+    word = "x_t_tab_order" * 80_000 + "tab_orders_2024_archive"
+    files = [("p/mapper/a.xml", word), ("q/mapper/a.xml", "t_a t_ab"), ("r/mapper/a.xml", word[:1023] + "t_ab")]
+    found = fleet.table_usage(spark.createDataFrame(files, "path string, content string"), spark.createDataFrame([(n,) for n in names], "name string"))
+    assert {(r.name, r.project) for r in found.collect()} == {(n, p) for p, c in files for n in names if n in c for p in [p.split("/")[0]]}

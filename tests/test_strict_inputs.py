@@ -14,6 +14,7 @@ from settlekit.sources import statements
 
 @pytest.mark.parametrize("data, cents, reason", [
     ('{"amount":1.000000000000000001}', 100, "amount_mismatch"),
+    ('{"amount":1.0000000000000000004}', 100, "amount_mismatch"),
     ('{"amount":12345678901234567.89}', 1234567890123456789, "matched"),
     ('{"amount":"1.00"}', 100, "matched"),
     (' {"amount":1} ', 100, "matched"),
@@ -41,7 +42,25 @@ def test_order_documents_are_one_object(spark):
         assert r.o == r.p == bool(r.ok)
 
 
+def test_numbers_keep_their_digits(spark):
+    content = ('{"status": 7, "freight":-0.10, "o_id" : 12345678901234567.89, "labels":"1.50, 2 : \\" 3.0", "items":[{"price":1.50,"qty":2e3,"name":"a, 4.50]"}],'
+               '"pays":[{"amount":0.10}]}')
+    rows = [(content,), ('{"status":01}',), ('{1:"x"}',), ('{"status":1 2}',), ('{"status":1,"items":[' + '{"name":"x","price":1.0},' * 20_000 + '{"qty":3.00}]}',)]
+    found = [r.d for r in spark.createDataFrame(rows, "s string").select(json_doc.parse_document("s").alias("d")).collect()]
+    first = found[0]
+    assert (first.status, first.freight, first.o_id, first.labels) == ("7", "-0.10", "12345678901234567.89", '1.50, 2 : " 3.0')
+    assert (first["items"][0].price, first["items"][0].qty, first["items"][0].name, first.pays[0].amount) == ("1.50", "2e3", "a, 4.50]", "0.10")
+    assert found[1:4] == [None] * 3 and found[4]["items"][-1].qty == "3.00"
+
+
 @pytest.mark.parametrize("body, good", [
+    ("<!DOCTYPE xml [<!ELEMENT xml ANY>]><xml><return_code>OK</return_code></xml>", True),
+    ("<?xml version='1.0'?><?style a?><!DOCTYPE xml>\n<xml><return_code>OK</return_code></xml><?end?>", True),
+    ("\ufeff<?xml version='1.0'?><xml><return_code>OK</return_code></xml>", True),
+    ("<xml><return_code>OK</return_code><extra><xml>inner</xml></extra><xml/></xml>", True),
+    ("<xml><return_code>OK</return_code></xml> more", False),
+    ("<xml><return_code>OK</return_code></xml><a/>", False),
+    ("<a/><xml><return_code>OK</return_code></xml>", False),
     ("<xml><return_code>OK</return_code></xml>", True),
     ("<!-- a --><xml><return_code><![CDATA[OK]]></return_code></xml>\n<!-- </xml> -->", True),
     ("<xml><return_code>OK</return_code></xml><xml/>", False),
