@@ -36,7 +36,7 @@ def statement_totals(files: DataFrame) -> DataFrame:
               .where((F.col("position") > 1) & ~F.coalesce(_cell(1).isin(NO_TRANSACTION), F.lit(False)))
               .select("merchant_id", "path", F.lit("zip").alias("format"), _cell(5).alias("trade_type"),
                       F.lit(None).cast("string").alias("trade_status"), _cell(7).alias("amount"), _cell(8).alias("fee")))
-    texts = src.statement_csv_rows(days).select(
+    texts = src.statement_csv_rows(days, readable_only=True).select(
         "merchant_id", "path", F.lit("csv").alias("format"), _cell(4).alias("trade_type"),
         _cell(5).alias("trade_status"), _cell(6).alias("amount"), _cell(8).alias("fee"))
     total = [F.sum(F.col(c).try_cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE).alias(c) for c in ("amount", "fee")]

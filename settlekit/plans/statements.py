@@ -53,14 +53,15 @@ def ingest_statements(files: DataFrame, pull_date: dt.date | str | Column) -> Da
     """All merchants' statement rows for the day before ``pull_date``.
 
     Workbook rows drop the sheet's first row (a title), header rows and
-    short rows (totals); CSV rows drop the file's header line.  ``row_no``
+    short rows (totals); CSV rows drop the file's header line.  Files that cannot
+    be read to their end give no rows.  ``row_no``
     is the row's 1-based position in its sheet or file.
     """
     chosen = files_for_pull(files, pull_date)
     sheet = workbook_member_rows(chosen).where(F.col("position") > 1)
     sheet = filter_statement_rows(sheet).select(
         "merchant_id", "path", F.col("position").alias("row_no"), "cells")
-    text = src.statement_csv_rows(chosen)
+    text = src.statement_csv_rows(chosen, readable_only=True)
     return sheet.unionByName(text)
 
 

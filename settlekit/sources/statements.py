@@ -5,7 +5,8 @@
 reader for archives or workbooks inside a binary column, so the decoders
 run in Python workers through ``mapInPandas``: each task decodes the files
 of its partition one at a time and yields bounded batches of output rows.
-Work is parallel across files; a single file is never split.
+Work is parallel across files, and a large CSV file is cut between records so
+that its parts are parsed in parallel too; archives are never split.
 
 * ``zip``: an archive holding ``<merchant_id>.xlsx``; the first sheet is
   read with ``zipfile`` and a streaming XML parser (shared strings, inline
@@ -36,6 +37,8 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]*)$")
 _OUT_ROWS = 4096  # rows per yielded output batch
+#: Bytes of a CSV file that one task parses at a time, about.
+PART_BYTES = 8 << 20
 
 MEMBER_SCHEMA = ("path string, merchant_id string, member string, status string, "
                  "size bigint, content binary")
@@ -211,28 +214,92 @@ def csv_records(content: bytes, charset: str = "gbk", delimiter: str = ",",
         yield start, [f if f != "" else None for f in fields] if fields else [None]
 
 
-def csv_rows(charset: str = "gbk", skip_rows: int = 1):
-    """mapInPandas body factory: ``(merchant_id, path, content)`` → text rows.
+# A field's opening quote stands at its very start; what follows up to the closing quote holds only doubled ones.
+_OPENING_QUOTE = re.compile(rb'''(?:\A|(?<=[,\r\n]))"''')
+_QUOTED = re.compile(rb'''[^"]*+(?:""[^"]*+)*+"''')
 
-    The first ``skip_rows`` records of each file (the header) are dropped.
+
+class OpenQuoteError(ValueError):
+    """A quoted field runs to the end of its file."""
+
+
+def record_ends(content: bytes, at_least: int) -> Iterator[int]:
+    """Where records end with a line feed, each ``at_least`` bytes or more after the one before.
+
+    Only quotes are looked for, which is much faster than parsing.  Raises
+    OpenQuoteError at the end where a quote is never closed.
     """
+    at, wanted = 0, at_least
+    while True:
+        quote = _OPENING_QUOTE.search(content, at)
+        stop = quote.start() if quote else len(content)
+        while (end := content.find(b"\n", max(at, wanted - 1), stop)) >= 0:
+            yield end + 1
+            wanted = end + 1 + at_least
+        if not quote:
+            return
+        closed = _QUOTED.match(content, quote.end())
+        if not closed:
+            raise OpenQuoteError
+        at = closed.end()
+
+
+def _csv_parts(content: bytes, part_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """(lines before it, bytes) of parts of a file that hold whole records; an open quote's record is the last."""
+    start = lines = 0
+    try:
+        for end in record_ends(content, part_bytes):
+            part = content[start:end]
+            yield lines, part
+            start, lines = end, lines + part.count(b"\n") + part.count(b"\r") - part.count(b"\r\n")
+    except OpenQuoteError:
+        pass
+    if start < len(content):
+        yield lines, content[start:]
+
+
+def _cut(charset: str, part_bytes: int, readable_only: bool):
+    """mapInPandas body factory: ``(merchant_id, path, content)`` of files → of their parts, with ``lines`` before each."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for merchant, path, content in zip(pdf["merchant_id"], pdf["path"], pdf["content"]):
+                if readable_only and csv_fault(content, charset):
+                    continue
+                for lines, part in _csv_parts(content or b"", part_bytes):
+                    yield pd.DataFrame({"merchant_id": [merchant], "path": [path], "lines": [lines], "content": [part]})
+    return run
+
+
+def _parse(charset: str, skip_rows: int):
+    """mapInPandas body factory: parts of files → text rows, without the first ``skip_rows`` of each file."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["merchant_id", "path", "row_no", "cells"]
+        for pdf in batches:
+            for merchant, path, lines, content in zip(pdf["merchant_id"], pdf["path"], pdf["lines"], pdf["content"]):
                 out = []
-                for n, cells in itertools.islice(csv_records(content or b"", charset), skip_rows, None):
-                    out.append((merchant, path, n, cells))
+                for n, cells in itertools.islice(csv_records(content, charset), 0 if lines else skip_rows, None):
+                    out.append((merchant, path, lines + n, cells))
                     if len(out) >= _OUT_ROWS:
-                        yield pd.DataFrame(out, columns=["merchant_id", "path", "row_no", "cells"])
+                        yield pd.DataFrame(out, columns=columns)
                         out = []
                 if out:
-                    yield pd.DataFrame(out, columns=["merchant_id", "path", "row_no", "cells"])
+                    yield pd.DataFrame(out, columns=columns)
     return run
 
 
 # ------------------------------------------------------------------ faults
 
-_LAST_LINE = "\x00end"
+def csv_fault(content: bytes | None, charset: str = "gbk") -> str | None:
+    """Why a CSV file cannot be read to its end, or None."""
+    try:
+        (content or b"").decode(charset)
+        for _ in record_ends(content or b"", 1 << 62):
+            pass
+    except UnicodeDecodeError:
+        return "bad_text"
+    except OpenQuoteError:
+        return "open_quote"
+    return None
 
 
 def file_fault(form: str, merchant_id: str, content: bytes | None, charset: str = "gbk") -> str | None:
@@ -240,18 +307,7 @@ def file_fault(form: str, merchant_id: str, content: bytes | None, charset: str
     if form == "zip":
         status, workbook = open_member(content, f"{merchant_id}.xlsx")
         return status if status != "ok" else None if readable_workbook(workbook) else "bad_workbook"
-    if form != "csv":
-        return "unknown_format"
-    try:
-        text = (content or b"").decode(charset)
-    except UnicodeDecodeError:
-        return "bad_text"
-    # a quote that is never closed swallows the line put after the text
-    csv.field_size_limit(1 << 31)
-    last = None
-    for last in csv.reader(io.StringIO(f"{text}\n{_LAST_LINE}", newline="")):
-        pass
-    return None if last == [_LAST_LINE] else "open_quote"
+    return csv_fault(content, charset) if form == "csv" else "unknown_format"
 
 
 def _faults(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -290,8 +346,19 @@ def xlsx_rows(workbooks: DataFrame) -> DataFrame:
         workbook_rows, SHEET_ROW_SCHEMA)
 
 
-def statement_csv_rows(files: DataFrame, charset: str = "gbk", skip_rows: int = 1) -> DataFrame:
-    """Text rows of every ``csv`` file, header line dropped."""
-    csvs = files.where(F.col("format") == F.lit("csv")).select("merchant_id", "path", "content")
+def statement_csv_rows(files: DataFrame, charset: str = "gbk", skip_rows: int = 1, readable_only: bool = False,
+                       part_bytes: int = PART_BYTES) -> DataFrame:
+    """Text rows of every ``csv`` file, header line dropped.
+
+    Files over ``part_bytes`` are cut between records, and their parts are dealt
+    to other tasks.  ``charset`` must write ASCII characters as single bytes, and
+    the ``skip_rows`` first records must lie in the first part.  With
+    ``readable_only``, files that cannot be read to their end give no rows.
+    """
     ship_package(files.sparkSession)
-    return csvs.mapInPandas(csv_rows(charset, skip_rows), CSV_ROW_SCHEMA)
+    csvs = files.where(F.col("format") == F.lit("csv")).select("merchant_id", "path", "content")
+    cut, parse = _cut(charset, part_bytes, readable_only), _parse(charset, skip_rows)
+    large = F.coalesce(F.octet_length("content") > part_bytes, F.lit(False))
+    whole = csvs.where(~large).mapInPandas(lambda batches: parse(cut(batches)), CSV_ROW_SCHEMA)
+    parts = csvs.where(large).mapInPandas(cut, "merchant_id string, path string, lines int, content binary")
+    return whole.unionByName(parts.repartition("path", "lines").mapInPandas(parse, CSV_ROW_SCHEMA))

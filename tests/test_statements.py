@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
 import zipfile
 
+from hypothesis import given, settings, strategies
+
+from settlekit.plans import settlement
 from settlekit.plans import statements as st
 from settlekit.sources import statements as src
 
@@ -133,3 +137,30 @@ def test_decoders_do_not_depend_on_arrow_batch_size(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert after == before and before
+
+
+FIELD = strategies.text('ab,"\r\n字', max_size=6).map(lambda f: '"' + f.replace('"', '""') + '"') | strategies.sampled_from(["", "a", 'a"b', "字", '"', '"x"y', "7"])
+
+
+@settings(deadline=None, max_examples=500)
+@given(strategies.lists(strategies.tuples(strategies.lists(FIELD, min_size=1, max_size=3), strategies.sampled_from(["\r\n", "\n", "\r"])), max_size=8), strategies.integers(1, 30))
+def test_parts_of_a_file_have_the_records_of_the_whole(lines, part_bytes):
+    content = "".join(",".join(cells) + end for cells, end in lines).encode("gbk")
+    parts = [(before + n, cells) for before, part in src._csv_parts(content, part_bytes) for n, cells in src.csv_records(part)]
+    assert parts == list(src.csv_records(content))
+    last = list(csv.reader(io.StringIO(content.decode("gbk") + "\nend", newline="")))[-1]
+    assert (src.csv_fault(content) == "open_quote") == (last != ["end"])
+
+
+def test_large_files_are_cut_and_unreadable_ones_left_out(spark):
+    # made-up statements; one ends in an open quote, one is not GBK
+    rows = "".join(f'2024-03-01 10:00:{i % 60:02},s{i},"o ""{i}""\r\nsecond line",支付,成功,1.50\r\n' for i in range(500))
+    good = ("h,h\r\n" + rows).encode("gbk")
+    files = [("m1", "a", good), ("m2", "b", good + b'1,"open'), ("m3", "c", good + b"\xff\xff\r\n"), ("m4", "d", b""), ("m5", "e", None)]
+    df = spark.createDataFrame([(m, p, "csv", dt.date(2024, 3, 1), c) for m, p, c in files],
+                               "merchant_id string, path string, format string, statement_date date, content binary")
+    whole = {tuple(map(str, r)) for r in src.statement_csv_rows(df).collect()}
+    assert {tuple(map(str, r)) for r in src.statement_csv_rows(df, part_bytes=1000).collect()} == whole and len(whole) == 1502
+    assert {r.merchant_id for r in st.ingest_statements(df, "2024-03-02").collect()} == {"m1"}
+    assert [(r.merchant_id, r.n_rows) for r in settlement.statement_totals(df).collect()] == [("m1", 500)]
+    assert {r.merchant_id: r.reason for r in st.unreadable_files(df).collect()} == {"m2": "open_quote", "m3": "bad_text"}
