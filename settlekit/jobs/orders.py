@@ -127,6 +127,16 @@ def sku_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     return sales.sku_daily_sales(_raw(spark, tables))
 
 
+def bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of SKUs by the number of orders that hold both."""
+    return sales.bought_together(_raw(spark, tables))
+
+
+def warehouse_dispatch_times(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each warehouse takes from payment to dispatch, per day of payment."""
+    return sales.dispatch_times(_raw(spark, tables))
+
+
 def max_text_lengths(spark: SparkSession, tables: str) -> DataFrame:
     """Longest value and NULL count of each text column of the raw table."""
     return plan.max_text_lengths(_raw(spark, tables))

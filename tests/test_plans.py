@@ -75,8 +75,9 @@ def test_unchecked_filter_reaches_the_scan(spark):
 
 
 # Reports about what follows what, with the first two columns of each of their windows: one order's
-# distinct versions; one message id on one day, its days, and the counts per waiting time of a merchant's day.
-IN_SEQUENCE = {"order_status_history": {("data_id", "wms_name")},
+# distinct versions; one message id on one day, its days, and the counts per waiting time of a merchant's or warehouse's day.
+IN_SEQUENCE = {"warehouse_dispatch_times": {("wms_name", "day")},
+               "order_status_history": {("data_id", "wms_name")},
                "gateway_daily_health": {("corr_id", "day"), ("day", "mch_id")}}
 
 
