@@ -26,6 +26,11 @@ def dependency_health(spark: SparkSession, tables: str) -> DataFrame:
     return plan.dependency_health(read_table(spark, tables, "socket_lines"))
 
 
+def pod_network_report(spark: SparkSession, tables: str, application: str | None = None) -> DataFrame:
+    """Open ports, unanswered dependencies and unexpected connections of all service pods, or of one application's."""
+    return plan.network_report(read_table(spark, tables, "socket_lines"), app=application)
+
+
 def thread_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Threads per pod and in total."""
     return plan.thread_counts(read_table(spark, tables, "threads"))

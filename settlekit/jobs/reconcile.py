@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlekit.operators.aggregates import lower_median
 from settlekit.operators.dedup import keep_latest
 from settlekit.plans import reconcile as plan
 from settlekit.sources.tables import read_table
@@ -71,6 +72,18 @@ def reconcile_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     return plan.daily_summary(_verdicts(spark, tables))
 
 
+def verdict_changes(spark: SparkSession, tables: str, payments_seen: int | None = None, refunds_seen: int | None = None) -> DataFrame:
+    """Statement rows whose verdict changed since a run that saw the ledgers up to these load orders.
+
+    By default the earlier run saw the first half of each ledger.
+    """
+    staged, out = _staged(spark, tables), []
+    for name, spec, seen in ((PAY_LEDGER, plan.PAYMENTS, payments_seen), (REFUND_LEDGER, plan.REFUNDS, refunds_seen)):
+        ledger = read_table(spark, tables, name)
+        out.append(plan.verdict_changes(staged, ledger, spec, lower_median(ledger, spec.order) if seen is None else seen))
+    return out[0].unionByName(out[1])
+
+
 def unchecked_backlog(spark: SparkSession, tables: str) -> DataFrame:
     """Unchecked and checked staged rows per source and execute date."""
     return plan.unchecked_backlog(_staged(spark, tables))

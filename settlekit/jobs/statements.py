@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlekit import sinks
 from settlekit.jobs._common import next_pull
 from settlekit.jobs.reconcile import DEFAULT_CHECKING_ID, DEFAULT_RUN_TIME, PAY_LEDGER
 from settlekit.plans import reconcile, settlement
@@ -81,21 +82,43 @@ def statement_totals(spark: SparkSession, tables: str) -> DataFrame:
     return settlement.statement_totals(_files(spark, tables))
 
 
+def payment_trace(spark: SparkSession, tables: str) -> DataFrame:
+    """Every payment order from gateway request to ledger, with the first place where it is missing."""
+    return settlement.payment_trace(read_table(spark, tables, "gateway_messages"), _files(spark, tables), read_table(spark, tables, PAY_LEDGER))
+
+
 def settle_landed_payments(spark: SparkSession, tables: str, pull_date=None, target: str | None = None,
                            checking_id: int = DEFAULT_CHECKING_ID,
                            run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Ledger verdicts of a pull's successful CSV payments.
 
-    Writes three tables below ``target``, by default a new folder: ``verdicts``,
-    ``check_records`` (one per payment) and ``unreadable_files`` (the day's files
-    to fetch again).  The default pull date follows the latest CSV statement day.
+    Publishes three tables together below ``target``, by default a new folder:
+    ``verdicts``, ``check_records`` (one per payment) and ``unreadable_files`` (the
+    day's files to fetch again).  A target used before gets a new version.  The
+    default pull date follows the latest CSV statement day.
+    """
+    files = _files(spark, tables)
+    pull_date = _csv_pull(files, pull_date)
+    written = sinks.publish(spark, target or fresh_path(spark, "settled"), {
+        "verdicts": lambda _: settlement.landed_payment_details(files, read_table(spark, tables, PAY_LEDGER), pull_date),
+        "check_records": lambda done: reconcile.check_records(done["verdicts"], reconcile.PAYMENTS, checking_id, run_time),
+        "unreadable_files": lambda _: plan.unreadable_files(plan.files_for_pull(files, pull_date))})
+    return written["verdicts"].select(*settlement.SETTLED_COLUMNS)
+
+
+def settlement_day_close(spark: SparkSession, tables: str, pull_date=None, target: str | None = None) -> DataFrame:
+    """Which merchants' files and payments of the day before the pull date are in order.
+
+    Publishes ``verdicts``, ``unreadable_files`` and this ``report`` together in
+    the day's folder below ``target``, by default a new folder.  Closing a day
+    again replaces that day; other days stay.
     """
     files = _files(spark, tables)
     pull_date = _csv_pull(files, pull_date)
-    target = target or fresh_path(spark, "settled")
-    verdicts, records, unreadable = (os.path.join(target, t) for t in ("verdicts", "check_records", "unreadable_files"))
-    settlement.landed_payment_details(files, read_table(spark, tables, PAY_LEDGER), pull_date).write.parquet(verdicts)
-    details = spark.read.parquet(verdicts)
-    reconcile.check_records(details, reconcile.PAYMENTS, checking_id, run_time).write.parquet(records)
-    plan.unreadable_files(plan.files_for_pull(files, pull_date)).write.parquet(unreadable)
-    return details.select(*settlement.SETTLED_COLUMNS)
+    day = None if pull_date is None else pull_date - dt.timedelta(days=1)
+    written = sinks.publish(spark, os.path.join(target or fresh_path(spark, "closed"), f"day={day}"), {
+        "verdicts": lambda _: settlement.landed_payment_details(files, read_table(spark, tables, PAY_LEDGER), pull_date)
+        .select(*settlement.SETTLED_COLUMNS),
+        "unreadable_files": lambda _: plan.unreadable_files(plan.files_for_pull(files, pull_date)),
+        "report": lambda done: settlement.day_close(files, done["unreadable_files"], done["verdicts"], day)})
+    return written["report"]

@@ -33,3 +33,22 @@ def count_with_distinct(df: DataFrame, keys: Sequence[str], distinct: str, *,
     second.append(F.count(distinct).alias(distinct_as))
     second += [F.sum(f"__sum_{name}").alias(name) for name in sums]
     return per_value.groupBy(*keys).agg(*second)
+
+
+def lower_median(df: DataFrame, column: str, steps: int = 1024) -> int | None:
+    """The middle value of a whole-number column, the lower of two; None without values.
+
+    Counts values per range and goes on in the range that holds the middle, so
+    nothing is sorted or gathered, and only ``steps`` counts at a time come back.
+    """
+    low, high, n = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    wanted = (n + 1) // 2
+    while n and low < high:
+        width = (high - low) // steps + 1
+        inside = df.where(F.col(column).between(low, high)).select(F.expr(f"({column} - {low}) div {width}").alias("at"))
+        for at, many in sorted(inside.groupBy("at").count().collect()):
+            if wanted <= many:
+                low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+                break
+            wanted -= many
+    return low

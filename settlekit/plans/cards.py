@@ -139,3 +139,23 @@ def audit_card_payments(serials: DataFrame, cards: DataFrame, trades: DataFrame,
 def outcome_counts(audit: DataFrame) -> DataFrame:
     """Number of serials per verdict code and reason."""
     return audit.groupBy("code", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def misplaced_trades(cards: DataFrame, serials: DataFrame, details: DataFrame, trades: DataFrame) -> DataFrame:
+    """Trades that cards name but that are not stored in their shop's shard.
+
+    A card names the trade that issued it and every trade it was used for.
+    ``found_shards`` lists the shards that do hold the trade, none when it is lost.
+    """
+    live = filter_equals(cards, is_deleted=0).where(F.col("shop_id").isNotNull()).select(
+        F.col("id").alias("card_id"), "shop_id", F.col("out_biz_id").alias("trade_id"))
+    shops = live.select("card_id", "shop_id").distinct()
+    spent = (filter_equals(details, is_deleted=0).select(F.col("card_fund_serial_id").alias("id"), F.col("out_biz_id").alias("trade_id"))
+             .join(serials.select("id", "card_id"), "id").select("card_id", "trade_id").distinct().join(shops, "card_id"))
+    named = (live.select("trade_id", "shop_id").unionByName(spent.select("trade_id", "shop_id"))
+             .where(F.col("trade_id").isNotNull()).distinct())
+    holders = trades.groupBy("trade_id").agg(F.array_sort(F.collect_set(F.col("shard").cast("int"))).alias("shards"))
+    found = lookup(named, holders, ["trade_id"], ["trade_id"], "t_", ["shards"])
+    return found.select("trade_id", "shop_id", shard_of("shop_id", SHARDS).alias("expected_shard"),
+                        F.coalesce("t_shards", F.array().cast("array<int>")).alias("found_shards")).where(
+        ~F.array_contains("found_shards", F.col("expected_shard")))

@@ -22,7 +22,7 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.listing import endpoint_host, endpoint_port
+from settlekit.functions.listing import app_code, endpoint_host, endpoint_port
 from settlekit.functions.text import strip
 from settlekit.operators.projection import computed_once
 
@@ -64,9 +64,14 @@ def is_java(process: Column) -> Column:
 
 
 def select_pods(pods: DataFrame, name_has: str | None = None, node: str | None = None,
-                min_len: int | None = None) -> DataFrame:
-    """Pods whose name contains a text, on a node, with a minimum name length."""
+                min_len: int | None = None, app: str | None = None, marker: str = "-k8s") -> DataFrame:
+    """Pods whose name contains a text, on a node, with a minimum name length, of one application.
+
+    ``marker`` ends the application code in a pod's name.
+    """
     cond = F.lit(True)
+    if app is not None:
+        cond = cond & (app_code("pod", marker) == app)
     if name_has is not None:
         cond = cond & F.col("pod").contains(name_has)
     if node is not None:
@@ -177,6 +182,34 @@ def classify_connections(conns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                     action.alias("action"), label.alias("label"))
 
 
+def network_report(conns: DataFrame, rules: Sequence[Rule] = tuple(DEFAULT_RULES), app: str | None = None,
+                   marker: str = "-k8s", min_len: int = 38) -> DataFrame:
+    """What each service pod listens on, which dependencies do not answer, and how much else it talks to.
+
+    ``app`` picks one application's pods.  ``ports`` are those that Java
+    processes listen on at all interfaces.  The last line of a dependency's
+    endpoint gives its state; ``unhealthy`` lists those not established, as
+    ``endpoint=state``.  ``n_unexpected`` counts connections that no rule knows.
+    Pods with shorter names than ``min_len`` are no service pods.
+    """
+    lines = select_pods(conns, min_len=min_len, app=app, marker=marker)
+    java = parse_socket_lines(lines).where(F.coalesce(F.col("process").contains("java"), F.lit(False)))
+    listening = ((F.col("state") == "LISTEN") & (F.col("local_host") == "0.0.0.0"))
+    ports = java.groupBy("pod").agg(F.array_sort(F.collect_list(F.when(listening, F.col("local_port")))).alias("ports"))
+    needed = [port for own in DEPENDENCY_PORTS.values() for port in own]
+    last = (java.where(F.col("remote_port").isin(needed)).groupBy("pod", "remote")
+            .agg(F.coalesce(F.max_by("state", "line_no"), F.lit("")).alias("state")))
+    good = F.col("state") == "ESTABLISHED"
+    health = last.groupBy("pod").agg(F.count_if(good).alias("n_healthy"), F.array_sort(F.collect_list(
+        F.when(~good, F.concat("remote", F.lit("="), "state")))).alias("unhealthy"))
+    odd = (classify_connections(lines, rules).where(F.col("action") == "unclassified").groupBy("pod")
+           .agg(F.count("*").alias("n_unexpected")))
+    joined = lines.select("pod").distinct().join(ports, "pod", "left").join(health, "pod", "left").join(odd, "pod", "left")
+    none = lambda c, kind: F.coalesce(c, F.array().cast(f"array<{kind}>")).alias(c)
+    return joined.select("pod", app_code("pod", marker).alias("app"), none("ports", "int"), F.coalesce("n_healthy", F.lit(0)).alias("n_healthy"),
+                         none("unhealthy", "string"), F.coalesce("n_unexpected", F.lit(0)).alias("n_unexpected"))
+
+
 def service_registration(pods: DataFrame, services: DataFrame, providers: DataFrame,
                          app: Column) -> DataFrame:
     """For pods of apps that expose a service: is the pod registered?

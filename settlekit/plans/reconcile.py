@@ -155,6 +155,27 @@ def reconcile_refunds(staged: DataFrame, refunds: DataFrame,
     return reconcile(staged, refunds, REFUNDS, execute_date)
 
 
+def verdict_changes(staged: DataFrame, ledger: DataFrame, spec: Ledger, seen: int | None) -> DataFrame:
+    """Rows whose verdict changed through ledger rows loaded after ``seen``, the greatest load order of an earlier run.
+
+    Only keys that were loaded since can change a verdict, so both runs check
+    just their statement rows.
+    """
+    fresh = ledger.where(F.col(spec.order) > F.lit(seen)).select(F.col(spec.key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    rows = rows_with_keys(unchecked_rows(staged, spec.source_id), fresh, F.col("match_key_value") == F.col("__key"))
+    after = rows_with_keys(ledger, fresh, F.col(spec.key) == F.col("__key"))
+    same = ["id", "data_source_id", "execute_date", "match_key_value", "data"]
+    old, new = (verdict_details(rows, own, spec).select(*same, F.struct("reason", "ledger_amount").alias(name))
+                for own, name in ((after.where(F.col(spec.order) <= F.lit(seen)), "old"), (after, "new")))
+    # one key is the row's own number, so that rows without a date or payload meet too
+    old = old.distinct().select(*(F.col(c).alias(f"__{c}") for c in same), "old")
+    both = new.join(old, (F.col("id") == F.col("__id")) & F.col("execute_date").eqNullSafe(F.col("__execute_date"))
+                    & F.col("match_key_value").eqNullSafe(F.col("__match_key_value")) & F.col("data").eqNullSafe(F.col("__data")))
+    return both.where(F.col("old.reason") != F.col("new.reason")).select(
+        "id", "data_source_id", "execute_date", "match_key_value", F.col("old.reason").alias("old_reason"), F.col("new.reason").alias("new_reason"),
+        F.col("old.ledger_amount").alias("old_ledger_amount"), F.col("new.ledger_amount").alias("new_ledger_amount"))
+
+
 def check_records(details: DataFrame, spec: Ledger, checking_id: int, run_time: dt.datetime,
                   target_source_id: int | None = None) -> DataFrame:
     """Stored check records for one checking run, one per verdict.

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlekit.functions.json_doc import parse_text_fields
 from settlekit.functions.money import cents_to_amount
 from settlekit.operators.lookups import lookup
 from settlekit.plans import statements
+from settlekit.plans.gateway import requests
 from settlekit.plans.reconcile import AMOUNT_TYPE, PAYMENTS, latest_ledger
 from settlekit.sources import statements as src
 
@@ -69,3 +71,42 @@ def landed_payment_details(files: DataFrame, ledger: DataFrame, pull_date: dt.da
         F.lit(PAYMENTS.source_id).alias("data_source_id"), (reason == "matched").cast("int").alias("result"),
         data.alias("data"), F.lit(True).alias("is_object"), F.col("l_found").alias("ledger_found"),
         F.col(f"l_{PAYMENTS.key}").alias("ledger_key"))
+
+
+def day_close(files: DataFrame, unreadable: DataFrame, verdicts: DataFrame, day: dt.date | None) -> DataFrame:
+    """Per merchant: the day's files, those that cannot be read, and its payments against the ledger.
+
+    ``unreadable`` lists the day's unreadable files and ``verdicts`` its payments.
+    Every merchant that ever landed a file has a row.  A day is ``complete`` when
+    files came, all could be read and every payment matched.
+    """
+    landed = files.groupBy("merchant_id").agg(F.count_if(F.col("statement_date") == F.lit(day)).alias("n_files"))
+    broken = unreadable.groupBy("merchant_id").agg(F.count("*").alias("n_unreadable"))
+    matched = F.col("reason") == "matched"
+    total = lambda c, name: F.sum(c).cast(AMOUNT_TYPE).alias(name)
+    paid = verdicts.groupBy("merchant_id").agg(F.count("*").alias("n_payments"), F.count_if(matched).alias("n_matched"),
+                                               total("amount", "amount"), total(F.when(matched, F.col("amount")), "matched_amount"))
+    joined = landed.join(broken, "merchant_id", "left").join(paid, "merchant_id", "left").fillna(0, ["n_unreadable", "n_payments", "n_matched"])
+    complete = (F.col("n_files") > 0) & (F.col("n_unreadable") == 0) & (F.col("n_matched") == F.col("n_payments"))
+    return joined.select("merchant_id", "n_files", "n_unreadable", "n_payments", "n_matched", "amount", "matched_amount", complete.alias("complete"))
+
+
+def payment_trace(messages: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every payment order from gateway request over channel statement to ledger, and where it is missing first.
+
+    Payments come from the CSV statements that can be read to their end.  Amounts
+    are added exactly; an order number is text and compares as such.
+    """
+    asked = requests(messages).select(parse_text_fields("body", ["orderNo"])[0]["orderNo"].alias("order_no"), F.col("logged_at").alias("requested_at"),
+                                      F.lit(1).alias("request"), F.lit(0).alias("payment"))
+    paid = (src.statement_csv_rows(files, readable_only=True).where((_cell(4) == PAYMENT_TYPE) & (_cell(5) == SUCCESS))
+            .select(_cell(3).alias("order_no"), _cell(2).alias("serial"), _cell(6).try_cast(AMOUNT_TYPE).alias("amount"),
+                    F.lit(0).alias("request"), F.lit(1).alias("payment")))
+    booked = lookup(paid, ledger.select(PAYMENTS.key).distinct(), ["serial"], [PAYMENTS.key], "l_", [])
+    both = asked.unionByName(booked.drop("serial"), allowMissingColumns=True).where(F.col("order_no").isNotNull())
+    orders = both.groupBy("order_no").agg(
+        F.min("requested_at").alias("requested_at"), F.sum("request").alias("n_requests"), F.sum("payment").alias("n_payments"),
+        F.count_if("l_found").alias("n_booked"), F.sum("amount").cast(AMOUNT_TYPE).alias("paid_amount"))
+    state = (F.when(F.col("n_requests") == 0, F.lit("not_requested")).when(F.col("n_payments") == 0, F.lit("not_paid"))
+             .when(F.col("n_booked") < F.col("n_payments"), F.lit("not_booked")).otherwise(F.lit("complete")))
+    return orders.select("*", state.alias("state"))

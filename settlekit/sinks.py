@@ -1,4 +1,4 @@
-"""Where report rows go: keyed snapshots, quarantine routing, appends.
+"""Where report rows go: keyed snapshots, tables published together, quarantine routing, appends.
 
 Without a table format that supports MERGE, a keyed snapshot is kept as
 immutable versions ``<target>/version=N``: a merge reads the newest
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,31 @@ def route_documents(raw: DataFrame, target: str) -> None:
     routed.write.mode("overwrite").partitionBy("status").parquet(target)
 
 
+def publish(spark: SparkSession, target: str, tables: Mapping[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> dict[str, DataFrame]:
+    """Write several tables that belong together as one new version below ``target``; returns them as stored.
+
+    Each table is made by a function of those written before it.  The version
+    counts only once all tables are complete: readers see every table of a run or
+    none, and a run that failed or is repeated leaves the version before in place
+    until then.  A concurrent run with the same target fails instead of mixing in.
+    """
+    versions = _versions(spark, target, complete_only=False)
+    folder = os.path.join(target, f"version={versions[-1] + 1 if versions else 1}")
+    written: dict[str, DataFrame] = {}
+    for name, make in tables.items():
+        make(written).write.mode("errorifexists").parquet(os.path.join(folder, name))
+        written[name] = spark.read.parquet(os.path.join(folder, name))
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    return written
+
+
+def read_published(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """One table of the newest complete version below ``target``, or None."""
+    versions = _versions(spark, target)
+    return spark.read.parquet(os.path.join(target, f"version={versions[-1]}", name)) if versions else None
+
+
 def append(df: DataFrame, target: str) -> None:
     """Append rows (check records, audit verdicts) to a Parquet table."""
     df.write.mode("append").parquet(target)

@@ -8,7 +8,7 @@ instead be folders partitioned by ``dayid=...``; both read the same way.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +26,27 @@ def read_table(spark: SparkSession, tables: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def scan_shards(spark: SparkSession, paths: Sequence[str], shard_column: str = "shard") -> DataFrame:
-    """Present suffix-sharded copies of one table as a single table.
+def write_shards(df: DataFrame, target: str, shard_column: str = "shard") -> dict[int, str]:
+    """Store a table as one table per shard below the new folder ``target``; returns their paths by shard number."""
+    df.write.partitionBy(shard_column).parquet(target)
+    numbers = [r[0] for r in df.select(shard_column).where(F.col(shard_column).isNotNull()).distinct().collect()]
+    return {n: os.path.join(target, f"{shard_column}={n}") for n in sorted(numbers)}
 
-    ``paths[i]`` holds shard ``i``; each row gets its shard number, so a
-    shard-routed lookup becomes an equi-join on ``(shard, key)``.
+
+def scan_shards(spark: SparkSession, paths: Sequence[str] | Mapping[int, str], shard_column: str = "shard",
+                schema: T.StructType | None = None) -> DataFrame:
+    """Present tables that hold one shard each as a single table.
+
+    ``paths`` has the shards' folders by number, or in order from 0; each row
+    gets its shard number, so a shard-routed lookup becomes an equi-join on
+    ``(shard, key)``.  A common ``schema`` saves looking into every shard first.
     """
     if not paths:
         raise ValueError("no shard paths given")
     out = None
-    for i, path in enumerate(paths):
-        part = spark.read.parquet(path).withColumn(shard_column, F.lit(i))
+    for i, path in (paths.items() if isinstance(paths, Mapping) else enumerate(paths)):
+        reader = spark.read.schema(schema) if schema else spark.read
+        part = reader.parquet(path).withColumn(shard_column, F.lit(i))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 

@@ -8,6 +8,7 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 
+from settlekit import sinks
 from settlekit.jobs import gateway, orders, statements
 from settlekit.plans import gateway as gateway_plan
 from settlekit.plans import sales
@@ -68,8 +69,8 @@ def test_settled_payments(spark, scratch, folder):
     got = statements.settle_landed_payments(spark, tables, target=target)
     key = lambda t: tuple(map(str, t[:2]))
     assert sorted((tuple(r)[1:] for r in got.collect()), key=key) == sorted(expected, key=key)
-    assert spark.read.parquet(os.path.join(target, "check_records")).count() == len(expected)
-    assert "reason" in spark.read.parquet(os.path.join(target, "unreadable_files")).columns
+    assert sinks.read_published(spark, target, "check_records").count() == len(expected)
+    assert "reason" in sinks.read_published(spark, target, "unreadable_files").columns
 
 
 def test_gateway_waits_cross_midnight_and_ignore_early_replies(spark):
