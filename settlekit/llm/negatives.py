@@ -160,7 +160,9 @@ def _meet(rows: DataFrame, asks: DataFrame, keys: list[str], block_rows: int, ru
            .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1)))).withColumn("ask", F.lit(False)))
     asked = (asks.join(sizes, keys).withColumn("round", place(F.lit(rounds)))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("ask", F.lit(True)))
-    return (met.unionByName(asked, allowMissingColumns=True).drop("blocks")
+    # a fixed number of partitions: by their bytes alone, all blocks would end up in a few tasks
+    cells = rounds * max(1, -(-rows.count() // block_rows))
+    return (met.unionByName(asked, allowMissingColumns=True).drop("blocks").repartition(2 * cells, *keys, "block", "round")
             .groupBy(*keys, "block", "round").applyInArrow(run, schema))
 
 
