@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -105,47 +105,56 @@ def _loaded(definition: str) -> PairMerger:
     return _LOADED[definition]
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time: texts, ids and what is made of them are in memory together."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
     merger = _loaded(definition.value)
-    for batch in batches:
+    for batch in _small(batches):
         ids = [merger.ids(text.as_py() or b"") for text in batch.column(1).cast(pa.binary())]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["rest", "ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
     merger = _loaded(definition.value)
-    for batch in batches:
+    for batch in _small(batches):
         texts = [merger.decode(ids.as_py() or b"") for ids in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["rest", "decoded"])
 
 
-def _mapped(df: DataFrame, column: str, out: str, kind: str, run, tokenizer: str | None) -> DataFrame:
+def _mapped(df: DataFrame, column: str, out: str, kind: str, run, tokenizer: str | None,
+            keep: Sequence[str] | None) -> DataFrame:
     spark = df.sparkSession
     ship_package(spark)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    kept = [c for c in df.columns if c != out]
+    kept = [c for c in (df.columns if keep is None else keep) if c != out]
     given = df.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("rest"), F.col(f"`{column}`").alias("own"))
     done = given.mapInArrow(lambda batches: run(batches, definition), given.select("rest").schema.add(out, kind))
     return done.select(*(F.col(f"rest.`{c}`") for c in kept), out)
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str | None = None, text_column: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``ids``, the token ids of each whole text, as little-endian unsigned 32-bit numbers.
 
     ``tokenizer`` is a ``tokenizers`` JSON file with a plain BPE model, by default
     the word tokenizer in the folder that TOKENIZER_DIR names.  Nothing is cut or
     padded, and no special token is added; those that stand in a text get their
-    own ids.  Null and empty texts have no ids.  All rows and columns are kept; a
-    column named ``ids`` is replaced.
+    own ids.  Null and empty texts have no ids.  All rows are kept, and all columns
+    or those that ``keep`` names; a column named ``ids`` is replaced.
     """
-    return _mapped(docs, text_column, "ids", "binary", _encode, tokenizer)
+    return _mapped(docs, text_column, "ids", "binary", _encode, tokenizer, keep)
 
 
-def decode(encoded: DataFrame, tokenizer: str | None = None, ids_column: str = "ids") -> DataFrame:
+def decode(encoded: DataFrame, tokenizer: str | None = None, ids_column: str = "ids", keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``decoded``, the text that the ids stand for; no ids give an empty text.
 
     A tokenizer that drops white space gives its tokens joined by one space.
-    All rows and columns are kept; a column named ``decoded`` is replaced.
+    All rows are kept, and all columns or those that ``keep`` names; a column
+    named ``decoded`` is replaced.
     """
-    return _mapped(encoded, ids_column, "decoded", "string", _decode, tokenizer)
+    return _mapped(encoded, ids_column, "decoded", "string", _decode, tokenizer, keep)

@@ -119,9 +119,10 @@ def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Token ids of every whole document, and the text that they decode to."""
-    decoded = bpe.decode(bpe.encode(read_table(spark, tables, "documents", ["doc_id", "text"])))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
+    encoded = bpe.encode(read_table(spark, tables, "documents"), keep=["doc_id"]).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    decoded = bpe.decode(encoded, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", _digest(F.col("decoded")).alias("decoded_sha256"))
 
 
 def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
