@@ -8,6 +8,9 @@ written with: ``1.50`` stays ``1.50``.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,30 +64,44 @@ def document_schema(header_fields=None, items: bool = True, pays: bool = True) -
     return T.StructType(fields)
 
 
-# From the end of the last number on: whatever is neither a number nor a part of one, strings as a whole, then a
-# number that is a value.  All repetitions are possessive, so long documents take linear time and no stack.
-_NUMBER = (r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'''
-           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9A-Za-z.+-]|\s*+:)")
+# A string as a whole, and a number that ends there.  All repetitions are possessive, so long documents take linear
+# time and no stack.
+_STRING = r'''"[^"\\]*+(?:\\.[^"\\]*+)*+"'''
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9A-Za-z.+-])"
+_THEN_NUMBER = r"\s*+:\s*+[-0-9]"
+
+
+def _text_names(kind: T.DataType) -> set[str]:
+    """Names of all text fields of a schema."""
+    if isinstance(kind, T.ArrayType):
+        return _text_names(kind.elementType)
+    fields = kind.fields if isinstance(kind, T.StructType) else []
+    return {f.name for f in fields if isinstance(f.dataType, T.StringType)}.union(*(_text_names(f.dataType) for f in fields))
 
 
-def quote_numbers(text: Column | str) -> Column:
-    """JSON text with every number value written as a string of the same digits.
+def quote_numbers(text: Column | str, names: Iterable[str]) -> Column:
+    """JSON text in which the numbers of the named fields are strings of the same digits.
 
     Read as text, a bare number would pass through a double, which drops trailing
-    zeros and digits beyond the sixteenth.  Malformed JSON stays malformed.
+    zeros and digits beyond the sixteenth.  Fields count by name at any depth;
+    everything else stays as it is, and malformed JSON stays malformed.
     """
-    return F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"'))
+    own = "|".join(re.escape(n) for n in sorted(names))
+    named = f'"(?:{own})"'
+    other = f'(?:[^"]++|(?!(?="[^"\\\\]*+"{_THEN_NUMBER}){named}){_STRING})*+'
+    return F.regexp_replace(text, F.lit(rf"\G({other}{named}\s*+:\s*+)({_NUMBER})"), F.lit('$1"$2"'))
 
 
-def single_object(text: Column | str, schema: T.StructType) -> Column:
+def single_object(text: Column | str, schema: T.StructType, within: Iterable[str] = ()) -> Column:
     """The fields of a text that is one JSON object and nothing else, or NULL.
 
     Read alone, an object may be followed by any text.  Inside an array it may
     not, so trailing text, a second value, stray braces, single quotes, arrays
-    and scalars all give NULL.
+    and scalars all give NULL.  ``within`` names fields inside values that are
+    read as JSON text, whose numbers keep their digits as well.
     """
     t = F.col(text) if isinstance(text, str) else text
-    rows = F.from_json(F.concat(F.lit("["), quote_numbers(t), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    rows = F.from_json(F.concat(F.lit("["), quote_numbers(t, _text_names(schema).union(within)), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
     return F.when((F.size(rows) == 1) & t.rlike(r"\}\s*$"), F.get(rows, F.lit(0)))
 
 
@@ -104,7 +121,7 @@ def has_key(text: Column | str, key: str) -> Column:
                       F.lit(False))
 
 
-def parse_text_fields(content: Column | str, names) -> tuple[Column, Column]:
+def parse_text_fields(content: Column | str, names, within: Iterable[str] = ()) -> tuple[Column, Column]:
     """(struct of text fields, is-object flag) from a single parse."""
-    parsed = single_object(content, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    parsed = single_object(content, T.StructType([T.StructField(n, T.StringType()) for n in names]), within)
     return parsed, parsed.isNotNull()

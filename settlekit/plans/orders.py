@@ -381,7 +381,7 @@ def paid_mismatches(raw: DataFrame) -> DataFrame:
     sit above a one-element ``inline`` so the final filter does not make
     Spark parse the documents a second time.
     """
-    doc, is_object = parse_text_fields("content", ["paid_amount", "pays"])
+    doc, is_object = parse_text_fields("content", ["paid_amount", "pays"], within=["amount"])
     latest = latest_documents(raw).select("data_id", "wms_name", doc.alias("d"),
                                           is_object.alias("obj"))
     pays = F.from_json(F.col("d.pays"), T.ArrayType(PAY_TYPE))
