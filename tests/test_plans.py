@@ -74,10 +74,10 @@ def test_unchecked_filter_reaches_the_scan(spark):
     assert any("EqualTo(data_source_id,3101)" in p and "EqualTo(checked," in p for p in pushed)
 
 
-# Reports about what follows what, with the first two columns of each of their windows: one order's
-# distinct versions; one message id on one day, its days, and the counts per waiting time of a merchant's or warehouse's day.
+# Reports about what follows what, with the first two columns of each of their windows: one order's versions
+# within one sorted block, and its blocks; one message id on one day, its days, and the counts per waiting time of a merchant's or warehouse's day.
 IN_SEQUENCE = {"warehouse_dispatch_times": {("wms_name", "day")},
-               "order_status_history": {("data_id", "wms_name")},
+               "order_status_history": {("block", "key"), ("key", "block")},
                "gateway_daily_health": {("corr_id", "day"), ("day", "mch_id")}}
 
 
