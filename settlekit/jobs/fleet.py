@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.functions.listing import app_code
 from settlekit.plans import fleet as plan
+from settlekit.plans import links
 from settlekit.sources.tables import read_table
 
 
@@ -31,6 +32,11 @@ def pod_network_report(spark: SparkSession, tables: str, application: str | None
     return plan.network_report(read_table(spark, tables, "socket_lines"), app=application)
 
 
+def application_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Which applications are connected with which, by the addresses of their own pods."""
+    return links.application_links(read_table(spark, tables, "socket_lines"))
+
+
 def thread_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Threads per pod and in total."""
     return plan.thread_counts(read_table(spark, tables, "threads"))

@@ -159,17 +159,23 @@ DEFAULT_RULES = [Rule("ignore", prefixes=["127."]),
                  *(Rule("label", name, ports=ports) for name, ports in DEPENDENCY_PORTS.items())]
 
 
+def not_judged() -> Column:
+    """Connections no rule looks at: from a non-IPv4 address, to a wildcard, or of a process other than Java."""
+    return (~F.coalesce(F.col("local_host").rlike(_IPV4), F.lit(False))
+            | F.coalesce(F.col("remote").startswith("0.0.0.0:"), F.lit(False))
+            | ~is_java(F.col("process")))
+
+
 def classify_connections(conns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The first matching rule ignores or labels each connection.
 
     Connections from a non-IPv4 local address, to a wildcard remote, or of a
     non-Java process are ignored first (``action = 'skip'``); a connection
-    no rule matches is ``unclassified``.
+    no rule matches is ``unclassified``.  Every rule adds to the plan; for
+    more than some dozens use :func:`settlekit.plans.links.classify_by_table`.
     """
     c = parse_socket_lines(conns)
-    pre = (~F.coalesce(F.col("local_host").rlike(_IPV4), F.lit(False))
-           | F.coalesce(F.col("remote").startswith("0.0.0.0:"), F.lit(False))
-           | ~is_java(F.col("process")))
+    pre = not_judged()
     action = F.when(pre, F.lit("skip"))
     label = F.when(pre, F.lit(None).cast("string"))
     for i, rule in enumerate(rules):
