@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from settlekit.llm.stages import lookup, stored
 from settlekit.session import ship_package
 
+#: A line with more than this part of all lines' rows is not shuffled by its key.
+_SPREAD = 10_000
+
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
     """The line's 16-byte hash, or None when its key is too short to count."""
@@ -73,10 +76,12 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     keys = stored(texts.where("id is not null").mapInArrow(lambda b: _line_keys(b, min_chars), "id long, key binary"), "lines")
-    # at least two holders first: most lines are unique, and end here in one partial sum
-    shared = (keys.groupBy("key").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
-              .where(F.col("n") >= min_documents))
-    gone = (keys.join(shared, "key").where("id < keeper").groupBy("id").agg(F.collect_set("key").alias("gone")))
+    shared = stored(keys.groupBy("key").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
+                    .where(F.col("n") >= min_documents), "lines")
+    # lines in a large share of all rows meet their documents where these are; there are at most _SPREAD of them
+    hot = F.broadcast(shared.where(F.col("n") * _SPREAD >= keys.count()))
+    held = keys.join(hot, "key").unionByName(keys.join(hot, "key", "left_anti").join(shared, "key"))
+    gone = held.where("id < keeper").groupBy("id").agg(F.collect_set("key").alias("gone"))
     rest = [c for c in docs.columns if c != text_column]
     packed = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
                          F.struct(*(F.col(c) for c in rest)).alias("rest"))
