@@ -111,10 +111,18 @@ def toxic_words(features: np.ndarray, toxic: np.ndarray, least: int = 8, times:
     word = features[:, 0].astype(np.uint64)
     around = W.mix(np.roll(word, 1) * np.uint64(BUCKETS) + np.roll(word, -1))
     context = (word << np.uint64(40)) | (around >> np.uint64(24))
-    seen = [np.bincount((np.unique(context[toxic == t]) >> np.uint64(40)).astype(np.int64), minlength=BUCKETS) for t in (False, True)]
-    places = np.bincount(features[toxic, 0], minlength=BUCKETS)
+    kinds = np.unique(word[toxic])
+
+    def count(words: np.ndarray) -> np.ndarray:
+        """How often each of ``kinds`` is among the words."""
+        words.sort()
+        return np.searchsorted(words, kinds, "right") - np.searchsorted(words, kinds)
+
+    seen = [count(np.unique(context[toxic == t]) >> np.uint64(40)) for t in (False, True)]
+    places = count(word[toxic])
     rate = (seen[1] + 0.5) / (toxic.sum() + 1) / ((seen[0] + 0.5) / ((~toxic).sum() + 1))
-    return np.flatnonzero((seen[1] >= least) & ((seen[1] >= fresh * places) | (seen[1] >= 4 * least)) & (rate >= times))
+    often = (seen[1] >= least) & ((seen[1] >= fresh * places) | (seen[1] >= 4 * least)) & (rate >= times)
+    return kinds[often].astype(np.int64)
 
 
 def _first_copies(words: np.ndarray, toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -135,7 +143,9 @@ def train(rows: DataFrame, epochs: int = 4, rate: float = 0.5) -> Model:
     own = own if isinstance(own, pa.Array) else pa.concat_arrays(own.chunks or [pa.array([], pa.list_(pa.int64()))])
     features = own.flatten().to_numpy(zero_copy_only=False).reshape(-1, 3)
     many = np.diff(own.offsets.to_numpy()) // 3
-    toxic = np.repeat(table["label"].to_numpy() == 1, many)
+    labels = table["label"].to_numpy() == 1
+    del table, own  # as large as all that follows
+    toxic = np.repeat(labels, many)
     known = np.full(BUCKETS, -1, np.int32)
     known[features % BUCKETS] = features // BUCKETS
     features = (features % BUCKETS).astype(np.int32)
@@ -144,7 +154,7 @@ def train(rows: DataFrame, epochs: int = 4, rate: float = 0.5) -> Model:
         return model
     offsets = np.concatenate(([0], np.cumsum(many)))
     once = _first_copies(features[:, 0], toxic, offsets)
-    words = toxic_words(features[once], toxic[once], max(8, int((table["label"].to_numpy() == 1).sum()) // 100))
+    words = toxic_words(features[once], toxic[once], max(8, int(labels.sum()) // 100))
     tagged = np.isin(features[:, 0], words) & toxic
     place, n = _chains(offsets)
     cells = np.full(n * CHAIN, -1)
