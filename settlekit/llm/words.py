@@ -79,7 +79,6 @@ def chunks(column: pa.Array, table: np.ndarray | None = None, limit: int = CHUNK
             piece[:-8] = table[piece[:-8]]
         yield Chunk(row, piece, own, *_spans(piece[:-8], own))
         row = end
-    pa.default_memory_pool().release_unused()  # workers live on, idle, beside later stages
 
 
 def _spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
