@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from settlekit.llm import boosting
@@ -98,16 +99,20 @@ def _likely(own: str) -> bool:
     return not _STOP.search(own) and bool(_ENDING.search(own) or re.search(r"[@(\[]", own))
 
 
-def _features(kind: str, own: str, before: str, after: str) -> list[float]:
+#: Features of a span: whole numbers below ``_VALUES``; larger ones count as the largest.
+_FEATURES, _VALUES = 14, 64
+
+
+def _features(kind: str, own: str, before: str, after: str) -> list[int]:
     digits = re.sub(r"[^0-9]", "", own)
     groups = re.findall(r"[0-9]+", own)
-    return [float(x) for x in (
+    return [min(int(x), _VALUES - 1) for x in (
         len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
         len(own) - len(digits), _valid(kind, own), luhn(digits) if digits else 0,
         bool(_CUES[kind].search(before)), bool(_CUES[kind].search(after)), len(set(digits)),
         bool(re.search(r"[A-Za-z]$", before)), bool(re.match(r"[A-Za-z]", after)),
         bool(re.search(r"\.[A-Za-z]{2,6}$|dot[\])]? ?[A-Za-z]{2,6}$", own)),
-        *((_likely(own),) if kind == "email" else (bool(_STOP.search(own)),) if kind == "ip" else ()))]
+        _likely(own) if kind == "email" else kind == "ip" and bool(_STOP.search(own)))]
 
 
 def _rewritten(text: str, sure: list[tuple[int, int, str]]) -> Iterator[dict]:
@@ -144,7 +149,7 @@ def _proposals(text: str, sure: list[tuple[int, int, str]]) -> Iterator[dict]:
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_LOOSE = pa.struct([*_SPAN, pa.field("known", pa.int32()), pa.field("features", pa.list_(pa.float64()))])
+_LOOSE = pa.struct([*_SPAN, pa.field("known", pa.int32()), pa.field("features", pa.list_(pa.int32()))])
 _HINT = re.compile(r"[0-9@]|[\[( ]at[\]) ]")
 
 
@@ -160,26 +165,59 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["id", "sure", "loose"])
 
 
-def _judges(scanned: DataFrame, limit: int, precision: float) -> dict[str, tuple[boosting.Boosted, float]]:
-    """A trained judge and its threshold for each kind."""
-    known = scanned.select("id", F.explode("loose").alias("s")).where("s.known is not null").select("id", "s.*")
-    out = {}
-    for kind in KINDS:
-        rows = [known.where((F.col("kind") == kind) & (F.col("known") == k)).select("id", "known", "features", F.xxhash64("id", "start", "known").alias("h"))
-                .orderBy("h", "id").limit(limit // 2) for k in (0, 1)]
-        table = rows[0].unionByName(rows[1]).toArrow().to_pandas().sort_values(["h", "id"])
-        x = np.stack(table.features) if len(table) else np.zeros((0, 1))
-        y = table.known.to_numpy(float)
-        kept = np.arange(len(y)) % 4 == 0
-        judge = boosting.fit(x[~kept], y[~kept])
-        threshold = 2.0  # none without enough examples of both sorts
-        if min(y.sum(), (1 - y).sum()) >= 20:
-            chance, right = judge.chance(x[kept]), y[kept] == 1
-            order = np.argsort(-chance, kind="stable")
-            good = np.cumsum(right[order]) / np.arange(1, len(order) + 1) >= precision
-            if good.any():
-                threshold = max(0.5, float(chance[order][np.flatnonzero(good)[-1]]))
-        out[kind] = judge, threshold
+def _examples(scanned: DataFrame) -> DataFrame:
+    """All proposals whose answer is known, equal ones counted together; every fourth is kept from training."""
+    known = scanned.select("id", F.explode("loose").alias("s")).where("s.known in (0, 1)").select("id", "s.*")
+    kept = (F.pmod(F.xxhash64("id", "start"), F.lit(4)) == 0).alias("kept")
+    return known.groupBy("kind", kept, "known", "features").agg(F.count("*").alias("n"))
+
+
+def _arrays(rows: Iterator[Row]) -> Iterator[dict[tuple[str, bool], tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The examples of one partition by kind and use: features, answers, counts."""
+    parts: dict[tuple[str, bool], list] = {}
+    for r in rows:
+        parts.setdefault((r.kind, r.kept), []).append((*r.features, r.known, r.n))
+    tables = {key: np.array(own, np.int64) for key, own in parts.items()}
+    yield {key: (t[:, :-2], t[:, -2], t[:, -1]) for key, t in tables.items()}
+
+
+def _judges(scanned: DataFrame, precision: float) -> dict[str, tuple[boosting.Boosted, float]]:
+    """A trained judge and its threshold for each kind, from all examples; only sums over them leave their tasks."""
+    examples = stored(_examples(scanned), "pii")
+    totals = examples.groupBy("kind", "known").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).collect()
+    found = {(r.kind, r.known): r.n for r in totals}
+    out = {kind: (boosting.Boosted(), 2.0) for kind in KINDS}  # none without enough examples of both sorts
+    kinds = [kind for kind in KINDS if min(found.get((kind, k), 0) for k in (0, 1)) >= 20]
+    if not kinds:
+        return out
+    # right and wrong ones weigh the same altogether
+    share = {kind: np.array([(found[kind, 0] + found[kind, 1]) / 2 / found[kind, k] for k in (0, 1)]) for kind in kinds}
+    # each tree takes several passes, so few rows stay in few tasks
+    parts = examples.coalesce(1 + sum(r.rows for r in totals) // 20_000).rdd.mapPartitions(_arrays).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def tally(models: list[boosting.Boosted], ends: list[list[int]]) -> np.ndarray:
+        def add(total: np.ndarray, part: dict) -> np.ndarray:
+            for i, kind in enumerate(kinds):
+                if ends[i] and (kind, False) in part:
+                    x, y, n = part[kind, False]
+                    total[i, :len(ends[i])] += boosting.sums(models[i], ends[i], x, y, n, n * share[kind][y], _VALUES)
+            return total
+        return parts.treeAggregate(np.zeros((len(kinds), max(map(len, ends)), _FEATURES, _VALUES, 3)), add, np.add)
+
+    judges = boosting.boost([0.0] * len(kinds), tally)
+
+    def grade(total: np.ndarray, part: dict) -> np.ndarray:
+        for i, kind in enumerate(kinds):
+            if (kind, True) in part:
+                x, y, n = part[kind, True]
+                np.add.at(total[i], (y, (judges[i].chance(x) * 1000).astype(int)), n)
+        return total
+    grades = parts.treeAggregate(np.zeros((len(kinds), 2, 1001)), grade, np.add)
+    parts.unpersist()
+    for kind, judge, own in zip(kinds, judges, grades, strict=True):
+        wrong, right = np.cumsum(own[:, ::-1] * share[kind][:, None], axis=1)[:, ::-1]
+        good = np.flatnonzero((right > 0) & (right >= precision * (right + wrong)))
+        out[kind] = judge, max(0.5, float(good[0]) / 1000) if len(good) else 2.0
     return out
 
 
@@ -202,14 +240,14 @@ def _judge(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
                                          names=["id", "spans"])
 
 
-def find_personal_data(docs: DataFrame, limit: int = 4000, precision: float = 0.98,
+def find_personal_data(docs: DataFrame, precision: float = 0.98,
                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The personal data of every row: ``id`` and ``spans``.
 
     A span has ``kind`` (one of ``KINDS``), ``start`` and ``end`` in characters
     (end exclusive) and ``certain``: true if a rule found it.  They are sorted by
     start, then kind.  Spans of rules may overlap; judged ones overlap nothing.
-    Judges learn from ``limit`` proposals per kind at most, and aim at
+    Judges learn from all proposals that the rules can tell, and aim at
     ``precision``; where a corpus has under 20 examples or counterexamples of a
     kind, nothing is added to it.  Null and empty texts have no spans.
     """
@@ -217,8 +255,8 @@ def find_personal_data(docs: DataFrame, limit: int = 4000, precision: float = 0.
     ship_package(spark)
     scanned = stored(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(
         _scan, "id long, sure array<struct<kind: string, start: long, end: long>>, "
-               "loose array<struct<kind: string, start: long, end: long, known: int, features: array<double>>>"), "pii")
-    judges = spark.sparkContext.broadcast(_judges(scanned, limit, precision))
+               "loose array<struct<kind: string, start: long, end: long, known: int, features: array<int>>>"), "pii")
+    judges = spark.sparkContext.broadcast(_judges(scanned, precision))
     return scanned.mapInArrow(lambda b: _judge(b, judges),
                               "id long, spans array<struct<kind: string, start: long, end: long, certain: boolean>>")
 

@@ -121,6 +121,16 @@ def test_disguised_addresses_are_found(spark):
         **{i: [h] for i, h in enumerate(hidden)}, **{i: [] for i in range(4, 7)}}
 
 
+def test_judges_learn_from_every_example(spark):
+    # made-up features: right ones, wrong ones, and 16 among 30,000 that are wrong for another reason
+    scanned = spark.range(30_016).selectExpr("id", """array(named_struct('kind', 'ip', 'start', 0L, 'end', 9L,
+        'known', cast(id < 15000 as int), 'features', transform(sequence(0, 13), i -> case
+            when id >= 15000 and id < 30000 and i = 2 then 5 when id >= 30000 and i = 4 then 7 else 1 end))) loose""")
+    judge, threshold = pii._judges(scanned, 0.98)["ip"]
+    right, wrong, rare = judge.chance(np.array([[1] * 14, [1, 1, 5, *[1] * 11], [1] * 4 + [7] + [1] * 9]))
+    assert 0.5 <= threshold <= right and max(wrong, rare) < 0.5
+
+
 def plain_spans(text: str) -> list[tuple[int, str, int]]:
     """The four formats, each by one pattern and its check."""
     digits = lambda m: re.sub("[^0-9]", "", m[0])
