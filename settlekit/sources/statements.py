@@ -3,8 +3,8 @@
 ``statement_files`` rows carry one landed file each (``path``,
 ``merchant_id``, ``statement_date``, ``format``, ``content``).  Spark has no
 reader for archives or workbooks inside a binary column, so the decoders
-run in Python workers through ``mapInPandas``: each task decodes the files
-of its partition one at a time and yields bounded batches of output rows.
+run in Python workers: each task decodes its files one at a time and yields
+bounded batches of output rows.
 Work is parallel across files, and a large CSV file is cut between records so
 that its parts are parsed in parallel too; archives are never split.
 
@@ -65,16 +65,14 @@ def open_member(content: bytes | None, member: str) -> tuple[str, bytes | None]:
 
 
 def extract_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: ``(path, merchant_id, member, content)`` → member rows."""
+    """Body for ``_by_file``: ``(path, merchant_id, member, content)`` → member rows."""
     for pdf in batches:
-        out = []
         for path, merchant, member, content in zip(pdf["path"], pdf["merchant_id"],
                                                    pdf["member"], pdf["content"]):
             status, data = open_member(content, member)
-            out.append((path, merchant, member, status,
-                        len(data) if data is not None else None, data))
-        yield pd.DataFrame(out, columns=["path", "merchant_id", "member", "status", "size",
-                                         "content"])
+            yield pd.DataFrame([(path, merchant, member, status,
+                                 len(data) if data is not None else None, data)],
+                               columns=["path", "merchant_id", "member", "status", "size", "content"])
 
 
 # ---------------------------------------------------------------- workbook
@@ -180,7 +178,7 @@ _SHEET_COLUMNS = ["merchant_id", "path", "row_no", "position", "cells"]
 
 
 def workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: ``(merchant_id, path, content)`` of workbooks → sheet rows.
+    """``(merchant_id, path, content)`` of workbooks → sheet rows.
 
     A workbook that cannot be read to its end yields no rows: it is decoded
     once to see that, and again to pass its rows on a few at a time.
@@ -199,6 +197,11 @@ def workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(out, columns=_SHEET_COLUMNS)
 
 
+def member_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Body for ``_by_file``: as ``extract_members``, → sheet rows of the workbooks that open cleanly."""
+    return workbook_rows(member[member["status"] == "ok"] for member in extract_members(batches))
+
+
 # --------------------------------------------------------------------- CSV
 
 def csv_records(content: bytes, charset: str = "gbk", delimiter: str = ",",
@@ -326,24 +329,34 @@ def unreadable(files: DataFrame) -> DataFrame:
         _faults, "path string, merchant_id string, statement_date date, format string, reason string")
 
 
-def zip_members(files: DataFrame, member: F.Column | None = None) -> DataFrame:
-    """Open each ``zip`` file and pull out ``<merchant_id>.xlsx`` (or ``member``)."""
+def _by_file(files: DataFrame, read, schema: str) -> DataFrame:
+    """What ``read`` makes of each file.
+
+    Rows of one path are a group of their own, so a Python worker holds one
+    file at a time, however many a task has.
+    """
+    ship_package(files.sparkSession)
+    return files.groupBy("path").applyInPandas(read, schema)
+
+
+def _archives(files: DataFrame, member: F.Column | None) -> DataFrame:
     member = member if member is not None else F.concat(F.col("merchant_id"), F.lit(".xlsx"))
-    zips = files.where(F.col("format") == F.lit("zip")).select(
+    return files.where(F.col("format") == F.lit("zip")).select(
         "path", "merchant_id", member.alias("member"), "content")
-    ship_package(files.sparkSession)
-    return zips.mapInPandas(extract_members, MEMBER_SCHEMA)
 
 
-def xlsx_rows(workbooks: DataFrame) -> DataFrame:
-    """Rows of the first sheet of each workbook ``(merchant_id, path, content)``.
+def zip_members(files: DataFrame, member: F.Column | None = None) -> DataFrame:
+    """Open each ``zip`` file and pull out ``<merchant_id>.xlsx`` (or ``member``)."""
+    return _by_file(_archives(files, member), extract_members, MEMBER_SCHEMA)
+
+
+def xlsx_rows(files: DataFrame, member: F.Column | None = None) -> DataFrame:
+    """Rows of the first sheet of the workbook that ``zip_members`` finds in each file.
 
     Output: ``merchant_id, path, row_no`` (sheet row number), ``position``
     (1-based row element order) and ``cells``.
     """
-    ship_package(workbooks.sparkSession)
-    return workbooks.select("merchant_id", "path", "content").mapInPandas(
-        workbook_rows, SHEET_ROW_SCHEMA)
+    return _by_file(_archives(files, member), member_rows, SHEET_ROW_SCHEMA)
 
 
 def statement_csv_rows(files: DataFrame, charset: str = "gbk", skip_rows: int = 1, readable_only: bool = False,

@@ -6,7 +6,9 @@ import csv
 import datetime as dt
 import io
 import zipfile
+from collections.abc import Iterator
 
+import pandas as pd
 from hypothesis import given, settings, strategies
 
 from settlekit.plans import settlement
@@ -86,6 +88,17 @@ def test_zip_members_status(spark):
     assert got["m3"].status == "bad_archive" and got["m3"].size is None
 
 
+def test_workers_hold_one_archive_at_a_time(spark):
+    # made-up files; the reader tells how many of them it is given at once
+    files = _files(spark).where("format = 'zip'").select("merchant_id", "content").limit(1).crossJoin(
+        spark.range(40).selectExpr("concat('f', id) path")).coalesce(1)
+
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"n": [sum(map(len, batches))]})
+    assert [r.n for r in src._by_file(files, held, "n long").collect()] == [1] * 40
+    assert "MapInPandas" not in st.statement_xlsx_rows(_files(spark))._jdf.queryExecution().toString()
+
+
 def test_xlsx_rows_keep_every_row_and_gaps(spark):
     rows = st.statement_xlsx_rows(_files(spark).where("statement_date = '2024-03-01'")).collect()
     by_no = {r.row_no: r.cells for r in rows}
