@@ -29,6 +29,8 @@ from settlekit.session import ship_package
 
 #: Shingles that one block of a hub's documents may hold in all.
 BLOCK_SHINGLES = 2_000_000
+#: Holders of one text's shingles that are looked up at a time, about.
+MEETINGS = 1 << 18
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 
@@ -59,15 +61,27 @@ def _connected(text: pa.Array, k: int, percent: int, first: int) -> tuple[np.nda
         sizes.append(np.diff(at))
     size = np.concatenate(sizes)
     at = np.concatenate(([0], np.cumsum(size)))
-    names, local = np.unique(np.concatenate(sets), return_inverse=True)
-    holders = np.repeat(np.arange(len(size)), size)[np.argsort(local, kind="stable")]
-    span = np.concatenate(([0], np.cumsum(np.bincount(local, minlength=len(names)))))
+    values = np.concatenate(sets)
+    del sets
+    # shingles by value: where each one starts, who holds it, and its number in every set
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    fresh = np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1]))
+    del values
+    span = np.append(np.flatnonzero(fresh), len(fresh))
+    holders = np.repeat(np.arange(len(size), dtype=np.int32), size)[order]
+    local = np.empty(len(order), np.int32)
+    local[order] = np.cumsum(fresh, dtype=np.int32) - 1
+    del order, fresh
+    step = max(1, MEETINGS // len(size))
 
     def linked(i: int) -> np.ndarray:
-        own = local[at[i]:at[i + 1]]
-        many = span[own + 1] - span[own]
-        where = np.arange(many.sum()) + np.repeat(span[own] - np.cumsum(many) + many, many)
-        common = np.bincount(holders[where], minlength=len(size))
+        common = np.zeros(len(size), np.int64)
+        for first_own in range(at[i], at[i + 1], step):
+            own = local[first_own:min(first_own + step, at[i + 1])]
+            many = span[own + 1] - span[own]
+            where = np.arange(many.sum()) + np.repeat(span[own] - np.cumsum(many) + many, many)
+            common += np.bincount(holders[where], minlength=len(size))
         return (common > 0) & (100 * common >= percent * (size + size[i] - common))
 
     root = np.arange(len(size))

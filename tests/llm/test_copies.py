@@ -5,7 +5,9 @@ from __future__ import annotations
 import collections
 import os
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from settlekit.llm import neardup
@@ -138,3 +140,16 @@ def test_columns_of_the_input_may_have_any_name(spark):
     assert {(r.doc_id, r.n_lines, r.n_dropped, r["_word"]) for r in twice.collect()} == {(0, 1, 0, 0), (1, 1, 0, 1), (2, 1, 0, 2), (3, 2, 0, 3)}
     named = docs.withColumns({"_bits": docs.doc_id, "_in": docs.doc_id})
     assert lookup(named, docs.where("doc_id = 2").select("doc_id"), "doc_id", "left_anti").columns == named.columns
+
+
+def test_comparing_many_copies_takes_little_memory():
+    # made-up texts that differ in their last word
+    words = " ".join(f"w{i}" for i in range(350))
+    texts = pa.array([f"{words} x{i}" for i in range(5000)])
+    tracemalloc.start()
+    try:
+        root, near = neardup._connected(texts, 5, 80, 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert near.all() and not root.any() and peak < 40 * 347 * 5000
