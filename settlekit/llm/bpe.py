@@ -2,9 +2,10 @@
 
 A piece of text starts as one symbol per byte.  The leaves of the tree hold the
 merge rank of each symbol with its right neighbour, and every inner node the
-smaller of its two children, so the root names the leftmost pair of the lowest
+smallest of its children, so the top names the leftmost pair of the lowest
 rank.  Merging it changes three leaves and the path above each: a piece of n
-bytes takes O(n log n) steps, however long it is.
+bytes takes O(n log n) steps, however long it is.  Nodes have many children,
+so most words need no inner node.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +27,15 @@ from settlekit.session import ship_package
 
 _NONE = 1 << 62
 _PLACE = (1 << 32) - 1
+#: Children of a node.
+_WIDE = 16
 
 
 class PairMerger(WordTokenizer):
     """Token ids of texts, merged here by the ranks of a ``tokenizers`` BPE file, and texts of token ids."""
 
+    remembered = 200_000  # fewer, as a task that encodes and decodes has two workers, and both may have encoded before
+
     def __init__(self, definition: str):
         super().__init__(definition)
         parts = json.loads(definition)
@@ -55,30 +61,30 @@ class PairMerger(WordTokenizer):
         # one empty place at either end, so every symbol has neighbours
         symbols = [-1, *map(self._vocabulary.__getitem__, piece[:-1]), self._vocabulary[piece[-1] + self._suffix], -1]
         n, ranks, made = len(symbols), self._ranks.get, self._made
-        size = 1 << (n - 1).bit_length()
-        tree = [_NONE] * (2 * size)
-        for i in range(1, n - 2):
-            tree[size + i] = ranks((symbols[i], symbols[i + 1]), _NONE) | i
-        for node in range(size - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
+        leaves = [ranks(pair, _NONE) | i for i, pair in enumerate(pairwise(symbols))]
+        levels = [leaves]
+        while len(top := levels[-1]) > _WIDE:
+            levels.append([min(top[i:i + _WIDE]) for i in range(0, len(top), _WIDE)])
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        while (lowest := tree[1]) < _NONE:
+        while (lowest := min(top)) < _NONE:
             at = lowest & _PLACE
             gone, left = after[at], before[at]
             right = after[at] = after[gone]
             before[right] = at
             own = symbols[at] = made[lowest >> 32]
             symbols[gone] = -1
-            for place, value in ((gone, _NONE), (at, ranks((own, symbols[right]), _NONE)), (left, ranks((symbols[left], own), _NONE))):
-                value |= place
-                node = size + place
-                while node and tree[node] != value:
-                    tree[node] = value
-                    other = tree[node ^ 1]
-                    if other < value:
-                        value = other
-                    node >>= 1
+            leaves[gone] = _NONE
+            leaves[at] = ranks((own, symbols[right]), _NONE) | at
+            leaves[left] = ranks((symbols[left], own), _NONE) | left
+            if top is leaves:
+                continue
+            for node in (gone, at, left):
+                for below, level in pairwise(levels):
+                    node //= _WIDE
+                    lowest = min(below[node * _WIDE:(node + 1) * _WIDE])
+                    if level[node] == lowest:
+                        break
+                    level[node] = lowest
         return [s for s in symbols if s >= 0]
 
     def special(self, text: str) -> bytes:

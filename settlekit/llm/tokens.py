@@ -6,9 +6,6 @@ import json
 import os
 import struct
 
-#: Words, and parts of words, whose ids a worker remembers; each memory starts anew when it is full.
-REMEMBERED = 800_000
-
 
 class WordTokenizer:
     """Ids of a text as little-endian unsigned 32-bit numbers.
@@ -19,12 +16,16 @@ class WordTokenizer:
     ``definition`` is the content of a ``tokenizers`` JSON file.
     """
 
+    #: Words, and as many parts of words, whose ids are remembered before older ones are forgotten.
+    remembered = 400_000
+
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._whole = Tokenizer.from_str(definition)
         self._pieces: dict[str, bytes] = {}
+        self._older_pieces: dict[str, bytes] = {}
         parts = json.loads(definition)
         steps = (parts.get("normalizer") or {}).get("normalizers", [])
         splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
@@ -41,6 +42,7 @@ class WordTokenizer:
             self._pattern = regex.compile(pattern)
             self._special = [t["content"].encode() for t in parts.get("added_tokens", [])]
             self._words: dict[bytes, bytes] = {}
+            self._older_words: dict[bytes, bytes] = {}
 
     def ids(self, text: bytes) -> bytes:
         if not self.by_word:
@@ -49,9 +51,11 @@ class WordTokenizer:
         try:
             return b"".join(map(self._words.__getitem__, words))
         except KeyError:
-            if len(self._words) > REMEMBERED:
-                self._words = {}
-            self._learn(set(words).difference(self._words), [s for s in self._special if s in text])
+            new = set(words).difference(self._words)
+            if len(self._words) > self.remembered:  # words in use move on, the rest is forgotten next time
+                self._words, self._older_words, new = {}, self._words, set(words)
+            self._words.update((w, self._older_words[w]) for w in new if w in self._older_words)
+            self._learn(new.difference(self._words), [s for s in self._special if s in text])
             return b"".join(map(self._words.__getitem__, words))
 
     def merged(self, piece: str) -> list[int]:
@@ -60,9 +64,11 @@ class WordTokenizer:
 
     def _piece(self, piece: str) -> bytes:
         if (known := self._pieces.get(piece)) is None:
-            if len(self._pieces) > REMEMBERED:
-                self._pieces = {}
-            known = self._pieces[piece] = packed(self.merged(piece))
+            if len(self._pieces) > self.remembered:
+                self._pieces, self._older_pieces = {}, self._pieces
+            if (known := self._older_pieces.get(piece)) is None:
+                known = packed(self.merged(piece))
+            self._pieces[piece] = known
         return known
 
     def special(self, text: str) -> bytes:

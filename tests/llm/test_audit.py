@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,20 @@ def test_a_very_long_word_is_merged_like_any_other():
         assert np.frombuffer(own.ids(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_memory_does_not_grow_with_the_number_of_distinct_words():
+    for definition, whole in (WORDS, BYTES):
+        own = bpe.PairMerger(definition)
+        own.remembered = 1000
+        own.ids(b"the usual words")
+        tracemalloc.start()
+        for at in range(0, 40_000, 100):
+            text = "the usual words " + " ".join(f"w{i}x" for i in range(at, at + 100))
+            assert np.frombuffer(own.ids(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        held = tracemalloc.get_traced_memory()[0]
+        tracemalloc.stop()
+        assert held < 2_000_000
+
+
 def test_token_report_equals_the_library(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     whole, found = WORDS[1], jobs.token_round_trip(spark, sf001).collect()
