op7_personal_data: try formats only where a number or an at sign stands

Symptom: Finding personal data took 302 CPU seconds per GB of documents (0.51 GB), nearly all of it in Python.
Evidence: The scan of the texts took 162 of the task seconds. Seven patterns were each tried at almost every character, though few texts hold a number or an address.
Fix: One pass finds stretches long enough for a number, another the at signs; the same formats are then tried only there. What they find is unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 356 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2536 -> 649 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 59 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 224 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -43,6 +43,10 @@ _PROPOSED = {
     "card": re.compile(r"(?<![0-9A-Za-z])[0-9]{4}(?:[ ._/-]{0,2}[0-9]{4}){2}[ ._/-]{0,2}[0-9]{2,7}(?![0-9A-Za-z])"),
     "phone": re.compile(r"(?<![0-9A-Za-z])(?:\+|00)?\(?[0-9]{1,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){2,5}(?![0-9A-Za-z])"),
 }
+#: What stands between the name and the site of a proposed e-mail address.
+_SIGN = re.compile(r"@|\(at\)|\[at\]| at(?= )")
+#: Stretches of the characters that the number formats allow; a card, a telephone number or an IP address has at least seven.
+_NUMBERS = re.compile(r"[+(0-9][0-9 ()\[\]._/+-]{6,}")
 #: How a disguised address writes its at sign and its dots.
 _DISGUISES = {"email": ((" at ", " dot "), ("(at)", "(dot)"), ("[at]", "[dot]"), ("@", "(dot)"), (" (at) ", " (dot) "), (" at ", ".")),
               "ip": (("", "[.]"), ("", "(.)"))}
@@ -76,22 +80,48 @@ def _valid(kind: str, text: str) -> bool:
     return kind == "email" or 10 <= len(digits) <= 15
 
 
+def _name_start(text: str, end: int, first: int) -> int:
+    """Where the run of address characters before ``end`` starts, ``first`` at the earliest."""
+    while end > first and text[end - 1] in _LOCAL:
+        end -= 1
+    return end
+
+
+def _numbers(text: str, forms: dict[str, re.Pattern]) -> Iterator[tuple[str, re.Match]]:
+    """Matches of at least seven characters for each number format; text without numbers is passed over once, not once a format."""
+    for part in _NUMBERS.finditer(text):
+        for kind in _RULES:
+            # formats also look at the character after a number
+            for match in forms[kind].finditer(text, part.start(), part.end() + 1):
+                yield kind, match
+
+
+def _loose_matches(text: str) -> Iterator[tuple[str, re.Match]]:
+    """Leftmost matches without overlap for each of the looser formats."""
+    end = 0
+    for sign in _SIGN.finditer(text):
+        # a match starts with the up to 64 address characters before the sign, or before a space and the sign
+        name_end = sign.start() - text.startswith(" ", max(0, sign.start() - 1), sign.start())
+        start = _name_start(text, name_end, max(end, name_end - 64))
+        match = _PROPOSED["email"].match(text, start) if start < name_end else None
+        if match:
+            end = match.end()
+            yield "email", match
+    yield from _numbers(text, _PROPOSED)
+
+
 def certain(text: str) -> list[tuple[int, int, str]]:
     """What the rules find: leftmost matches without overlap for each kind, less those that fail its check."""
     found, end, at = [], 0, text.find("@")
     while at >= 0:
         # a match starts where the run of address characters before the sign does
-        start = at
-        while start > end and text[start - 1] in _LOCAL:
-            start -= 1
+        start = _name_start(text, at, end)
         match = _DOMAIN.match(text, at) if start < at else None
         if match:
             end = match.end()
             found.append((start, end, "email"))
         at = text.find("@", at + 1)
-    for kind, rule in _RULES.items():
-        found += [(m.start(), m.end(), kind) for m in rule.finditer(text) if _valid(kind, m[0])]
-    return found
+    return found + [(m.start(), m.end(), kind) for kind, m in _numbers(text, _RULES) if _valid(kind, m[0])]
 
 
 def _likely(own: str) -> bool:
@@ -136,21 +166,19 @@ def _proposals(text: str, sure: list[tuple[int, int, str]]) -> Iterator[dict]:
     """Spans of looser formats with their features; ``known`` says what the rules make of them (2: right, but no example)."""
     spans = {(a, b, k) for a, b, k in sure}
     yield from _rewritten(text, sure)
-    for kind, form in _PROPOSED.items():
-        for m in form.finditer(text):
-            own, before, after = m[0], text[max(0, m.start() - 40):m.start()], text[m.end():m.end() + 20]
-            wrong = not _likely(own) if kind == "email" else bool(_RULES[kind].fullmatch(own)) or not _valid(kind, own)
-            if kind == "phone":
-                wrong |= bool(_DATE.search(own) or _LISTED_BEFORE.search(before) or _LISTED_AFTER.match(after))
-            hit = any(k == kind and a < m.end() and m.start() < b for a, b, k in spans)
-            yield {"kind": kind, "start": m.start(), "end": m.end(),
-                   "known": (2 if kind in _DISGUISES else 1) if hit else 0 if wrong else None,
-                   "features": _features(kind, own, before, after)}
+    for kind, m in _loose_matches(text):
+        own, before, after = m[0], text[max(0, m.start() - 40):m.start()], text[m.end():m.end() + 20]
+        wrong = not _likely(own) if kind == "email" else bool(_RULES[kind].fullmatch(own)) or not _valid(kind, own)
+        if kind == "phone":
+            wrong |= bool(_DATE.search(own) or _LISTED_BEFORE.search(before) or _LISTED_AFTER.match(after))
+        hit = any(k == kind and a < m.end() and m.start() < b for a, b, k in spans)
+        yield {"kind": kind, "start": m.start(), "end": m.end(),
+               "known": (2 if kind in _DISGUISES else 1) if hit else 0 if wrong else None,
+               "features": _features(kind, own, before, after)}
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _LOOSE = pa.struct([*_SPAN, pa.field("known", pa.int32()), pa.field("features", pa.list_(pa.int32()))])
-_HINT = re.compile(r"[0-9@]|[\[( ]at[\]) ]")
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +186,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sure, loose = [], []
         for text in batch.column(1):
             text = text.as_py() or ""
-            own = certain(text) if _HINT.search(text) else []
+            own = certain(text)
             sure.append([{"kind": k, "start": a, "end": b} for a, b, k in own])
-            loose.append(list(_proposals(text, own)) if own or _HINT.search(text) else [])
+            loose.append(list(_proposals(text, own)))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sure, pa.list_(_SPAN)), pa.array(loose, pa.list_(_LOOSE))],
                                          names=["id", "sure", "loose"])
 

@@ -159,6 +159,21 @@ def test_rules_equal_plain_patterns(text):
     assert sorted((a, k, b) for a, b, k in pii.certain(text)) == sorted(plain_spans(text))
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.sampled_from([" at ", " ", "@", "(at)", "[at]", "(dot)", " dot ", ".", "ab", "c.de", "x" * 70, "12", "345", "4111", "00", "+", "(", ")",
+                                 "-", "/", "_", "[.]", "10.0.0.1", "\n", "é"]), max_size=14).map("".join))
+def test_looser_formats_equal_their_plain_patterns(text):
+    found = sorted((kind, *m.span()) for kind, m in pii._loose_matches(text))
+    assert found == sorted((kind, *m.span()) for kind, form in pii._PROPOSED.items() for m in form.finditer(text))
+
+
+def test_text_without_longer_numbers_reaches_no_format(monkeypatch):
+    for name in ("_RULES", "_PROPOSED"):
+        monkeypatch.setattr(pii, name, dict.fromkeys(getattr(pii, name)))  # any use of a format fails
+    text = "In 2024 we had 12 apples (3 of them green) and 1,500 pears. "
+    assert pii.certain(text) == list(pii._proposals(text, [])) == []
+
+
 def test_long_runs_of_digits_take_little_time():
     for text in ("7" * 1_000_000, "1." * 500_000, "+1" * 500_000, "12 " * 300_000):
         began = time.monotonic()
