@@ -250,17 +250,18 @@ def _judges(scanned: DataFrame, precision: float) -> dict[str, tuple[boosting.Bo
 
 
 def _judge(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Add to the spans of rules the ``fresh`` proposals that the judges pick; each judge is asked once a batch."""
     judges = shared.value
     for batch in batches:
-        spans = []
-        for sure, loose in zip(batch["sure"].to_pylist(), batch["loose"].to_pylist(), strict=True):
+        spans, fresh = [], batch["fresh"].to_pylist()
+        for kind, (judge, threshold) in judges.items():
+            asked = [s for own in fresh for s in own if s["kind"] == kind]
+            chances = judge.chance(np.array([s.pop("features") for s in asked])) if asked and threshold <= 1 else np.zeros(len(asked))
+            for s, chance in zip(asked, chances.tolist(), strict=True):
+                s["chance"], s["picked"] = chance, chance >= threshold
+        for sure, loose in zip(batch["sure"].to_pylist(), fresh, strict=True):
             own = [s | {"certain": True} for s in sure]
-            fresh = [s for s in loose if s["known"] is None]
-            for s in fresh:
-                judge, threshold = judges[s["kind"]]
-                s["chance"] = float(judge.chance(np.array([s["features"]]))[0]) if threshold <= 1 else 0.0
-                s["picked"] = s["chance"] >= threshold
-            for s in sorted((s for s in fresh if s["picked"]), key=lambda s: (-s["chance"], s["start"])):
+            for s in sorted((s for s in loose if s["picked"]), key=lambda s: (-s["chance"], s["start"])):
                 if all(s["end"] <= o["start"] or o["end"] <= s["start"] for o in own):
                     own.append({k: s[k] for k in ("kind", "start", "end")} | {"certain": False})
             spans.append(sorted(own, key=lambda s: (s["start"], KINDS.index(s["kind"]))))
@@ -285,8 +286,9 @@ def find_personal_data(docs: DataFrame, precision: float = 0.98,
         _scan, "id long, sure array<struct<kind: string, start: long, end: long>>, "
                "loose array<struct<kind: string, start: long, end: long, known: int, features: array<int>>>"), "pii")
     judges = spark.sparkContext.broadcast(_judges(scanned, precision))
-    return scanned.mapInArrow(lambda b: _judge(b, judges),
-                              "id long, spans array<struct<kind: string, start: long, end: long, certain: boolean>>")
+    fresh = F.filter("loose", lambda s: s["known"].isNull()).alias("fresh")
+    return scanned.select("id", "sure", fresh).mapInArrow(
+        lambda b: _judge(b, judges), "id long, spans array<struct<kind: string, start: long, end: long, certain: boolean>>")
 
 
 def _blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,10 @@ import hashlib
 import os
 import re
 import time
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -131,6 +133,27 @@ def test_judges_learn_from_every_example(spark):
     assert 0.5 <= threshold <= right and max(wrong, rare) < 0.5
 
 
+def test_judges_are_asked_once_a_batch():
+    class Judge:
+        asked = 0
+
+        def chance(self, x):
+            self.asked += 1
+            return x[:, 0] / 10
+
+    span = lambda kind, start, end, likely: {"kind": kind, "start": start, "end": end, "known": None, "features": [likely] * 14}
+    sure = [[{"kind": "email", "start": 0, "end": 9}], [], [], []]
+    fresh = [[span("phone", 5, 12, 9), span("phone", 20, 30, 7)], [span("card", 0, 9, 8), span("phone", 0, 9, 8), span("phone", 9, 12, 4)], [],
+             [span("ip", 0, 9, 9)]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array(sure, pa.list_(pii._SPAN)), pa.array(fresh, pa.list_(pii._LOOSE))],
+                                       names=["id", "sure", "fresh"])
+    judges = {"email": (Judge(), 0.5), "ip": (Judge(), 2.0), "card": (Judge(), 0.5), "phone": (Judge(), 0.5)}
+    found, = pii._judge(iter([batch]), SimpleNamespace(value=judges))
+    assert [[(s["kind"], s["start"], s["certain"]) for s in own] for own in found["spans"].to_pylist()] == [
+        [("email", 0, True), ("phone", 20, False)], [("card", 0, False)], [], []]
+    assert {kind: judge.asked for kind, (judge, _) in judges.items()} == {"email": 0, "ip": 0, "card": 1, "phone": 1}
+
+
 def plain_spans(text: str) -> list[tuple[int, str, int]]:
     """The four formats, each by one pattern and its check."""
     digits = lambda m: re.sub("[^0-9]", "", m[0])
